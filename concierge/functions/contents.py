@@ -44,7 +44,7 @@ def repair_json_text(c: Column) -> Column:
     return F.trim(s)
 
 
-def _is_one_json_value(text: Column) -> Column:
+def is_one_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value, with nothing after it."""
     wrapped = F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE))
     parsed = F.from_json(wrapped, "`__complete__` boolean", STRICT_JSON)
@@ -72,7 +72,7 @@ def parse_items(contents: Column) -> Column:
     """array<item> of the repaired cell; empty when nothing parses. JSON keys
     are case-sensitive; missing keys and wrongly typed values are null."""
     text = repair_json_text(null_marker_to_null(contents))
-    items = F.when(_is_one_json_value(text), _items_of_valid(text))
+    items = F.when(is_one_json_value(text), _items_of_valid(text))
     return F.coalesce(items, F.array().cast(ITEMS_SCHEMA))
 
 
@@ -81,8 +81,8 @@ def parse_items_lenient(contents: Column) -> Column:
     raw = null_marker_to_null(contents)
     repaired = repair_json_text(raw)
     items = (
-        F.when(_is_one_json_value(raw), _items_of_valid(raw))
-        .when(_is_one_json_value(repaired), _items_of_valid(repaired))
+        F.when(is_one_json_value(raw), _items_of_valid(raw))
+        .when(is_one_json_value(repaired), _items_of_valid(repaired))
     )
     return F.coalesce(items, F.array().cast(ITEMS_SCHEMA))
 
@@ -98,7 +98,7 @@ def contents_problem(contents: Column) -> Column:
     blank = raw.isNull() | (F.regexp_replace(raw, UNICODE_WHITESPACE_RUN, "") == "")
     return (
         F.when(blank, F.lit("missing"))
-        .when(~_is_one_json_value(text), F.lit("invalid"))
+        .when(~is_one_json_value(text), F.lit("invalid"))
         .when(items.isNull() | (F.size(items) == 0), F.lit("not_items"))
     )
 
