@@ -21,7 +21,7 @@ class NoInputFiles(FileNotFoundError):
     """The export folder holds no file to process."""
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
+def relative_path(path_col: F.Column, root: str) -> F.Column:
     """Path relative to ``root``, whatever URI scheme the listing adds."""
     root_path = root.rstrip("/").split(":", 1)[-1].lstrip("/")
     return F.regexp_replace(path_col, r"^.*?\Q" + root_path + r"\E/", "")
@@ -39,7 +39,7 @@ def list_csv_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select(F.col("path"))
     )
-    out = listing.select(_relative(F.col("path"), root).alias("path"))
+    out = listing.select(relative_path(F.col("path"), root).alias("path"))
     if out.isEmpty():
         raise NoInputFiles(f"no .csv file under {root}")
     return out
@@ -64,7 +64,7 @@ def read_orders_csv(spark: SparkSession, root: str, schema=RAW_ORDER_SCHEMA) ->
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", CSV_GLOB)
         .csv(root)
-        .withColumn("source_file", _relative(F.col("_metadata.file_path"), root))
+        .withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
     )
 
 

@@ -6,6 +6,7 @@ state."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,15 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Only a local-mode session (one machine, as in tests) that names none
+    gets a fresh temporary folder; a cluster session must name one."""
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
     return d.rstrip("/")
