@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 # Java's Unicode-aware white space class (the Unicode White_Space property).
 UNICODE_WHITESPACE_RUN = r"(?U)\s+"
@@ -16,7 +16,7 @@ def collapse_whitespace(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, UNICODE_WHITESPACE_RUN, " "))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode normalisation form C (composes decomposed Hangul and accents).
 
@@ -24,7 +24,7 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_casefold(s: pd.Series) -> pd.Series:
     """NFC, then full Unicode case folding."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).casefold())

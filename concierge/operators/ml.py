@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -208,8 +209,8 @@ def random_fourier_features(train: DataFrame, features: list[str], dims: int = 1
     scale = math.sqrt(2.0 / dims)
     cols = []
     for j in range(dims):
-        dot = " + ".join(f"({w[j, i]!r}) * CAST(`{c}` AS DOUBLE)" for i, c in enumerate(features))
-        cols.append(f"{scale!r} * cos({dot} + ({b[j]!r})) AS rff_{j}")
+        dot = " + ".join(f"({float(w[j, i])!r}) * CAST(`{c}` AS DOUBLE)" for i, c in enumerate(features))
+        cols.append(f"{scale!r} * cos({dot} + ({float(b[j])!r})) AS rff_{j}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
 
 
@@ -315,7 +316,7 @@ class ModelStore:
 
 def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore, experiment: str,
                       grid=DEFAULT_GRID, metric: str = "f1", features=TRAINING_FEATURES,
-                      label: str = TRAINING_LABEL) -> DataFrame:
+                      label: str = TRAINING_LABEL, parallelism: int = 6) -> DataFrame:
     """Fit every grid entry on the training side of ``split``, score it on
     the test side, save each model as a new version of its family, append
     the runs, and promote the best run by ``metric`` (it must exceed 0; the
@@ -324,23 +325,32 @@ def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore,
     test = split.where(F.col("is_test")).persist()
     n_train = train.count()
     versions = store.next_versions()
-    results = []
     now = dt.datetime.now().replace(microsecond=0)
+    planned = []
     for i, spec in enumerate(grid, start=1):
-        model = build_pipeline(spec, train, list(features), label, n_train).fit(train)
-        m = binary_metrics(predict(model, test), label=label).first()
         model_name = f"{experiment}-{spec.family}"
         version = versions.get(model_name, 0) + 1
         versions[model_name] = version
+        planned.append((i, spec, model_name, version))
+
+    def fit_one(item):
+        i, spec, model_name, version = item
+        model = build_pipeline(spec, train, list(features), label, n_train).fit(train)
+        m = binary_metrics(predict(model, test), label=label).first()
         path = store.model_path(model_name, version)
         model.write().overwrite().save(path)
-        results.append({
+        return {
             "experiment": experiment, "run_index": i, "family": spec.family, "run_name": spec.run_name,
             "model_name": model_name, "version": version, "model_path": path, "params": dict(spec.params),
             "features": list(features), "accuracy": m["accuracy"], "precision": m["precision"],
             "recall": m["recall"], "f1": m["f1"], "best_metric": metric, "created_at": now,
             "promoted_at": None, "promoted_value": None,
-        })
+        }
+
+    # Runs are independent: submit their Spark jobs from parallel threads so
+    # the cluster trains several models at once (as MLlib's tuners do).
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(planned)))) as pool:
+        results = list(pool.map(fit_one, planned))
     train.unpersist()
     test.unpersist()
     best = None
