@@ -11,7 +11,7 @@ no item.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from concierge.functions.casts import null_marker_to_null
 from concierge.functions.text import UNICODE_WHITESPACE_RUN
@@ -38,7 +38,7 @@ def repair_json_text(c: Column) -> Column:
     """Undo the export's quoting damage, in order: strip every leading and
     trailing '"', turn each '""' into '"', collapse each run of Unicode white
     space (inside values too) to one space, and trim."""
-    s = F.regexp_replace(c, r'^"+|"+$', "")
+    s = F.btrim(c, F.lit('"'))
     s = F.replace(s, F.lit('""'), F.lit('"'))
     s = F.regexp_replace(s, UNICODE_WHITESPACE_RUN, " ")
     return F.trim(s)
@@ -69,15 +69,53 @@ def _items_of_valid(text: Column) -> Column:
 
 
 def parse_items(contents: Column) -> Column:
-    """array<item> of the repaired cell; empty when nothing parses. JSON keys
-    are case-sensitive; missing keys and wrongly typed values are null."""
+    """array<item> of the repaired cell as one column expression; empty when
+    nothing parses. JSON keys are case-sensitive; missing keys and wrongly
+    typed values are null. Prefer ``with_parsed_items`` on DataFrames: it
+    repairs each cell once."""
     text = repair_json_text(null_marker_to_null(contents))
     items = F.when(is_one_json_value(text), _items_of_valid(text))
     return F.coalesce(items, F.array().cast(ITEMS_SCHEMA))
 
 
+_TMP = ("_contents_raw", "_contents_raw_ok", "_contents_text", "_contents_ok")
+
+
+def with_parsed_items(df: DataFrame, contents: str = "contents", out: str = "items", lenient: bool = False,
+                      problem: str | None = None) -> DataFrame:
+    """Adds ``out``, the item array of the ``contents`` cell (empty when
+    nothing parses), and optionally ``problem``, why it yields no item.
+
+    Each step is its own projection, so every cell is repaired once and each
+    JSON parse runs once per row; Catalyst does not merge projections that
+    would repeat such expensive expressions.
+
+    ``lenient`` parses the raw cell first and repairs it only when that
+    fails, keeping valid JSON the repair would break."""
+    raw_c, raw_ok, text_c, ok_c = _TMP
+    d = df.withColumn(raw_c, null_marker_to_null(F.col(contents)))
+    if lenient:
+        d = d.withColumn(raw_ok, is_one_json_value(F.col(raw_c)))
+        d = d.withColumn(text_c, F.when(F.col(raw_ok), F.col(raw_c)).otherwise(repair_json_text(F.col(raw_c))))
+        d = d.withColumn(ok_c, F.col(raw_ok) | is_one_json_value(F.col(text_c)))
+    else:
+        d = d.withColumn(text_c, repair_json_text(F.col(raw_c)))
+        d = d.withColumn(ok_c, is_one_json_value(F.col(text_c)))
+    items = F.when(F.col(ok_c), _items_of_valid(F.col(text_c)))
+    d = d.withColumn(out, F.coalesce(items, F.array().cast(ITEMS_SCHEMA)))
+    if problem:
+        blank = F.col(raw_c).isNull() | (F.regexp_replace(F.col(raw_c), UNICODE_WHITESPACE_RUN, "") == "")
+        d = d.withColumn(
+            problem,
+            F.when(blank, F.lit("missing"))
+            .when(~F.col(ok_c), F.lit("invalid"))
+            .when(F.size(out) == 0, F.lit("not_items")),
+        )
+    return d.drop(*[c for c in _TMP if c != contents])
+
+
 def parse_items_lenient(contents: Column) -> Column:
-    """Parse the cell as it is; repair it only when that fails to parse."""
+    """Column form of the lenient parse (see ``with_parsed_items``)."""
     raw = null_marker_to_null(contents)
     repaired = repair_json_text(raw)
     items = (
@@ -88,10 +126,10 @@ def parse_items_lenient(contents: Column) -> Column:
 
 
 def contents_problem(contents: Column) -> Column:
-    """Why a cell yields no item: 'missing' (null, the NULL marker, or blank),
-    'invalid' (the repaired text is not one complete JSON value) or
-    'not_items' (valid JSON, but a scalar, an empty array or an array holding
-    a non-object). Null when the cell yields items."""
+    """Column form of the reason a cell yields no item: 'missing' (null, the
+    NULL marker, or blank), 'invalid' (the repaired text is not one complete
+    JSON value) or 'not_items' (valid JSON, but a scalar, an empty array or
+    an array holding a non-object). Null when the cell yields items."""
     raw = null_marker_to_null(contents)
     text = repair_json_text(raw)
     items = _items_of_valid(text)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from concierge.functions.casts import export_date_of
-from concierge.functions.contents import parse_items
+from concierge.functions.contents import with_parsed_items
 from concierge.operators.orders import COMPLETE, cast_all_order_columns
 from concierge.schemas import ITEM_OUTPUT, ORDER_COLUMNS
 
@@ -100,10 +100,10 @@ ORDER_LINE_COLUMNS = [
 def order_lines(current: DataFrame) -> DataFrame:
     """One row per item line of each completed current order, numbered from
     1 in array order. No imputation, no fill and no price filter."""
-    done = current.where(F.col("status") == COMPLETE)
-    exploded = done.select(
-        "*", F.posexplode(parse_items(F.col("contents"))).alias("pos", "item")
-    )
+    done = with_parsed_items(current.where(F.col("status") == COMPLETE), "contents", "_items")
+    # Outer explode plus a filter: an inner explode's inferred filter would
+    # be pushed below the parse and repeat it.
+    exploded = done.select("*", F.posexplode_outer("_items").alias("pos", "item")).where(F.col("item").isNotNull())
     return exploded.select(
         "order_seq",
         (F.col("pos") + 1).alias("line_no"),

@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from concierge.functions.casts import null_marker_to_null, to_int, to_timestamp
-from concierge.functions.contents import (
-    avg_spending_per_visitor,
-    contents_problem,
-    parse_items,
-    parse_items_lenient,
-    stay_period,
-)
+from concierge.functions.contents import avg_spending_per_visitor, stay_period, with_parsed_items
 from concierge.schemas import (
     INTEGER_COLUMNS,
     ITEM_OUTPUT,
@@ -80,13 +74,15 @@ def with_items(df: DataFrame, lenient: bool = False, col: str = "contents") -> D
     """Replace the contents cell with its parsed item array (empty when
     nothing parses). ``lenient`` parses the raw text first and repairs it only
     when that fails."""
-    parse = parse_items_lenient if lenient else parse_items
-    return df.withColumn(col, parse(F.col(col)))
+    return with_parsed_items(df, col, col, lenient)
 
 
 def explode_items(df: DataFrame, col: str = "contents") -> DataFrame:
-    """One row per item; orders with no item vanish."""
-    return df.withColumn(col, F.explode(col))
+    """One row per item; orders with no item vanish.
+
+    Written as an outer explode plus a null filter: the filter Spark infers
+    for an inner explode would be pushed below the parse and repeat it."""
+    return df.withColumn(col, F.explode_outer(col)).where(F.col(col).isNotNull())
 
 
 def flatten_items(df: DataFrame, col: str = "contents") -> DataFrame:
@@ -172,57 +168,44 @@ def stage_counts(records: DataFrame) -> DataFrame:
     """Row counts of one weekly run, in one pass: loaded, complete,
     unparsable (complete records with no item), exploded item rows, output
     rows and distinct output orders."""
-    typed = records.select(
+    base = records.select(
         (F.col("status") == COMPLETE).alias("is_complete"),
         to_int("order_seq").alias("order_seq"),
         to_int("order_price").alias("order_price"),
-        F.when(F.col("status") == COMPLETE, parse_items(F.col("contents"))).alias("items"),
+        F.when(F.col("status") == COMPLETE, F.col("contents")).alias("contents"),
     )
+    typed = with_parsed_items(base, "contents", "items")
     paid_lines = F.size(F.filter("items", lambda i: i["count"].isNotNull()))
     counted = typed.select(
         "is_complete",
         "order_seq",
-        F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
-        F.when(F.col("order_price") > 0, paid_lines).otherwise(0).alias("n_out"),
+        F.when(F.col("is_complete"), F.size("items")).otherwise(0).alias("n_items"),
+        F.when(F.col("is_complete") & (F.col("order_price") > 0), paid_lines).otherwise(0).alias("n_out"),
     )
     return counted.agg(
         F.count(F.lit(1)).alias("loaded"),
         F.count_if("is_complete").alias("complete"),
         F.count_if(F.col("is_complete") & (F.col("n_items") == 0)).alias("unparsable"),
-        F.sum("n_items").cast("bigint").alias("exploded"),
-        F.sum("n_out").cast("bigint").alias("output"),
+        F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("exploded"),
+        F.coalesce(F.sum("n_out"), F.lit(0)).cast("bigint").alias("output"),
         F.count_distinct(F.when(F.col("n_out") > 0, F.col("order_seq"))).alias("output_orders"),
-    ).select(
-        "loaded", "complete", "unparsable",
-        F.coalesce("exploded", F.lit(0)).cast("bigint").alias("exploded"),
-        F.coalesce("output", F.lit(0)).cast("bigint").alias("output"),
-        "output_orders",
     )
 
 
 def preview_contents(records: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` parsed item arrays of completed records, by order_seq
     (a top-n report; Spark plans it as a per-partition top-n, no full sort)."""
-    parsed = (
-        records.transform(filter_status)
-        .select(to_int("order_seq").alias("order_seq"), parse_items(F.col("contents")).alias("items"))
-        .where(F.col("order_seq").isNotNull())
-    )
-    return parsed.orderBy("order_seq").limit(n)
+    done = records.transform(filter_status).select(to_int("order_seq").alias("order_seq"), "contents")
+    first = done.where(F.col("order_seq").isNotNull()).orderBy("order_seq").limit(n)
+    # Parse only the n rows shown.
+    return with_parsed_items(first, "contents", "items").select("order_seq", "items")
 
 
 def malformed_contents(records: DataFrame) -> DataFrame:
     """Completed records whose contents yields no item, with the reason."""
-    return (
-        records.transform(filter_status)
-        .select(
-            to_int("order_seq").alias("order_seq"),
-            "source_file",
-            contents_problem(F.col("contents")).alias("reason"),
-            "contents",
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    done = records.transform(filter_status).select(to_int("order_seq").alias("order_seq"), "source_file", "contents")
+    checked = with_parsed_items(done, "contents", "_items", problem="reason")
+    return checked.where(F.col("reason").isNotNull()).select("order_seq", "source_file", "reason", "contents")
 
 
 def complete_period_median(records: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from concierge.functions.casts import export_date_of, to_int, to_timestamp
-from concierge.functions.contents import parse_items
+from concierge.functions.contents import with_parsed_items
 from concierge.operators.orders import COMPLETE
-from concierge.schemas import INTEGER_COLUMNS, NULL_MARKER, ORDER_COLUMNS, TIMESTAMP_COLUMNS
+from concierge.schemas import INTEGER_COLUMNS, ITEMS_SCHEMA, NULL_MARKER, ORDER_COLUMNS, TIMESTAMP_COLUMNS
 
 # Lateness: a record is late when its last event lies more than this many
 # days before its file's date.
@@ -56,8 +56,9 @@ def export_file_summary(records: DataFrame) -> DataFrame:
         (F.col("status") == COMPLETE).alias("is_complete"),
         "is_late",
         to_timestamp("reg_date").alias("reg_ts"),
-        F.when(F.col("status") == COMPLETE, F.size(parse_items(F.col("contents"))) == 0).alias("no_items"),
+        F.when(F.col("status") == COMPLETE, F.col("contents")).alias("contents"),
     )
+    rows = with_parsed_items(rows, "contents", "items").withColumn("no_items", F.size("items") == 0)
     return rows.groupBy("source_file").agg(
         F.first("file_date").alias("file_date"),
         F.count(F.lit(1)).alias("records"),
@@ -154,7 +155,12 @@ def source_table_constraints(records: DataFrame, hotels: DataFrame) -> DataFrame
 def order_consistency_checks(current: DataFrame) -> DataFrame:
     """Current orders whose fields contradict each other, one row per order
     and broken rule. Row-local: no shuffle."""
-    items = parse_items(F.col("contents"))
+    parsed = with_parsed_items(current.where(F.col("status") == COMPLETE), "contents", "_items")
+    rest = current.where(~F.coalesce(F.col("status") == COMPLETE, F.lit(False))).withColumn(
+        "_items", F.array().cast(ITEMS_SCHEMA)
+    )
+    current = parsed.unionByName(rest)
+    items = F.col("_items")
     charged = F.aggregate(
         F.filter(items, lambda i: (i["count"] > 0) & i["resultPrice"].isNotNull()),
         F.lit(0).cast("bigint"),

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import current, orders
-from concierge.sources.tables import read_table
+from concierge.sources.tables import read_table, spread
 
 
 def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All export records, any file name."""
-    return read_table(spark, tables_dir, "hotel_order")
+    """All export records, any file name, spread over the cores."""
+    return spread(read_table(spark, tables_dir, "hotel_order"))
 
 
 def csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:

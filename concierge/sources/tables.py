@@ -13,3 +13,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Parquet table ``name`` under ``tables_dir``. Column pruning and filters
     reach the scan through Catalyst."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer
+    partitions than the cluster has cores (a few small files feeding
+    CPU-heavy parsing). Large inputs already have more partitions than cores
+    and are left as they are, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
