@@ -67,7 +67,7 @@ def test_seed_hotels_is_idempotent(spark):
 
 
 def test_duplicate_hotels(spark):
-    decomposed = "한"  # made-up name in decomposed Hangul
+    decomposed = "\u1112\u1161\u11ab"  # made-up name: one syllable in decomposed Hangul jamo
     hotels = spark.createDataFrame(
         [(1, "한 Hotel"), (2, decomposed + "  HOTEL "), (3, "Other"), (4, "other")],
         "hotel_seq bigint, hotel_name string",
