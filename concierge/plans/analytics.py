@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import analytics as A, hotels as H, quality as Q, sketches as S
+from concierge.operators.recommend import recommend_items
 from concierge.plans.orders import export_records, order_latest_state, order_lines
 from concierge.sources.tables import read_table
 
@@ -167,3 +168,8 @@ def heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable ten-percent sample of current orders."""
     return S.stratified_order_sample(order_latest_state(spark, tables_dir))
+
+
+def room_service_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten suggested items per guest from past completed orders."""
+    return recommend_items(order_lines(spark, tables_dir), k=10)
