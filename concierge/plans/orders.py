@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import current, orders
+from concierge.operators.current import ORDER_LINE_COLUMNS
+from concierge.plans import sql_parts
+from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS
 from concierge.sources.tables import read_table, spread
 
 
@@ -64,3 +67,35 @@ def order_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item lines of completed current orders."""
     return current.order_lines(order_latest_state(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements restating each job, run by the tests on the same tables.
+
+_FEATURE_COLUMNS = ", ".join(ORDER_ITEM_FEATURE_COLUMNS)
+
+
+def _features_sql(lenient: bool) -> str:
+    return f"""WITH {sql_parts.features_items_cte(lenient)},
+median AS (SELECT quantile_disc(complete_period, 0.5) AS m FROM features_items)
+SELECT {_FEATURE_COLUMNS} FROM (
+  SELECT * REPLACE (coalesce(complete_period::DOUBLE, (SELECT m FROM median)::DOUBLE) AS complete_period),
+         date_diff('day', check_in::DATE, check_out::DATE)::INTEGER AS stay_period,
+         (order_price / NULLIF(visitor_cnt, 0))::FLOAT AS avg_spending_per_visitor
+  FROM features_items
+) WHERE item_count IS NOT NULL AND order_price > 0"""
+
+
+ORDER_ITEM_FEATURES_SQL = _features_sql(False)
+ORDER_ITEM_FEATURES_LENIENT_SQL = _features_sql(True)
+
+COMPLETE_PERIOD_MEDIAN_SQL = f"""WITH {sql_parts.features_items_cte(False)}
+SELECT quantile_disc(complete_period, 0.5)::DOUBLE AS median_complete_period,
+       count(complete_period) AS non_null, count(*) - count(complete_period) AS nulls
+FROM features_items"""
+
+ORDER_LATEST_STATE_SQL = f"""WITH {sql_parts.latest_state_cte()}
+SELECT * FROM latest"""
+
+ORDER_LINES_SQL = f"""WITH {sql_parts.order_lines_cte()}
+SELECT {", ".join(ORDER_LINE_COLUMNS)} FROM lines"""
