@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import analytics as A, hotels as H, quality as Q, sketches as S
 from concierge.operators.recommend import recommend_items
+from concierge.plans import sql_parts
 from concierge.plans.orders import export_records, order_latest_state, order_lines
 from concierge.sources.tables import read_table
 
@@ -173,3 +174,234 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def room_service_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten suggested items per guest from past completed orders."""
     return recommend_items(order_lines(spark, tables_dir), k=10)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements restating each job, run by the tests on the same tables.
+
+_LINES = f"WITH {sql_parts.order_lines_cte()}"
+_LATEST = f"WITH {sql_parts.latest_state_cte()}"
+
+
+def _lower_pct(col: str, p: float) -> str:
+    return f"quantile_disc({col}, {p})"
+
+
+HOTEL_WEEKLY_REVENUE_SQL = f"""{_LINES},
+per_order AS (
+  SELECT hotel_seq, date_trunc('week', reg_date)::DATE AS week_start, order_seq, count(*) AS lines,
+         coalesce(sum(item_count), 0) AS items, coalesce(sum(result_price), 0) AS line_revenue,
+         max(order_price) AS order_price
+  FROM lines WHERE reg_date IS NOT NULL GROUP BY ALL
+)
+SELECT hotel_seq, week_start, count(*) AS orders, sum(lines)::BIGINT AS lines, sum(items)::BIGINT AS items,
+       sum(line_revenue)::BIGINT AS line_revenue, coalesce(sum(order_price), 0)::BIGINT AS order_revenue
+FROM per_order GROUP BY ALL"""
+
+ITEM_SALES_BY_HOTEL_SQL = f"""{_LINES}
+SELECT hotel_seq, item_seq, count(DISTINCT order_seq) AS orders,
+       coalesce(sum(item_count), 0)::BIGINT AS quantity, coalesce(sum(free_count), 0)::BIGINT AS free_quantity,
+       coalesce(sum(result_price), 0)::BIGINT AS revenue, min(reg_date) AS first_sold, max(reg_date) AS last_sold
+FROM lines WHERE item_seq IS NOT NULL GROUP BY ALL"""
+
+TOP_ITEMS_PER_HOTEL_SQL = f"""{_LINES},
+sales AS (
+  SELECT hotel_seq, item_seq, coalesce(sum(item_count), 0)::BIGINT AS quantity,
+         coalesce(sum(result_price), 0)::BIGINT AS revenue
+  FROM lines WHERE item_seq IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT hotel_seq, row_number() OVER (PARTITION BY hotel_seq ORDER BY quantity DESC, revenue DESC, item_seq)::INTEGER AS rank,
+         item_seq, quantity, revenue
+  FROM sales
+) WHERE rank <= 10"""
+
+DEPARTMENT_SERVICE_TIMES_SQL = f"""{_LINES}
+SELECT department_seq, count(*) AS lines, avg(waiting_period) AS avg_waiting, avg(delay_period) AS avg_delay,
+       avg(complete_period) AS avg_complete, {_lower_pct("complete_period", 0.5)} AS p50_complete,
+       {_lower_pct("complete_period", 0.9)} AS p90_complete,
+       count(*) FILTER (WHERE delay_period > 0) / NULLIF(count(delay_period), 0) AS delayed_share
+FROM lines WHERE department_seq IS NOT NULL GROUP BY ALL"""
+
+ORDER_STATUS_FUNNEL_SQL = f"""{_LATEST}
+SELECT hotel_seq, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'COMPLETE') AS complete, count(*) FILTER (WHERE status = 'REFUSE') AS refused,
+       count(*) FILTER (WHERE status = 'CANCEL') AS cancelled, count(*) FILTER (WHERE status = 'WAIT') AS waiting,
+       count(*) FILTER (WHERE status = 'CHECK') AS checked,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('COMPLETE', 'REFUSE', 'CANCEL', 'WAIT', 'CHECK')) AS other,
+       count(*) FILTER (WHERE status = 'COMPLETE') / count(*) AS completion_rate
+FROM latest GROUP BY ALL"""
+
+COMPLETION_LATENCY_PERCENTILES_SQL = f"""{_LATEST},
+done AS (
+  SELECT hotel_seq, date_diff('second', reg_date, complete_date) / 60.0 AS minutes FROM latest
+  WHERE status = 'COMPLETE' AND reg_date IS NOT NULL AND complete_date IS NOT NULL AND complete_date >= reg_date
+)
+SELECT hotel_seq, count(*) AS orders, {_lower_pct("minutes", 0.5)} AS p50, {_lower_pct("minutes", 0.9)} AS p90,
+       {_lower_pct("minutes", 0.99)} AS p99, max(minutes) AS max_minutes
+FROM done GROUP BY ALL"""
+
+COUPON_USAGE_SQL = f"""{_LINES}
+SELECT coupon_seq, count(DISTINCT order_seq) AS orders, count(*) AS lines, count(DISTINCT hotel_seq) AS hotels,
+       coalesce(sum(price::BIGINT * item_count) FILTER (WHERE price IS NOT NULL AND item_count IS NOT NULL), 0)::BIGINT AS gross,
+       coalesce(sum(result_price) FILTER (WHERE price IS NOT NULL AND item_count IS NOT NULL), 0)::BIGINT AS charged,
+       (coalesce(sum(price::BIGINT * item_count) FILTER (WHERE price IS NOT NULL AND item_count IS NOT NULL), 0)
+        - coalesce(sum(result_price) FILTER (WHERE price IS NOT NULL AND item_count IS NOT NULL), 0))::BIGINT AS discount
+FROM lines WHERE coupon_seq IS NOT NULL GROUP BY ALL"""
+
+STAY_LENGTH_DISTRIBUTION_SQL = f"""{_LATEST},
+stays AS (
+  SELECT customer_seq, room_seq, check_in, max(hotel_seq) AS hotel_seq, max(check_out) AS check_out, count(*) AS orders
+  FROM latest WHERE status = 'COMPLETE' AND check_in IS NOT NULL AND check_out IS NOT NULL GROUP BY ALL
+)
+SELECT hotel_seq, date_diff('day', check_in::DATE, check_out::DATE)::INTEGER AS nights, count(*) AS stays,
+       sum(orders)::BIGINT AS orders
+FROM stays GROUP BY ALL"""
+
+SPEND_PER_VISITOR_BY_PARTY_SQL = f"""{_LATEST}
+SELECT visit_adult_cnt AS adults, visit_child_cnt AS children, visit_baby_cnt AS babies, count(*) AS orders,
+       sum(order_price)::BIGINT AS total_price, avg(order_price / visitor_cnt) AS avg_spend_per_visitor
+FROM latest
+WHERE status = 'COMPLETE' AND order_price > 0 AND visitor_cnt > 0 AND visit_adult_cnt IS NOT NULL
+  AND visit_child_cnt IS NOT NULL AND visit_baby_cnt IS NOT NULL
+GROUP BY ALL"""
+
+HOURLY_ORDER_PROFILE_SQL = f"""{_LATEST}
+SELECT hotel_seq, isodow(reg_date)::INTEGER AS day_of_week, hour(reg_date)::INTEGER AS hour, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'COMPLETE') AS completed
+FROM latest WHERE reg_date IS NOT NULL GROUP BY ALL"""
+
+ROOM_FLOOR_DEMAND_SQL = f"""{_LINES}
+SELECT hotel_seq, room_building_seq, room_floor_seq, count(DISTINCT order_seq) AS orders,
+       count(DISTINCT room_seq) AS rooms, coalesce(sum(result_price), 0)::BIGINT AS revenue
+FROM lines GROUP BY ALL"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""{_LINES},
+fav AS (
+  SELECT customer_seq, arg_min(item_seq, (-qty, item_seq)) AS favourite_item FROM (
+    SELECT customer_seq, item_seq, coalesce(sum(item_count), 0) AS qty FROM lines
+    WHERE item_seq IS NOT NULL GROUP BY ALL
+  ) GROUP BY ALL
+)
+SELECT g.customer_seq, orders, hotels, stays, spend, first_order, last_order, f.favourite_item FROM (
+  SELECT customer_seq, count(DISTINCT order_seq) AS orders, count(DISTINCT hotel_seq) AS hotels,
+         count(DISTINCT CASE WHEN check_in IS NOT NULL THEN (hotel_seq, room_seq, check_in) END) AS stays,
+         coalesce(sum(result_price), 0)::BIGINT AS spend, min(reg_date) AS first_order, max(reg_date) AS last_order
+  FROM lines GROUP BY ALL
+) g LEFT JOIN fav f ON g.customer_seq IS NOT DISTINCT FROM f.customer_seq"""
+
+REPEAT_GUEST_COHORTS_SQL = f"""{_LATEST},
+months AS (
+  SELECT DISTINCT customer_seq, date_trunc('month', reg_date)::DATE AS month FROM latest
+  WHERE status = 'COMPLETE' AND reg_date IS NOT NULL
+),
+withc AS (SELECT *, min(month) OVER (PARTITION BY customer_seq) AS cohort_month FROM months),
+counts AS (
+  SELECT cohort_month, (date_diff('month', cohort_month, month))::INTEGER AS month_offset, count(*) AS guests
+  FROM withc GROUP BY ALL
+)
+SELECT c.cohort_month, c.month_offset, c.guests, s.guests AS cohort_size, c.guests / s.guests AS retention
+FROM counts c JOIN counts s ON c.cohort_month = s.cohort_month AND s.month_offset = 0"""
+
+ITEM_PAIRS_TOGETHER_SQL = f"""{_LINES},
+baskets AS (SELECT DISTINCT order_seq, item_seq FROM lines WHERE item_seq IS NOT NULL),
+singles AS (SELECT item_seq, count(*) AS n FROM baskets GROUP BY ALL),
+total AS (SELECT count(DISTINCT order_seq) AS n FROM baskets),
+pairs AS (
+  SELECT a.item_seq AS item_a, b.item_seq AS item_b, count(*) AS orders_both
+  FROM baskets a JOIN baskets b ON a.order_seq IS NOT DISTINCT FROM b.order_seq AND a.item_seq < b.item_seq
+  GROUP BY ALL
+)
+SELECT item_a, item_b, orders_both, sa.n AS orders_a, sb.n AS orders_b, orders_both / sa.n AS confidence,
+       orders_both * (SELECT n FROM total) / (sa.n * sb.n) AS lift
+FROM pairs JOIN singles sa ON sa.item_seq = item_a JOIN singles sb ON sb.item_seq = item_b"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""{_LINES},
+per_order AS (
+  SELECT hotel_seq, order_seq, count(*) AS lines, coalesce(sum(item_count), 0) AS items FROM lines GROUP BY ALL
+)
+SELECT hotel_seq, lines::BIGINT AS lines, count(*) AS orders, avg(items) AS avg_items FROM per_order GROUP BY ALL"""
+
+REVENUE_ROLLUP_SQL = f"""{_LINES}
+SELECT CASE grouping(hotel_seq, department_seq) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END::INTEGER AS level,
+       hotel_seq, department_seq, coalesce(sum(result_price), 0)::BIGINT AS revenue, count(*) AS lines,
+       count(DISTINCT order_seq) AS orders
+FROM lines GROUP BY ROLLUP (hotel_seq, department_seq)"""
+
+RUNNING_HOTEL_REVENUE_SQL = f"""{_LINES},
+daily AS (
+  SELECT hotel_seq, reg_date::DATE AS day, coalesce(sum(result_price), 0)::BIGINT AS day_revenue
+  FROM lines WHERE reg_date IS NOT NULL GROUP BY ALL
+)
+SELECT hotel_seq, day, day_revenue,
+       sum(day_revenue) OVER (PARTITION BY hotel_seq ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_revenue,
+       sum(day_revenue) OVER (PARTITION BY hotel_seq ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)::BIGINT AS rolling_7d
+FROM daily"""
+
+STAY_ORDER_SESSIONS_SQL = f"""{_LATEST},
+flagged AS (
+  SELECT *, CASE WHEN lag(reg_date) OVER w IS NULL
+                   OR date_diff('second', lag(reg_date) OVER w, reg_date) > 3600 THEN 1 ELSE 0 END AS starts
+  FROM latest WHERE reg_date IS NOT NULL
+  WINDOW w AS (PARTITION BY room_seq ORDER BY reg_date, order_seq)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY room_seq ORDER BY reg_date, order_seq ROWS UNBOUNDED PRECEDING) AS session
+  FROM flagged
+)
+SELECT room_seq, min(reg_date) AS session_start, max(reg_date) AS session_end, count(*) AS orders,
+       arg_min(order_seq, (reg_date, order_seq)) AS first_order_seq,
+       count(*) FILTER (WHERE status = 'COMPLETE') AS completed
+FROM numbered GROUP BY room_seq, session"""
+
+ORDERS_WITH_HOTEL_NAME_SQL = f"""{_LATEST}
+SELECT order_seq, l.hotel_seq, h.hotel_name, status, order_price, reg_date
+FROM latest l LEFT JOIN hotel_list h ON l.hotel_seq = h.hotel_seq"""
+
+DUPLICATE_ORDER_RECORDS_SQL = """
+WITH exact AS (SELECT *, count(*) AS n FROM hotel_order GROUP BY ALL)
+SELECT order_seq, sum(n)::BIGINT AS records, count(DISTINCT source_file) AS files,
+       (sum(n) - count(*))::BIGINT AS exact_repeats, list_sort(list(DISTINCT status)) AS statuses
+FROM exact GROUP BY order_seq HAVING sum(n) >= 2"""
+
+_LAST_EVENT = "greatest(" + ", ".join(
+    sql_parts.ts_sql(c) for c in ("reg_date", "check_date", "refuse_date", "complete_date")
+) + ")"
+
+LATE_ORDER_RECORDS_SQL = f"""
+WITH r AS (SELECT *, {sql_parts.file_date_sql()} AS file_date, {_LAST_EVENT} AS last_event FROM hotel_order)
+SELECT order_seq, source_file, status, last_event, date_diff('day', last_event::DATE, file_date)::INTEGER AS days_late
+FROM r WHERE last_event < file_date::TIMESTAMP - INTERVAL 8 DAYS"""
+
+STRATIFIED_ORDER_SAMPLE_SQL = f"""{_LATEST}
+SELECT order_seq, hotel_seq, customer_seq, status, order_price, reg_date FROM latest
+WHERE ('0x' || substr(md5('42:' || order_seq::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 < 0.1"""
+
+DUPLICATE_HOTELS_SQL = f"""
+WITH k AS (
+  SELECT hotel_seq, hotel_name,
+         trim(regexp_replace(lower(nfc_normalize(hotel_name)), '{sql_parts.UNICODE_WS}', ' ', 'g'), ' ') AS match_key
+  FROM hotel_list
+)
+SELECT match_key, list_sort(list(hotel_seq::BIGINT)) AS hotel_seqs, count(*) AS hotels,
+       arg_min(hotel_name, hotel_seq) AS canonical_name
+FROM k WHERE match_key IS NOT NULL GROUP BY match_key HAVING count(*) >= 2"""
+
+SEED_HOTELS_SQL = """
+WITH listed AS (SELECT hotel_seq::BIGINT AS hotel_seq, hotel_name FROM hotel_list),
+keys AS (SELECT DISTINCT lower(rtrim(hotel_name, ' ')) AS k FROM listed),
+props AS (
+  SELECT addition_id, hotel_name, requested_at, lower(rtrim(hotel_name, ' ')) AS k FROM hotel_additions
+  WHERE hotel_name IS NOT NULL AND hotel_name <> ''
+),
+firsts AS (
+  SELECT k, arg_min(hotel_name, (requested_at, addition_id)) AS hotel_name,
+         min((requested_at, addition_id)) AS first_req
+  FROM props GROUP BY k
+),
+fresh AS (SELECT * FROM firsts WHERE k NOT IN (SELECT k FROM keys))
+SELECT hotel_seq, hotel_name, false AS is_new FROM listed
+UNION ALL
+SELECT (SELECT coalesce(max(hotel_seq), 0) FROM listed) + row_number() OVER (ORDER BY first_req) AS hotel_seq,
+       hotel_name, true AS is_new
+FROM fresh"""
