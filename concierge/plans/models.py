@@ -92,3 +92,101 @@ def promotion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_stage_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions whose stage and aliases disagree."""
     return R.registry_stage_conflicts(_versions(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements restating each job, run by the tests on the same tables.
+
+_TRAINING = """
+training AS (
+  SELECT PassengerId::BIGINT AS PassengerId, Pclass::INTEGER AS Pclass, Age::DOUBLE AS Age, Fare::DOUBLE AS Fare,
+         (CASE Sex WHEN 'male' THEN 0 WHEN 'female' THEN 1 END)::INTEGER AS Sex, Survived::INTEGER AS Survived
+  FROM passengers
+),
+clean AS (
+  SELECT * FROM training
+  WHERE Age IS NOT NULL AND Fare IS NOT NULL AND Pclass IS NOT NULL AND Sex IS NOT NULL AND Survived IS NOT NULL
+)"""
+
+TRAINING_SET_SQL = f"WITH {_TRAINING} SELECT * FROM clean"
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_TRAINING}
+SELECT *, ('0x' || substr(md5('42:' || PassengerId::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 < 0.2 AS is_test
+FROM clean"""
+
+
+def _metrics(group: str) -> str:
+    return f"""
+SELECT {group}, count(*) AS n,
+  (count(*) FILTER (WHERE Survived = Sex))::DOUBLE / count(*) AS accuracy,
+  coalesce(count(*) FILTER (WHERE Survived = 1 AND Sex = 1) / NULLIF(count(*) FILTER (WHERE Sex = 1), 0), 0.0) AS precision,
+  coalesce(count(*) FILTER (WHERE Survived = 1 AND Sex = 1) / NULLIF(count(*) FILTER (WHERE Survived = 1), 0), 0.0) AS recall,
+  coalesce(2 * count(*) FILTER (WHERE Survived = 1 AND Sex = 1)
+    / NULLIF(2 * count(*) FILTER (WHERE Survived = 1 AND Sex = 1) + count(*) FILTER (WHERE Survived = 0 AND Sex = 1)
+             + count(*) FILTER (WHERE Survived = 1 AND Sex = 0), 0), 0.0) AS f1
+FROM clean"""
+
+
+BASELINE_METRICS_SQL = f"""WITH {_TRAINING}
+{_metrics("Pclass")} GROUP BY Pclass
+UNION ALL
+{_metrics("NULL::INTEGER AS Pclass")}"""
+
+SURVIVAL_RATE_BY_CLASS_SEX_SQL = f"""WITH {_TRAINING}
+SELECT Pclass, Sex, count(*) AS passengers, sum(Survived)::BIGINT AS survived, sum(Survived) / count(*) AS rate,
+       avg(Age) AS mean_age, avg(Fare) AS mean_fare
+FROM clean GROUP BY ALL"""
+
+SERVING_VERSION_SQL = """
+WITH v AS (SELECT model_name, TRY_CAST(version AS INTEGER) AS v, promoted_at FROM model_versions),
+g AS (
+  SELECT model_name, arg_max(v, (promoted_at, v)) FILTER (WHERE promoted_at IS NOT NULL) AS prod,
+         max(promoted_at) AS last_promoted, max(v) AS latest
+  FROM v GROUP BY ALL
+)
+SELECT model_name, CASE WHEN last_promoted IS NOT NULL THEN prod ELSE latest END AS version,
+       CASE WHEN last_promoted IS NOT NULL THEN 'production' ELSE 'latest' END AS chosen_by,
+       model_name || '@' || (CASE WHEN last_promoted IS NOT NULL THEN prod ELSE latest END)::VARCHAR AS version_label
+FROM g"""
+
+BEST_RUN_SQL = """
+SELECT experiment, arg_min(model_name, (-f1, created_at, run_id)) AS model_name,
+       TRY_CAST(arg_min(version, (-f1, created_at, run_id)) AS INTEGER) AS version,
+       arg_min(run_name, (-f1, created_at, run_id)) AS run_name, max(f1) AS f1
+FROM model_versions WHERE f1 IS NOT NULL AND f1 > 0 GROUP BY experiment"""
+
+TOP_RUNS_SQL = """
+SELECT * FROM (
+  SELECT experiment, row_number() OVER (PARTITION BY experiment ORDER BY f1 DESC, created_at, run_id)::INTEGER AS rank,
+         model_name, TRY_CAST(version AS INTEGER) AS version, run_name, f1
+  FROM model_versions WHERE f1 IS NOT NULL
+) WHERE rank <= 3"""
+
+MODEL_FAMILY_SUMMARY_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN starts_with(model_name, experiment || '-') THEN model_name[length(experiment) + 2:]
+                 ELSE model_name END AS family
+  FROM model_versions
+)
+SELECT family, count(*) AS runs, count(*) FILTER (WHERE f1 IS NULL) AS failed, count(*) FILTER (WHERE f1 = 0) AS zero_f1,
+       avg(f1) AS mean_f1, max(f1) AS max_f1,
+       arg_min(run_name, (-f1, created_at, run_id)) FILTER (WHERE f1 IS NOT NULL) AS best_run_name
+FROM f GROUP BY family"""
+
+PROMOTION_HISTORY_SQL = """
+WITH p AS (SELECT model_name, TRY_CAST(version AS INTEGER) AS v, promoted_at, f1 FROM model_versions
+           WHERE promoted_at IS NOT NULL)
+SELECT model_name, row_number() OVER w::INTEGER AS promotion_no, v AS version, promoted_at, f1,
+       lag(v) OVER w AS previous_version
+FROM p WINDOW w AS (PARTITION BY model_name ORDER BY promoted_at, v)"""
+
+REGISTRY_STAGE_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT model_name, TRY_CAST(version AS INTEGER) AS version,
+         coalesce(current_stage = 'Production', false) AS ps, coalesce(list_contains(aliases, 'production'), false) AS pa,
+         coalesce(current_stage = 'Archived', false) AS ars, coalesce(list_contains(aliases, 'archived'), false) AS ara
+  FROM model_versions
+)
+SELECT model_name, version, 'stage_without_alias' AS conflict FROM c WHERE ps AND NOT pa
+UNION ALL SELECT model_name, version, 'alias_without_stage' FROM c WHERE pa AND NOT ps
+UNION ALL SELECT model_name, version, 'archived_mismatch' FROM c WHERE ars <> ara"""
