@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from concierge.operators import analytics as A, hotels as H, quality as Q, sketches as S
 from concierge.operators.recommend import recommend_items
 from concierge.plans import sql_parts
+from concierge.schemas import INTEGER_COLUMNS, TIMESTAMP_COLUMNS
 from concierge.plans.orders import export_records, order_latest_state, order_lines
 from concierge.sources.tables import read_table
 
@@ -405,3 +406,99 @@ UNION ALL
 SELECT (SELECT coalesce(max(hotel_seq), 0) FROM listed) + row_number() OVER (ORDER BY first_req) AS hotel_seq,
        hotel_name, true AS is_new
 FROM fresh"""
+
+_ORDER_NN = ["order_seq", "hotel_seq", "room_seq", "customer_seq", "status"]
+_CAST_RULES = [(c, sql_parts.int_sql(c)) for c in INTEGER_COLUMNS] + [(c, sql_parts.ts_sql(c)) for c in TIMESTAMP_COLUMNS]
+
+SOURCE_TABLE_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'hotel_order' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+     f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '\\N') AS violations FROM hotel_order" for c in _ORDER_NN]
+    + ["SELECT 'hotel_order', 'order_seq', 'unique_key', count(*) - count(DISTINCT order_seq) FROM hotel_order"]
+    + [f"SELECT 'hotel_order', '{c}', 'max_length', count(*) FILTER (WHERE {c} <> '\\N' AND length({c}) > {n}) "
+       f"FROM hotel_order" for c, n in (("status", 15), ("room_name", 20))]
+    + [f"SELECT 'hotel_order', '{c}', 'castable', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '\\N' AND "
+       f"({expr}) IS NULL) FROM hotel_order" for c, expr in _CAST_RULES]
+    + ["SELECT 'hotel_list', 'hotel_seq', 'not_null', count(*) FILTER (WHERE hotel_seq IS NULL) FROM hotel_list",
+       "SELECT 'hotel_list', 'hotel_name', 'not_null', count(*) FILTER (WHERE hotel_name IS NULL OR hotel_name = '\\N') "
+       "FROM hotel_list",
+       "SELECT 'hotel_list', 'hotel_seq', 'unique_key', count(*) - count(DISTINCT hotel_seq) FROM hotel_list",
+       "SELECT 'hotel_list', 'hotel_name', 'max_length', count(*) FILTER (WHERE hotel_name <> '\\N' AND "
+       "length(hotel_name) > 100) FROM hotel_list"]
+)
+
+EXPORT_FILE_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT source_file, order_seq, status, {sql_parts.file_date_sql()} AS file_date, {_LAST_EVENT} AS last_event,
+         {sql_parts.ts_sql("reg_date")} AS reg_ts, contents
+  FROM hotel_order
+),
+bad AS (
+  SELECT source_file, count(*) AS unparsable FROM (
+    SELECT source_file, {sql_parts.repaired_sql()} AS t FROM hotel_order WHERE status = 'COMPLETE'
+  ) x
+  WHERE NOT coalesce(CASE WHEN t IS NOT NULL AND json_valid(t) THEN
+        json_type(t) = 'OBJECT' OR (json_type(t) = 'ARRAY' AND json_array_length(t) > 0
+        AND NOT list_bool_or(list_transform(json_extract(t, '$[*]'), lambda x: json_type(x) <> 'OBJECT'))) END, false)
+  GROUP BY source_file
+)
+SELECT r.source_file, any_value(file_date) AS file_date, count(*) AS records, count(DISTINCT order_seq) AS orders,
+       count(*) FILTER (WHERE status = 'COMPLETE') AS complete, coalesce(any_value(bad.unparsable), 0) AS unparsable,
+       min(reg_ts) AS min_reg_date, max(reg_ts) AS max_reg_date,
+       count(*) FILTER (WHERE last_event < file_date::TIMESTAMP - INTERVAL 8 DAYS) AS late
+FROM r LEFT JOIN bad ON r.source_file = bad.source_file GROUP BY r.source_file"""
+
+ITEM_NAME_VARIANTS_SQL = f"""{_LINES},
+named AS (
+  SELECT item_seq, item_name,
+         trim(regexp_replace(nfc_normalize(item_name), '{sql_parts.UNICODE_WS}', ' ', 'g'), ' ') AS norm
+  FROM lines WHERE item_seq IS NOT NULL
+),
+best AS (
+  SELECT item_seq, arg_min(norm, (-n, norm)) AS canonical_name FROM (
+    SELECT item_seq, norm, count(*) AS n FROM named WHERE norm IS NOT NULL GROUP BY ALL
+  ) GROUP BY ALL
+),
+per AS (
+  SELECT item_seq, count(*) AS lines, list_sort(list(DISTINCT item_name) FILTER (WHERE item_name IS NOT NULL)) AS names
+  FROM named GROUP BY ALL
+)
+SELECT per.item_seq, lines, len(names)::BIGINT AS variants, names, canonical_name
+FROM per LEFT JOIN best ON per.item_seq = best.item_seq"""
+
+ITEM_PRICE_HISTORY_SQL = f"""{_LINES},
+f AS (
+  SELECT item_seq, price, reg_date, order_seq, line_no,
+         CASE WHEN lag(price) OVER w IS NULL OR lag(price) OVER w <> price THEN 1 ELSE 0 END AS starts
+  FROM lines WHERE item_seq IS NOT NULL AND price IS NOT NULL AND reg_date IS NOT NULL
+  WINDOW w AS (PARTITION BY item_seq ORDER BY reg_date, order_seq, line_no)
+),
+n AS (
+  SELECT *, sum(starts) OVER (PARTITION BY item_seq ORDER BY reg_date, order_seq, line_no ROWS UNBOUNDED PRECEDING) AS period_no
+  FROM f
+),
+p AS (
+  SELECT item_seq, period_no::INTEGER AS period_no, min(reg_date) AS valid_from, any_value(price) AS price,
+         count(*) AS lines
+  FROM n GROUP BY ALL
+)
+SELECT item_seq, period_no, valid_from, price,
+       lead(valid_from) OVER (PARTITION BY item_seq ORDER BY period_no) AS valid_to, lines
+FROM p"""
+
+HEAVY_HITTER_ITEMS_SQL = f"""{_LINES},
+c AS (SELECT item_seq, count(*) AS lines_estimate FROM lines WHERE item_seq IS NOT NULL GROUP BY ALL)
+SELECT * FROM c WHERE lines_estimate >= 0.001 * (SELECT count(*) FROM lines WHERE item_seq IS NOT NULL)"""
+
+ORDER_CONSISTENCY_CHECKS_SQL = f"""WITH {sql_parts.order_lines_cte()},
+charged AS (
+  SELECT order_seq, coalesce(sum(result_price::BIGINT) FILTER (WHERE item_count > 0 AND result_price IS NOT NULL), 0) AS c
+  FROM lines GROUP BY order_seq
+),
+o AS (SELECT l.*, charged.c FROM latest l LEFT JOIN charged ON l.order_seq = charged.order_seq)
+SELECT order_seq, 'price_mismatch' AS rule FROM o
+  WHERE status = 'COMPLETE' AND order_price IS NOT NULL AND c IS NOT NULL AND order_price <> c
+UNION ALL SELECT order_seq, 'party_mismatch' FROM o
+  WHERE visitor_cnt <> visit_adult_cnt + visit_child_cnt + visit_baby_cnt
+UNION ALL SELECT order_seq, 'no_visitors' FROM o WHERE visitor_cnt = 0
+UNION ALL SELECT order_seq, 'checkout_before_checkin' FROM o WHERE check_out < check_in
+UNION ALL SELECT order_seq, 'completed_before_placed' FROM o WHERE complete_date < reg_date"""

@@ -99,3 +99,36 @@ SELECT * FROM latest"""
 
 ORDER_LINES_SQL = f"""WITH {sql_parts.order_lines_cte()}
 SELECT {", ".join(ORDER_LINE_COLUMNS)} FROM lines"""
+
+_RAW_BLANK = f"(NULLIF(contents, '\\N') IS NULL OR regexp_replace(contents, '{sql_parts.UNICODE_WS}', '', 'g') = '')"
+
+MALFORMED_CONTENTS_REPORT_SQL = f"""
+WITH c AS (
+  SELECT {sql_parts.int_sql("order_seq")} AS order_seq, source_file, contents, {sql_parts.repaired_sql()} AS t,
+         {_RAW_BLANK} AS blank
+  FROM hotel_order WHERE source_file LIKE '%.csv' AND status = 'COMPLETE'
+),
+k AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) THEN json_type(t) END AS jt FROM c
+),
+r AS (
+  SELECT order_seq, source_file,
+    CASE WHEN blank THEN 'missing'
+         WHEN jt IS NULL THEN 'invalid'
+         WHEN jt = 'OBJECT' THEN NULL
+         WHEN jt = 'ARRAY' AND json_array_length(t) > 0
+              AND NOT list_bool_or(list_transform(json_extract(t, '$[*]'), lambda x: json_type(x) <> 'OBJECT')) THEN NULL
+         ELSE 'not_items' END AS reason,
+    contents
+  FROM k
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+ORDER_STAGE_COUNTS_SQL = f"""WITH {sql_parts.features_items_cte(False)},
+loaded AS (SELECT count(*) AS loaded, count(*) FILTER (WHERE status = 'COMPLETE') AS complete
+           FROM hotel_order WHERE source_file LIKE '%.csv'),
+bad AS (SELECT count(*) AS unparsable FROM ({MALFORMED_CONTENTS_REPORT_SQL})),
+ex AS (SELECT count(*) AS exploded FROM features_items),
+outp AS (SELECT count(*) AS output, count(DISTINCT order_seq) AS output_orders FROM features_items
+         WHERE item_count IS NOT NULL AND order_price > 0)
+SELECT loaded, complete, unparsable, exploded, output, output_orders FROM loaded, bad, ex, outp"""
