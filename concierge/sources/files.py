@@ -16,6 +16,11 @@ from concierge.schemas import RAW_ORDER_SCHEMA
 
 CSV_GLOB = "*.csv"
 
+# An empty cell is null, while a quoted empty string ("") stays an empty
+# string: Spark maps the null token to null, so it is set to a character that
+# never forms a whole cell.
+CSV_NULL_TOKEN = "\u0000"
+
 
 class NoInputFiles(FileNotFoundError):
     """The export folder holds no file to process."""
@@ -59,6 +64,7 @@ def read_orders_csv(spark: SparkSession, root: str, schema=RAW_ORDER_SCHEMA) ->
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", CSV_NULL_TOKEN)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", "true")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from concierge.operators import current as C, orders as O
 from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS, RAW_ORDER_SCHEMA
-from concierge.sources.files import CSV_GLOB, relative_path
+from concierge.sources.files import CSV_GLOB, CSV_NULL_TOKEN, relative_path
 from concierge.streaming.tables import latest_per_key, read_batches, write_batch
 
 STAGING_COLUMNS = [c for c in ORDER_ITEM_FEATURE_COLUMNS if c not in ("stay_period", "avg_spending_per_visitor")] + [
@@ -28,6 +28,7 @@ def read_export_stream(spark: SparkSession, root: str, max_files_per_trigger: in
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", CSV_NULL_TOKEN)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", CSV_GLOB)
     )
