@@ -104,12 +104,14 @@ def with_parsed_items(df: DataFrame, contents: str = "contents", out: str = "ite
     items = F.when(F.col(ok_c), _items_of_valid(F.col(text_c)))
     d = d.withColumn(out, F.coalesce(items, F.array().cast(ITEMS_SCHEMA)))
     if problem:
-        blank = F.col(raw_c).isNull() | (F.regexp_replace(F.col(raw_c), UNICODE_WHITESPACE_RUN, "") == "")
+        # Only rows without items reach the blank test (CASE evaluates lazily).
+        blank = F.col(raw_c).isNull() | F.col(raw_c).rlike(r"^(?U)\s*$")
         d = d.withColumn(
             problem,
-            F.when(blank, F.lit("missing"))
+            F.when(F.size(out) > 0, F.lit(None).cast("string"))
+            .when(blank, F.lit("missing"))
             .when(~F.col(ok_c), F.lit("invalid"))
-            .when(F.size(out) == 0, F.lit("not_items")),
+            .otherwise(F.lit("not_items")),
         )
     return d.drop(*[c for c in _TMP if c != contents])
 
@@ -133,7 +135,7 @@ def contents_problem(contents: Column) -> Column:
     raw = null_marker_to_null(contents)
     text = repair_json_text(raw)
     items = _items_of_valid(text)
-    blank = raw.isNull() | (F.regexp_replace(raw, UNICODE_WHITESPACE_RUN, "") == "")
+    blank = raw.isNull() | raw.rlike(r"^(?U)\s*$")
     return (
         F.when(blank, F.lit("missing"))
         .when(~is_one_json_value(text), F.lit("invalid"))

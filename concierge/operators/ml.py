@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from concierge.functions.contents import STRICT_JSON, is_one_json_value
+from concierge.operators.rows import where_computed
 from concierge.operators.sketches import seeded_uniform
 from concierge.schemas import TRAINING_FEATURES, TRAINING_LABEL
 
@@ -374,7 +375,7 @@ def score_requests(conformed: DataFrame, store: ModelStore, model_name: str) ->
     loaded once; a narrow transform, no shuffle."""
     version, _ = store.serving_version(model_name)
     model = store.load(model_name, version)
-    valid = conformed.where(F.col("error").isNull())
+    valid = where_computed(conformed, F.col("error").isNull())
     scored = predict(model, valid)
     return scored.select(
         "request_id",

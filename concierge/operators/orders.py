@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from concierge.functions.casts import null_marker_to_null, to_int, to_timestamp
 from concierge.functions.contents import avg_spending_per_visitor, stay_period, with_parsed_items
+from concierge.operators.rows import where_computed
 from concierge.schemas import (
     INTEGER_COLUMNS,
     ITEM_OUTPUT,
@@ -204,8 +205,10 @@ def preview_contents(records: DataFrame, n: int = 20) -> DataFrame:
 def malformed_contents(records: DataFrame) -> DataFrame:
     """Completed records whose contents yields no item, with the reason."""
     done = records.transform(filter_status).select(to_int("order_seq").alias("order_seq"), "source_file", "contents")
-    checked = with_parsed_items(done, "contents", "_items", problem="reason")
-    return checked.where(F.col("reason").isNotNull()).select("order_seq", "source_file", "reason", "contents")
+    checked = with_parsed_items(done, "contents", "_items", problem="reason").select(
+        "order_seq", "source_file", "reason", "contents"
+    )
+    return where_computed(checked, F.col("reason").isNotNull())
 
 
 def complete_period_median(records: DataFrame) -> DataFrame:

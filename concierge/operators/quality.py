@@ -183,4 +183,6 @@ def order_consistency_checks(current: DataFrame) -> DataFrame:
     flags = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
     )
-    return current.select("order_seq", F.explode(flags).alias("rule"))
+    # Outer explode plus a filter: an inner explode's inferred filter would be
+    # pushed below the contents parse and repeat it.
+    return current.select("order_seq", F.explode_outer(flags).alias("rule")).where(F.col("rule").isNotNull())

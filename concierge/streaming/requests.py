@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from concierge.operators import ml
+from concierge.operators.rows import where_computed
 from concierge.streaming.tables import write_batch
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
@@ -47,7 +48,7 @@ def score_request_stream(spark: SparkSession, root: str, store: ml.ModelStore, m
 
     def score(batch: DataFrame, batch_id: int) -> None:
         conformed = ml.conform_requests(batch).persist()
-        scored = ml.predict(model, conformed.where(F.col("error").isNull())).select(
+        scored = ml.predict(model, where_computed(conformed, F.col("error").isNull())).select(
             "request_id", "received_at", "survival_probability", "prediction", F.lit(label).alias("version")
         )
         write_batch(scored, out, batch_id)
