@@ -59,19 +59,33 @@ def item_name_variants(lines: DataFrame) -> DataFrame:
 
 def item_price_history(lines: DataFrame) -> DataFrame:
     """Validity periods of each item's unit price: a new period at the first
-    line and wherever the price differs from the previous line's."""
+    line and wherever the price differs from the previous line's.
+
+    Lines are ordered within (item, day) buckets first, where runs of equal
+    price are collapsed; a second window then stitches runs across days.
+    That window sees one row per run, not per line, so a best-selling item
+    never lands in one task with all of its lines."""
     valid = lines.where(
         F.col("item_seq").isNotNull() & F.col("price").isNotNull() & F.col("reg_date").isNotNull()
-    ).select("item_seq", "price", "reg_date", "order_seq", "line_no")
-    w = Window.partitionBy("item_seq").orderBy("reg_date", "order_seq", "line_no")
+    ).select("item_seq", "price", "reg_date", "order_seq", "line_no", F.to_date("reg_date").alias("day"))
+    w = Window.partitionBy("item_seq", "day").orderBy("reg_date", "order_seq", "line_no")
     flagged = valid.withColumn(
         "starts", F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True)).cast("int")
-    ).withColumn("period_no", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    periods = flagged.groupBy("item_seq", "period_no").agg(
+    ).withColumn("run", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = flagged.groupBy("item_seq", "day", "run").agg(
         F.min("reg_date").alias("valid_from"),
         F.first("price").alias("price"),
         F.count(F.lit(1)).alias("lines"),
     )
+    wr = Window.partitionBy("item_seq").orderBy("day", "run")
+    stitched = runs.withColumn(
+        "starts", F.coalesce(F.lag("price").over(wr) != F.col("price"), F.lit(True)).cast("int")
+    ).withColumn("period_no", F.sum("starts").over(wr.rowsBetween(Window.unboundedPreceding, 0)))
+    periods = stitched.groupBy("item_seq", "period_no").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.first("price").alias("price"),
+        F.sum("lines").cast("bigint").alias("lines"),
+    )
     wp = Window.partitionBy("item_seq").orderBy("period_no")
     return periods.select(
         "item_seq",
