@@ -12,6 +12,8 @@ from concierge.plans.orders import csv_records
 from concierge.sources.files import read_snapshots, write_snapshot
 from concierge.sources.tables import read_table
 from concierge.workspace import run_dir
+from concierge.plans.orders import ORDER_ITEM_FEATURES_SQL
+from concierge.schemas import FEATURE_VIEW_FEATURES
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, root: str, run_date: dt.date) -> str:
@@ -31,3 +33,38 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = order_feature_view(spark, tables_dir)
     lookups = read_table(spark, tables_dir, "feature_lookups")
     return FV.point_in_time_join(lookups, view, "order_seq", "event_timestamp")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements restating each job, run by the tests on the same tables.
+
+_DUCK_TYPES = {"bigint": "BIGINT", "float": "FLOAT", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+_VIEW_FEATURES = ", ".join(f"{n}::{_DUCK_TYPES[t]} AS {n}" for n, t in FEATURE_VIEW_FEATURES)
+_VIEW_ORDER = ", ".join(["check_date DESC NULLS LAST"] + [f"{n} DESC NULLS LAST" for n, _ in FEATURE_VIEW_FEATURES])
+_VIEW_COLUMNS = ", ".join(["order_seq", "item_seq", "reg_date", "check_date"] + [n for n, _ in FEATURE_VIEW_FEATURES])
+
+_VIEW_CTE = f"""x1 AS ({ORDER_ITEM_FEATURES_SQL}),
+projected AS (
+  SELECT order_seq::BIGINT AS order_seq, item_seq::BIGINT AS item_seq, reg_date, check_date, {_VIEW_FEATURES}
+  FROM x1 WHERE order_seq IS NOT NULL AND item_seq IS NOT NULL AND reg_date IS NOT NULL
+),
+view AS (
+  SELECT {_VIEW_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_seq, item_seq, reg_date ORDER BY {_VIEW_ORDER}) AS rn
+    FROM projected
+  ) WHERE rn = 1
+)"""
+
+ORDER_FEATURE_VIEW_SQL = f"WITH {_VIEW_CTE} SELECT * FROM view"
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {_VIEW_CTE},
+times AS (SELECT DISTINCT order_seq, reg_date FROM view),
+asked AS (
+  SELECT l.lookup_id, l.order_seq, l.event_timestamp,
+         CASE WHEN t.reg_date >= l.event_timestamp - INTERVAL 1 DAY THEN t.reg_date END AS feature_time
+  FROM feature_lookups l ASOF LEFT JOIN times t
+    ON l.order_seq = t.order_seq AND l.event_timestamp >= t.reg_date
+)
+SELECT a.lookup_id, a.order_seq, a.event_timestamp, v.item_seq, a.feature_time,
+       {", ".join(f"v.{n}" for n, _ in FEATURE_VIEW_FEATURES)}
+FROM asked a LEFT JOIN view v ON a.order_seq = v.order_seq AND a.feature_time = v.reg_date"""
