@@ -190,3 +190,48 @@ WITH c AS (
 SELECT model_name, version, 'stage_without_alias' AS conflict FROM c WHERE ps AND NOT pa
 UNION ALL SELECT model_name, version, 'alias_without_stage' FROM c WHERE pa AND NOT ps
 UNION ALL SELECT model_name, version, 'archived_mismatch' FROM c WHERE ars <> ara"""
+
+_NUMBER_RE = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+
+
+def _request_value(field: str) -> str:
+    """Text of a body field as the Spark job reads it: a string's content,
+    any other JSON value as written; null when missing or null."""
+    path = f"'$.\"{field}\"'"
+    return (f"CASE WHEN json_type(body, {path}) = 'VARCHAR' THEN json_extract_string(body, {path}) "
+            f"WHEN json_type(body, {path}) <> 'NULL' THEN json_extract(body, {path})::VARCHAR END")
+
+
+def _number(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '{_NUMBER_RE}') THEN TRY_CAST({v} AS DOUBLE) END"
+
+
+CONFORM_REQUESTS_SQL = f"""
+WITH r AS (
+  SELECT request_id, received_at, body,
+         coalesce(CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM prediction_requests
+),
+v AS (
+  SELECT request_id, received_at, ok,
+         CASE WHEN ok THEN {_number(_request_value("pclass"))} END AS pclass,
+         CASE WHEN ok THEN {_number(_request_value("age"))} END AS age,
+         CASE WHEN ok THEN {_number(_request_value("fare"))} END AS fare,
+         CASE WHEN ok THEN {_number(_request_value("sex"))} END AS sex
+  FROM r
+),
+t AS (
+  SELECT request_id, received_at, ok,
+         CASE WHEN pclass = floor(pclass) THEN TRY_CAST(pclass AS INTEGER) END AS pclass, age, fare,
+         CASE WHEN sex = floor(sex) THEN TRY_CAST(sex AS INTEGER) END AS sex
+  FROM v
+),
+e AS (
+  SELECT *, CASE WHEN NOT ok THEN 'body' WHEN pclass IS NULL THEN 'pclass' WHEN age IS NULL THEN 'age'
+                 WHEN fare IS NULL THEN 'fare' WHEN sex IS NULL THEN 'sex' END AS error
+  FROM t
+)
+SELECT request_id, received_at,
+       CASE WHEN error IS NULL THEN pclass END AS Pclass, CASE WHEN error IS NULL THEN age END AS Age,
+       CASE WHEN error IS NULL THEN fare END AS Fare, CASE WHEN error IS NULL THEN sex END AS Sex, error
+FROM e"""

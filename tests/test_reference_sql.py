@@ -22,7 +22,7 @@ CASES = [
     (analytics, "revenue_rollup"), (analytics, "running_hotel_revenue"), (analytics, "stay_order_sessions"),
     (analytics, "orders_with_hotel_name"), (analytics, "duplicate_order_records"), (analytics, "late_order_records"),
     (analytics, "stratified_order_sample"), (analytics, "duplicate_hotels"), (analytics, "seed_hotels"),
-    (models, "training_set"), (models, "holdout_split"), (models, "baseline_metrics"),
+    (models, "conform_requests"), (models, "training_set"), (models, "holdout_split"), (models, "baseline_metrics"),
     (models, "survival_rate_by_class_sex"), (models, "serving_version"), (models, "best_run"), (models, "top_runs"),
     (models, "model_family_summary"), (models, "promotion_history"), (models, "registry_stage_conflicts"),
 ]
