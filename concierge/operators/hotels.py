@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from concierge.functions.text import name_match_key
+from concierge.operators.keys import assign_keys_and_defaults
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -62,11 +63,7 @@ def seed_hotels(hotels: DataFrame, additions: DataFrame) -> DataFrame:
         F.min_by(F.struct("hotel_name", "requested_at", "addition_id"), F.struct("requested_at", "addition_id")).alias("p")
     )
     fresh = first.join(listed_keys, "k", "left_anti").select("p.*")
-    top = listed.select(F.coalesce(F.max("hotel_seq"), F.lit(0)).cast("bigint")).scalar()
-    w = Window.orderBy("requested_at", "addition_id")
-    inserted = fresh.select(
-        (top + F.row_number().over(w)).cast("bigint").alias("hotel_seq"),
-        "hotel_name",
-        F.lit(True).alias("is_new"),
-    )
+    inserted = assign_keys_and_defaults(
+        fresh, listed, "hotel_seq", ["requested_at", "addition_id"], columns=["hotel_seq", "hotel_name"]
+    ).withColumn("is_new", F.lit(True))
     return listed.withColumn("is_new", F.lit(False)).unionByName(inserted)

@@ -49,7 +49,8 @@ def training_set(passengers: DataFrame) -> DataFrame:
         encode_category(F.col("Sex"), SEX_CODES).cast("int").alias("Sex"),
         F.col("Survived").cast("int").alias("Survived"),
     )
-    return encoded.dropna(subset=["Age", "Fare", "Pclass", "Sex", "Survived"])
+    # Drop after encoding too, so unknown categories do not slip through.
+    return drop_incomplete_rows(encoded, ["Age", "Fare", "Pclass", "Sex", "Survived"])
 
 
 def holdout_split(rows: DataFrame, key: str = "PassengerId", test: float = 0.2, seed: int = 42) -> DataFrame:
@@ -59,6 +60,16 @@ def holdout_split(rows: DataFrame, key: str = "PassengerId", test: float = 0.2,
     return rows.withColumn("is_test", seeded_uniform(seed, F.col(key)) < test)
 
 
+def drop_incomplete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with every one of ``cols`` present."""
+    return df.dropna(subset=list(cols))
+
+
+def assemble_features(df: DataFrame, features: list[str] = TRAINING_FEATURES, out: str = "features") -> DataFrame:
+    """Adds the feature vector, features in the given order and unscaled."""
+    return _assembler(list(features), out).transform(df)
+
+
 def binary_metrics(predictions: DataFrame, by: list[str] | None = None, label: str = TRAINING_LABEL,
                    prediction: str = "prediction") -> DataFrame:
     """Accuracy, precision, recall and F1 with positive class 1; a zero
@@ -233,6 +244,32 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
     return Pipeline(stages=[rff, _assembler([f"rff_{j}" for j in range(o.get("dims", 100))]), svm])
 
 
+def fit_random_forest(train: DataFrame, trees: int = 100, depth: int = 10, features=TRAINING_FEATURES,
+                      label: str = TRAINING_LABEL) -> PipelineModel:
+    spec = RunSpec("randomforest", (("n_estimators", str(trees)), ("max_depth", str(depth))), "rf",
+                   {"trees": trees, "depth": depth})
+    return build_pipeline(spec, train, list(features), label, 0).fit(train)
+
+
+def fit_gradient_boosting(train: DataFrame, rounds: int = 100, rate: float = 0.1, features=TRAINING_FEATURES,
+                          label: str = TRAINING_LABEL) -> PipelineModel:
+    spec = RunSpec("gradient_boosting", (("n_estimators", str(rounds)), ("learning_rate", str(rate))), "gbt",
+                   {"rounds": rounds, "rate": rate})
+    return build_pipeline(spec, train, list(features), label, 0).fit(train)
+
+
+def fit_linear_svm(train: DataFrame, C: float = 2.0, features=TRAINING_FEATURES,
+                   label: str = TRAINING_LABEL) -> PipelineModel:
+    spec = RunSpec("svm", (("C", str(C)), ("kernel", "linear")), "svm_linear", {"C": C})
+    return build_pipeline(spec, train, list(features), label, train.count()).fit(train)
+
+
+def fit_rbf_svm(train: DataFrame, C: float = 1.0, dims: int = 100, features=TRAINING_FEATURES,
+                label: str = TRAINING_LABEL) -> PipelineModel:
+    spec = RunSpec("svm", (("C", str(C)), ("kernel", "rbf")), "svm_rbf", {"C": C, "dims": dims})
+    return build_pipeline(spec, train, list(features), label, train.count()).fit(train)
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``prediction`` (int) and ``survival_probability``: the class-1
     probability, or the prediction itself for models without one."""

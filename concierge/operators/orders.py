@@ -55,6 +55,26 @@ def cast_order_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def cast_integers(df: DataFrame, cols: list[str] = ("order_seq", "order_price")) -> DataFrame:
+    """Number text to int for ``cols`` (fractions truncate; bad text null)."""
+    return df.withColumns({c: to_int(c) for c in cols if c in df.columns})
+
+
+def cast_timestamps(df: DataFrame, cols: list[str] = tuple(TIMESTAMP_COLUMNS)) -> DataFrame:
+    """'yyyy-MM-dd HH:mm:ss' text to timestamp_ntz for ``cols``; the null
+    marker and bad text become null."""
+    return df.withColumns({c: to_timestamp(c) for c in cols if c in df.columns})
+
+
+def union_order_files(frames: list[DataFrame]) -> DataFrame:
+    """All records of several exports, duplicates kept, matched by column
+    name. (One scan over a folder, as ``read_orders_csv`` does, is cheaper.)"""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def cast_all_order_columns(df: DataFrame) -> DataFrame:
     """Like ``cast_order_columns``, and text columns also map the null marker
     to null."""

@@ -93,6 +93,11 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
+def read_feature_source(spark: SparkSession, root: str) -> DataFrame:
+    """The feature view's source: every weekly snapshot under ``root``."""
+    return read_snapshots(spark, root)
+
+
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled training rows from CSV with a header and inferred types."""
     return (
