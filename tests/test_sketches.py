@@ -74,3 +74,18 @@ def test_recommendations_beat_popularity_on_held_out_orders(spark):
         group = range(1, 6) if r.customer_seq % 2 == 0 else range(11, 16)
         hits += r.item in group
     assert hits >= 0.8 * top.count() and top.count() >= 50
+
+
+def test_approx_median_rank_bound(spark, sf01):
+    from concierge.operators import orders as O
+
+    records = P.csv_records(spark, sf01)
+    got = O.approx_complete_period_median(records).first()
+    values = sorted(r.complete_period for r in O.completed_items(records).where("complete_period is not null")
+                    .select("complete_period").collect())
+    n = len(values)
+    assert got.non_null == n
+    m = got.median_complete_period
+    lo = sum(1 for v in values if v < m) + 1
+    hi = sum(1 for v in values if v <= m)
+    assert m in values and min(abs(r - n / 2) for r in range(lo, hi + 1)) <= 0.01 * n
