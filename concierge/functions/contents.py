@@ -57,14 +57,17 @@ def _first_char(text: Column) -> Column:
 
 def _items_of_valid(text: Column) -> Column:
     """Items of a text already known to be one JSON value (null when it is
-    not an object or an all-object array)."""
+    not an object or an all-object array).
+
+    As an item array, an array holding a scalar, string or nested array
+    parses to null (or, with partial results, holds a null element), and so
+    does a null element itself: only all-object arrays have no null."""
     first = _first_char(text)
-    # As maps, only objects parse; any other element nulls itself or the array.
-    elements = F.from_json(text, "array<map<string,string>>", STRICT_JSON)
-    all_objects = F.coalesce(F.forall(elements, lambda e: e.isNotNull()), F.lit(False))
+    as_items = F.from_json(text, ITEMS_SCHEMA, STRICT_JSON)
+    all_objects = F.coalesce(F.forall(as_items, lambda e: e.isNotNull()), F.lit(False))
     return (
         F.when(first == "{", F.array(F.from_json(text, ITEM_SCHEMA, STRICT_JSON)))
-        .when((first == "[") & all_objects, F.from_json(text, ITEMS_SCHEMA, STRICT_JSON))
+        .when((first == "[") & all_objects, as_items)
     )
 
 
