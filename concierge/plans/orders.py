@@ -3,7 +3,7 @@ exported record, every cell as decoded CSV text, plus ``source_file``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from concierge.operators import current, orders
 from concierge.operators.current import ORDER_LINE_COLUMNS
@@ -69,6 +69,18 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.order_lines(order_latest_state(spark, tables_dir))
 
 
+def write_order_lines(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> str:
+    """Materialise the order lines once, partitioned by month of placement,
+    so that every report over lines reads Parquet (a month filter prunes
+    folders) instead of rebuilding the current-orders table. The report
+    functions in ``concierge.operators.analytics`` take that table as is."""
+    lines = order_lines(spark, tables_dir).withColumn(
+        "reg_month", F.date_format("reg_date", "yyyy-MM")
+    )
+    lines.repartition("reg_month").write.mode(mode).partitionBy("reg_month").parquet(path)
+    return path
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements restating each job, run by the tests on the same tables.
 

@@ -51,3 +51,12 @@ def test_order_lines_number_items(spark):
     assert [(r.order_seq, r.line_no, r.item_seq, r.order_type) for r in lines] == [
         (1, 1, 5, "AMENITY"), (1, 2, 6, None)
     ]
+
+
+def test_materialised_lines_feed_reports(spark, sf001, tmp_path):
+    from concierge.operators import analytics as A
+    from concierge.plans import orders as P
+
+    path = P.write_order_lines(spark, sf001, str(tmp_path / "lines"))
+    stored = spark.read.parquet(path).drop("reg_month")
+    same(A.hotel_weekly_revenue(stored), A.hotel_weekly_revenue(P.order_lines(spark, sf001)))

@@ -1,7 +1,5 @@
 """The weekly order job on hand-made records with known answers."""
 
-from pyspark.sql import functions as F
-
 from concierge.functions.casts import to_int, to_timestamp
 from concierge.operators import orders as O
 from tests.helpers import records_df, record
@@ -108,4 +106,3 @@ def test_preview_is_first_by_order(spark):
     out = O.preview_contents(records_df(spark, rows), 20).collect()
     assert sorted(r.order_seq for r in out) == list(range(1, 21))
     assert all(len(r["items"]) == 1 for r in out)
-    assert F is not None
