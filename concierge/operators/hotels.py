@@ -53,12 +53,15 @@ def seed_hotels(hotels: DataFrame, additions: DataFrame) -> DataFrame:
     A proposal equal (by the source collation) to a listed name or to an
     earlier proposal is skipped; null or empty names are ignored. New keys
     count up from the current maximum in order of first request. Listed rows
-    are kept unchanged. Running it again on its own output adds nothing."""
+    are kept unchanged. Running it again on its own output adds nothing.
+    New keys come from ``assign_keys_and_defaults`` (range partitions and
+    broadcast offsets), not from a window over all proposals."""
     listed = hotels.select(F.col("hotel_seq").cast("bigint").alias("hotel_seq"), "hotel_name")
     listed_keys = listed.select(collation_key(F.col("hotel_name")).alias("k")).distinct()
-    proposals = additions.where(F.col("hotel_name").isNotNull() & (F.col("hotel_name") != "")).select(
+    # Empty means empty under the collation: a name of spaces equals ''.
+    proposals = additions.select(
         "addition_id", "hotel_name", "requested_at", collation_key(F.col("hotel_name")).alias("k")
-    )
+    ).where(F.col("k").isNotNull() & (F.col("k") != ""))
     first = proposals.groupBy("k").agg(
         F.min_by(F.struct("hotel_name", "requested_at", "addition_id"), F.struct("requested_at", "addition_id")).alias("p")
     )

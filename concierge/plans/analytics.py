@@ -393,7 +393,7 @@ WITH listed AS (SELECT hotel_seq::BIGINT AS hotel_seq, hotel_name FROM hotel_lis
 keys AS (SELECT DISTINCT lower(rtrim(hotel_name, ' ')) AS k FROM listed),
 props AS (
   SELECT addition_id, hotel_name, requested_at, lower(rtrim(hotel_name, ' ')) AS k FROM hotel_additions
-  WHERE hotel_name IS NOT NULL AND hotel_name <> ''
+  WHERE hotel_name IS NOT NULL AND lower(rtrim(hotel_name, ' ')) <> ''
 ),
 firsts AS (
   SELECT k, arg_min(hotel_name, (requested_at, addition_id)) AS hotel_name,

@@ -55,7 +55,7 @@ def test_seed_hotels_is_idempotent(spark):
                                    "hotel_seq bigint, hotel_name string")
     adds = spark.createDataFrame(
         [(1, "sea hotel ", T0), (2, "River Stay", T0 + dt.timedelta(days=2)), (3, "river stay", T0 + dt.timedelta(days=3)),
-         (4, None, T0), (5, "", T0), (6, " Mountain Inn", T0 + dt.timedelta(days=1)), (7, "Lake", T0 + dt.timedelta(days=2))],
+         (4, None, T0), (5, "", T0), (8, "   ", T0), (6, " Mountain Inn", T0 + dt.timedelta(days=1)), (7, "Lake", T0 + dt.timedelta(days=2))],
         "addition_id bigint, hotel_name string, requested_at timestamp_ntz",
     )
     out = H.seed_hotels(hotels, adds)
