@@ -440,3 +440,50 @@ def stay_order_sessions(current: DataFrame, gap_minutes: int = 60) -> DataFrame:
         F.min_by("order_seq", F.struct("reg_date", "order_seq")).alias("first_order_seq"),
         F.count_if(F.col("status") == COMPLETE).alias("completed"),
     ).drop("session")
+
+
+def menu_catalogue(lines: DataFrame) -> DataFrame:
+    """Per hotel and menu item: lines sold, the most frequent normalised
+    name (ties: smallest by code point), the unit price of the latest priced
+    line and the last sale."""
+    sold = lines.where(F.col("item_seq").isNotNull())
+    names = (
+        sold.where(F.col("item_name").isNotNull())
+        .groupBy("hotel_seq", "item_seq", "item_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("norm", normalised_name(F.col("item_name")))
+        .groupBy("hotel_seq", "item_seq", "norm")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("hotel_seq", "item_seq")
+        .agg(F.min_by("norm", F.struct((-F.col("n")).alias("k"), F.col("norm"))).alias("canonical_name"))
+    )
+    latest = F.when(F.col("price").isNotNull(), F.struct("reg_date", "order_seq", "line_no"))
+    stats = sold.groupBy("hotel_seq", "item_seq").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max_by("price", latest).alias("last_price"),
+        F.max("reg_date").alias("last_sold"),
+    )
+    return stats.join(names, ["hotel_seq", "item_seq"], "left").select(
+        "hotel_seq", "item_seq", "lines", "canonical_name", "last_price", "last_sold"
+    )
+
+
+def feature_lookup_coverage(answers: DataFrame) -> DataFrame:
+    """Per day of lookup: lookups, those answered with features, the
+    answered share, and the lower median and maximum age in minutes of the
+    features served (lookup time minus feature time)."""
+    per_lookup = answers.groupBy("lookup_id").agg(
+        F.first("event_timestamp").alias("event_timestamp"), F.max("feature_time").alias("feature_time")
+    )
+    aged = per_lookup.select(
+        F.to_date("event_timestamp").alias("day"),
+        F.col("feature_time").isNotNull().alias("answered"),
+        _minutes_between("feature_time", "event_timestamp").alias("age_minutes"),
+    )
+    return aged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count_if("answered").alias("answered"),
+        (F.count_if("answered") / F.count(F.lit(1))).alias("answered_share"),
+        lower_percentile("age_minutes", 0.5).alias("median_age_minutes"),
+        F.max("age_minutes").alias("max_age_minutes"),
+    )

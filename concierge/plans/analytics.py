@@ -502,3 +502,32 @@ UNION ALL SELECT order_seq, 'party_mismatch' FROM o
 UNION ALL SELECT order_seq, 'no_visitors' FROM o WHERE visitor_cnt = 0
 UNION ALL SELECT order_seq, 'checkout_before_checkin' FROM o WHERE check_out < check_in
 UNION ALL SELECT order_seq, 'completed_before_placed' FROM o WHERE complete_date < reg_date"""
+
+
+def menu_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel and item: lines, canonical name, latest unit price."""
+    return A.menu_catalogue(order_lines(spark, tables_dir))
+
+
+MENU_CATALOGUE_SQL = f"""{_LINES},
+named AS (
+  SELECT hotel_seq, item_seq,
+         trim(regexp_replace(nfc_normalize(item_name), '{sql_parts.UNICODE_WS}', ' ', 'g'), ' ') AS norm, count(*) AS n
+  FROM lines WHERE item_seq IS NOT NULL AND item_name IS NOT NULL GROUP BY ALL
+),
+best AS (SELECT hotel_seq, item_seq, arg_min(norm, (-n, norm)) AS canonical_name FROM named GROUP BY ALL),
+stats AS (
+  SELECT hotel_seq, item_seq, count(*) AS lines, max(reg_date) AS last_sold
+  FROM lines WHERE item_seq IS NOT NULL GROUP BY ALL
+),
+priced AS (
+  SELECT hotel_seq, item_seq, price AS last_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY hotel_seq, item_seq
+                                 ORDER BY reg_date DESC NULLS LAST, order_seq DESC NULLS LAST, line_no DESC) AS rn
+    FROM lines WHERE item_seq IS NOT NULL AND price IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT s.hotel_seq, s.item_seq, lines, canonical_name, p.last_price, last_sold
+FROM stats s
+LEFT JOIN best b ON s.hotel_seq IS NOT DISTINCT FROM b.hotel_seq AND s.item_seq = b.item_seq
+LEFT JOIN priced p ON s.hotel_seq IS NOT DISTINCT FROM p.hotel_seq AND s.item_seq = p.item_seq"""

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concierge.operators import features as FV, orders
+from concierge.operators import analytics as A, features as FV, orders
 from concierge.plans.orders import csv_records
 from concierge.sources.files import read_snapshots, write_snapshot
 from concierge.sources.tables import read_table
@@ -68,3 +68,16 @@ asked AS (
 SELECT a.lookup_id, a.order_seq, a.event_timestamp, v.item_seq, a.feature_time,
        {", ".join(f"v.{n}" for n, _ in FEATURE_VIEW_FEATURES)}
 FROM asked a LEFT JOIN view v ON a.order_seq = v.order_seq AND a.feature_time = v.reg_date"""
+
+
+def feature_lookup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lookup day: lookups answered and the age of the features served."""
+    return A.feature_lookup_coverage(point_in_time_features(spark, tables_dir))
+
+
+FEATURE_LOOKUP_COVERAGE_SQL = f"""WITH pit AS ({POINT_IN_TIME_FEATURES_SQL}),
+per AS (SELECT lookup_id, any_value(event_timestamp) AS t, max(feature_time) AS ft FROM pit GROUP BY lookup_id)
+SELECT t::DATE AS day, count(*) AS lookups, count(ft) AS answered, count(ft) / count(*) AS answered_share,
+       quantile_disc(date_diff('second', ft, t) / 60.0, 0.5) AS median_age_minutes,
+       max(date_diff('second', ft, t) / 60.0) AS max_age_minutes
+FROM per GROUP BY ALL"""

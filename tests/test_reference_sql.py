@@ -11,6 +11,7 @@ CASES = [
     (orders, "order_item_features"), (orders, "order_item_features_lenient"), (orders, "complete_period_median"),
     (orders, "order_latest_state"), (orders, "order_lines"), (orders, "malformed_contents_report"),
     (orders, "order_stage_counts"), (features, "order_feature_view"), (features, "point_in_time_features"),
+    (features, "feature_lookup_coverage"), (analytics, "menu_catalogue"),
     (analytics, "source_table_constraints"), (analytics, "export_file_summary"), (analytics, "item_name_variants"),
     (analytics, "item_price_history"), (analytics, "heavy_hitter_items"), (analytics, "order_consistency_checks"),
     (analytics, "hotel_weekly_revenue"), (analytics, "item_sales_by_hotel"), (analytics, "top_items_per_hotel"),
