@@ -19,12 +19,21 @@ def read_request_stream(spark: SparkSession, root: str, max_files_per_trigger: i
 
 
 def dedupe_requests(spark: SparkSession, root: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None):
+                    max_files_per_trigger: int | None = None, max_delay: str | None = None):
     """Keep each request once. Retries repeat a row exactly, so the first
-    arrival of an id is its row. No watermark: a retry arriving however late
-    is still recognised (the state store keeps one entry per request id;
-    use the RocksDB state store provider for large id counts)."""
-    stream = read_request_stream(spark, root, max_files_per_trigger).dropDuplicates(["request_id"])
+    arrival of an id is its row.
+
+    By default there is no watermark: a retry arriving however late is still
+    recognised, and the state store keeps one entry per request id (use the
+    RocksDB state store provider for large id counts). With ``max_delay``
+    (such as "2 hours") the key includes received_at and state older than
+    the watermark is dropped, so state stays bounded; rows later than the
+    watermark are then dropped too, so set it above the largest disorder."""
+    stream = read_request_stream(spark, root, max_files_per_trigger)
+    if max_delay:
+        stream = stream.withWatermark("received_at", max_delay).dropDuplicates(["request_id", "received_at"])
+    else:
+        stream = stream.dropDuplicates(["request_id"])
     q = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
