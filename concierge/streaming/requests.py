@@ -31,7 +31,13 @@ def dedupe_requests(spark: SparkSession, root: str, out: str, checkpoint: str,
     watermark are then dropped too, so set it above the largest disorder."""
     stream = read_request_stream(spark, root, max_files_per_trigger)
     if max_delay:
-        stream = stream.withWatermark("received_at", max_delay).dropDuplicates(["request_id", "received_at"])
+        # Watermarks need a zoned timestamp; the copy only drives state expiry.
+        stream = (
+            stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+            .withWatermark("_event_time", max_delay)
+            .dropDuplicates(["request_id", "_event_time"])
+            .drop("_event_time")
+        )
     else:
         stream = stream.dropDuplicates(["request_id"])
     q = (
