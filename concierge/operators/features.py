@@ -88,33 +88,31 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, entity_key: str
     newest event time t with ts - ttl <= t <= ts (all rows at that t, one
     output row each); none gives one row of null features.
 
-    The newest t is found without pairing rows: event times and lookups are
-    unioned per key and one window carries the last event time forward;
-    lookups then equi-join to the rows at that time."""
+    The newest t is found without pairing rows: distinct event times and
+    distinct lookups (key, ts) are unioned per key and one window carries
+    the last event time forward. Lookups repeating a key and time share one
+    answer, so copies collapse before the window; they are joined back, and
+    then to the feature rows at the chosen time."""
     fkey = view.key[0]
     times = features.select(F.col(fkey).alias("_k"), F.col(view.event_time).alias("_t")).distinct()
-    marks = times.select("_k", "_t", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_id"))
-    asks = entities.select(
-        F.col(entity_key).cast("bigint").alias("_k"), F.col(ts).alias("_t"), F.lit(1).alias("_kind"),
-        F.col(lookup_id).cast("bigint").alias("_id"),
-    )
+    asks = entities.select(F.col(entity_key).cast("bigint").alias("_k"), F.col(ts).alias("_t")).distinct()
+    marks = times.withColumn("_kind", F.lit(0))
     w = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = marks.unionByName(asks).withColumn(
+    carried = marks.unionByName(asks.withColumn("_kind", F.lit(1))).withColumn(
         "_seen", F.last(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(w)
     )
     in_ttl = F.col("_seen") >= F.timestamp_add("SECOND", F.lit(-view.ttl_seconds), F.col("_t"))
     chosen = carried.where(F.col("_kind") == 1).select(
-        F.col("_id").alias(lookup_id),
-        F.col("_k").alias(entity_key),
-        F.col("_t").alias(ts),
-        F.when(in_ttl, F.col("_seen")).alias("feature_time"),
+        "_k", "_t", F.when(in_ttl, F.col("_seen")).alias("feature_time")
     )
+    answered = entities.select(
+        F.col(lookup_id), F.col(entity_key).cast("bigint").alias(entity_key), F.col(ts)
+    ).join(chosen, (F.col(entity_key) == F.col("_k")) & (F.col(ts) == F.col("_t")), "left")
     rows = features.select(
         F.col(fkey).alias("_fk"), F.col(view.event_time).alias("_ft"),
         *[c for c in view.key[1:]], *view.feature_names,
     )
-    # Lookups repeating another's key and time stay apart by their id.
-    joined = chosen.join(
+    joined = answered.join(
         rows, (F.col(entity_key) == F.col("_fk")) & (F.col("feature_time") == F.col("_ft")), "left"
     )
     return joined.select(lookup_id, entity_key, ts, *view.key[1:], "feature_time", *view.feature_names)
