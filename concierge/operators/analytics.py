@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from concierge.functions.text import normalised_name
 from concierge.operators.orders import COMPLETE
+from concierge.operators.sessions import assign_sessions
 
 
 def _sum0(c: Column | str) -> Column:
@@ -426,20 +427,17 @@ def running_hotel_revenue(lines: DataFrame) -> DataFrame:
 
 def stay_order_sessions(current: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Per room, orders grouped into bursts: a new session starts after more
-    than ``gap_minutes`` without orders."""
+    than ``gap_minutes`` without orders (sessions are found per room and day,
+    then joined across midnight; see ``operators.sessions``)."""
     placed = current.where(F.col("reg_date").isNotNull())
-    w = Window.partitionBy("room_seq").orderBy("reg_date", "order_seq")
-    gap = F.expr("timestampdiff(SECOND, prev_reg, reg_date)")
-    flagged = placed.withColumn("prev_reg", F.lag("reg_date").over(w)).withColumn(
-        "starts", F.when(F.col("prev_reg").isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
-    ).withColumn("session", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy("room_seq", "session").agg(
+    sessions = assign_sessions(placed, "room_seq", "reg_date", ["order_seq"], gap_minutes * 60)
+    return sessions.groupBy("room_seq", "session_no").agg(
         F.min("reg_date").alias("session_start"),
         F.max("reg_date").alias("session_end"),
         F.count(F.lit(1)).alias("orders"),
         F.min_by("order_seq", F.struct("reg_date", "order_seq")).alias("first_order_seq"),
         F.count_if(F.col("status") == COMPLETE).alias("completed"),
-    ).drop("session")
+    ).drop("session_no")
 
 
 def menu_catalogue(lines: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ streaming and batch give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from concierge.operators import current as C, orders as O
+from concierge.operators.sessions import assign_sessions
 from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS, RAW_ORDER_SCHEMA
 from concierge.sources.files import CSV_GLOB, CSV_NULL_TOKEN, relative_path
 from concierge.streaming.tables import latest_per_key, read_batches, write_batch
@@ -211,17 +212,13 @@ def _sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     """Sessions per room: a line at least ``gap_seconds`` after the previous
     one starts a new session; a session ends ``gap_seconds`` after its last
     line."""
-    w = Window.partitionBy("room_seq").orderBy("reg_date")
-    gap = F.expr("timestampdiff(SECOND, _prev, reg_date)")
-    flagged = lines.withColumn("_prev", F.lag("reg_date").over(w)).withColumn(
-        "_starts", F.when(F.col("_prev").isNull() | (gap >= gap_seconds), 1).otherwise(0)
-    ).withColumn("_session", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy("room_seq", "_session").agg(
+    numbered = assign_sessions(lines, "room_seq", "reg_date", [], gap_seconds, new_if_equal=True)
+    return numbered.groupBy("room_seq", "session_no").agg(
         F.min("reg_date").alias("session_start"),
         F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("reg_date")).alias("session_end"),
         F.count_distinct("order_seq").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-    ).drop("_session")
+    ).drop("session_no")
 
 
 def room_sessions(spark: SparkSession, staging: str, table: str, checkpoint: str,
