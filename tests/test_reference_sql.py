@@ -43,3 +43,14 @@ def test_matches_reference(spark, tables, module, name):
     job = getattr(module, name)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same(job(spark, path), con, sql)
+
+
+@pytest.mark.parametrize("module,name", [(analytics, "hotel_weekly_revenue"), (analytics, "hourly_order_profile"),
+                                         (analytics, "stay_order_sessions"), (features, "point_in_time_features")])
+def test_session_time_zone_does_not_matter(spark, sf001, module, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(module, name)(spark, sf001), duck(sf001), getattr(module, f"{name.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
