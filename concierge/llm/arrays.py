@@ -87,16 +87,31 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 _BASE = 0xC2B2AE3D27D4EB4F
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    return np.multiply.accumulate(np.full(n + 1, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
-
-
-def window_hashes(symbols: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
-    """A 64-bit hash of every window of ``length`` consecutive symbols (64-bit
-    hashes themselves), by start; empty if there are fewer symbols."""
-    if len(symbols) < length:
-        return np.zeros(0, np.uint64)
-    forward = _powers(len(symbols), base)
-    back = _powers(len(symbols), pow(base, -1, 1 << 64))
-    sums = np.append(np.uint64(0), np.cumsum(symbols * forward[:-1]))
-    return mix((sums[length:] - sums[:-length]) * back[: len(symbols) - length + 1])
+class SpanHashes:
+    """64-bit hashes of any span of a symbol sequence (symbols being 64-bit
+    hashes themselves), each in constant time."""
+
+    def __init__(self, symbols: np.ndarray):
+        forward, self.back = (
+            np.multiply.accumulate(np.append(np.uint64(1), np.full(len(symbols), base, np.uint64)))
+            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        )
+        self.sums = np.append(np.uint64(0), np.cumsum(symbols * forward[:-1]))
+
+    def windows(self, length: int) -> np.ndarray:
+        """Of every window of ``length`` symbols, by start."""
+        count = max(0, len(self.sums) - length)
+        return mix((self.sums[length:] - self.sums[:count]) * self.back[:count])
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] ^ (ends - starts).astype(np.uint64))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, by start."""
+    done = 1
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    rest = width - done
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
