@@ -13,6 +13,9 @@ from concierge.schemas import NULL_MARKER
 # Layout of export timestamps: 'yyyy-MM-dd HH:mm:ss'.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+# Plain or scientific notation; casts alone would also take suffixes as in '12d'.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +31,7 @@ def to_int(c: Column | str) -> Column:
     """Number text to int: fractions truncate toward zero; invalid text or a
     value outside 32 bits gives null."""
     text = null_marker_to_null(c)
-    return text.try_cast("double").try_cast("int")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double").try_cast("int"))
 
 
 def to_timestamp(c: Column | str) -> Column:

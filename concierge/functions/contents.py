@@ -45,14 +45,19 @@ def repair_json_text(c: Column) -> Column:
 
 
 def is_one_json_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value, with nothing after it."""
+    """True when the text is exactly one JSON value, with nothing after it.
+
+    Members after an object would fit into the wrapper; as an array, they make
+    a second element or invalid JSON."""
     wrapped = F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE))
     parsed = F.from_json(wrapped, "`__complete__` boolean", STRICT_JSON)
-    return F.coalesce(parsed["__complete__"], F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(parsed["__complete__"] & alone, F.lit(False))
 
 
-def _first_char(text: Column) -> Column:
-    return F.substring(F.ltrim(text), 1, 1)
+def first_char(text: Column) -> Column:
+    """The first character after JSON white space."""
+    return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
 
 
 def _items_of_valid(text: Column) -> Column:
@@ -62,7 +67,7 @@ def _items_of_valid(text: Column) -> Column:
     As an item array, an array holding a scalar, string or nested array
     parses to null (or, with partial results, holds a null element), and so
     does a null element itself: only all-object arrays have no null."""
-    first = _first_char(text)
+    first = first_char(text)
     as_items = F.from_json(text, ITEMS_SCHEMA, STRICT_JSON)
     all_objects = F.coalesce(F.forall(as_items, lambda e: e.isNotNull()), F.lit(False))
     return (

@@ -309,7 +309,9 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
         .groupBy("customer_seq")
         .agg(F.min_by("item_seq", F.struct((-F.col("qty")).alias("k"), F.col("item_seq"))).alias("favourite_item"))
     )
-    return per_guest.join(favourite, "customer_seq", "left")
+    # Unreadable guest keys form a group of their own, with its favourite.
+    same = per_guest["customer_seq"].eqNullSafe(favourite["customer_seq"])
+    return per_guest.join(favourite, same, "left").drop(favourite["customer_seq"])
 
 
 def _month_index(d: Column) -> Column:
@@ -379,7 +381,7 @@ def item_pairs_together(lines: DataFrame) -> DataFrame:
         .select(
             "item_a", "item_b", "orders_both", "orders_a", "orders_b",
             (F.col("orders_both") / F.col("orders_a")).alias("confidence"),
-            (F.col("orders_both") * n_orders / (F.col("orders_a") * F.col("orders_b"))).cast("double").alias("lift"),
+            (F.col("orders_both").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
         )
     )
 
@@ -461,8 +463,9 @@ def menu_catalogue(lines: DataFrame) -> DataFrame:
         F.max_by("price", latest).alias("last_price"),
         F.max("reg_date").alias("last_sold"),
     )
-    return stats.join(names, ["hotel_seq", "item_seq"], "left").select(
-        "hotel_seq", "item_seq", "lines", "canonical_name", "last_price", "last_sold"
+    same = stats["hotel_seq"].eqNullSafe(names["hotel_seq"]) & stats["item_seq"].eqNullSafe(names["item_seq"])
+    return stats.join(names, same, "left").select(
+        stats["hotel_seq"], stats["item_seq"], "lines", "canonical_name", "last_price", "last_sold"
     )
 
 

@@ -47,14 +47,11 @@ def latest_records(typed: DataFrame) -> DataFrame:
     """One row per order_seq: its latest record, the file it came from and
     the number of records seen. One shuffle on order_seq with map-side
     partial aggregation, so repeats collapse before the exchange."""
-    record = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("source_file").alias("latest_file"))
-    agg = typed.groupBy("order_seq").agg(
-        F.max_by(record, _choice_key()).alias("r"),
-        F.count(F.lit(1)).alias("record_count"),
-    )
+    # The sort key holds every column but order_seq, so it is the record too.
+    agg = typed.groupBy("order_seq").agg(F.max(_choice_key()).alias("r"), F.count(F.lit(1)).alias("record_count"))
     return agg.select(
-        *[F.col("r")[c].alias(c) for c in ORDER_COLUMNS],
-        F.col("r")["latest_file"].alias("latest_file"),
+        *["order_seq" if c == "order_seq" else F.col("r")[c].alias(c) for c in ORDER_COLUMNS],
+        F.col("r")["source_file"].alias("latest_file"),
         "record_count",
     )
 

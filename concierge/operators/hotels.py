@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from concierge.functions.text import name_match_key
 from concierge.operators.keys import assign_keys_and_defaults
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows; beyond
-    that the planner keeps a shuffle join. The count is one cheap pass over
-    the small side."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+from concierge.workspace import checkpointed
 
 
 def attach_hotel_name(current: DataFrame, hotels: DataFrame) -> DataFrame:
     """Each order with its hotel's name; orders of unknown hotels keep a null
     name. The hotel list has one row per key, so every order appears once."""
     names = hotels.select(F.col("hotel_seq").cast("int").alias("hotel_seq"), "hotel_name")
-    return current.join(broadcast_if_small(names), "hotel_seq", "left").select(
+    return current.join(names, "hotel_seq", "left").select(
         "order_seq", "hotel_seq", "hotel_name", "status", "order_price", "reg_date"
     )
 
@@ -70,3 +63,11 @@ def seed_hotels(hotels: DataFrame, additions: DataFrame) -> DataFrame:
         fresh, listed, "hotel_seq", ["requested_at", "addition_id"], columns=["hotel_seq", "hotel_name"]
     ).withColumn("is_new", F.lit(True))
     return listed.withColumn("is_new", F.lit(False)).unionByName(inserted)
+
+
+def insert_hotels(table: str, hotels: DataFrame, additions: DataFrame) -> DataFrame:
+    """Append the proposed names that ``hotels``, the rows of the Parquet folder
+    ``table``, lacks; returns the whole table with ``is_new``."""
+    seeded = checkpointed(seed_hotels(hotels, additions))
+    seeded.where("is_new").select("hotel_seq", "hotel_name").write.mode("append").parquet(table)
+    return seeded

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from concierge.workspace import checkpointed
+
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str], start: Column | int, partitions: int | None = None) -> DataFrame:
     """Adds ``key`` = start + 1, start + 2, ... following ``order_by`` (which
     should be unique per row for repeatable keys)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    # Range boundaries are sampled anew each time the plan runs, so each row's
+    # partition is fixed once, before counting and numbering use it.
+    ranged = checkpointed(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

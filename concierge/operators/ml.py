@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from concierge.functions.contents import STRICT_JSON, is_one_json_value
+from concierge.functions.contents import first_char, is_one_json_value, STRICT_JSON
 from concierge.operators.rows import where_computed
 from concierge.operators.sketches import seeded_uniform
 from concierge.schemas import TRAINING_FEATURES, TRAINING_LABEL
@@ -142,7 +142,7 @@ def conform_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     text). Rejected rows carry null features and ``error``: the first
     failing field, or 'body'."""
     text = F.col(body)
-    is_object = is_one_json_value(text) & (F.substring(F.ltrim(text), 1, 1) == "{")
+    is_object = is_one_json_value(text) & (first_char(text) == "{")
     fields = F.from_json(text, _REQUEST_FIELDS, STRICT_JSON)
     parsed = requests.select(
         "request_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from concierge.operators import analytics as A, hotels as H, quality as Q, sketches as S
 from concierge.operators.recommend import recommend_items
@@ -10,6 +10,7 @@ from concierge.plans import sql_parts
 from concierge.schemas import INTEGER_COLUMNS, TIMESTAMP_COLUMNS
 from concierge.plans.orders import export_records, order_latest_state, order_lines
 from concierge.sources.tables import read_table
+from concierge.workspace import run_dir
 
 
 def item_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +149,12 @@ def duplicate_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hotel table after inserting new proposed names."""
-    return H.seed_hotels(read_table(spark, tables_dir, "hotel_list"), read_table(spark, tables_dir, "hotel_additions"))
+    """The hotel table after inserting new proposed names. The given table is
+    left as it is; a working copy in the shared folder takes the new rows."""
+    table = f"{run_dir(spark, 'hotels')}/hotel_list"
+    hotels = read_table(spark, tables_dir, "hotel_list")
+    hotels.select(F.col("hotel_seq").cast("bigint").alias("hotel_seq"), "hotel_name").write.parquet(table)
+    return H.insert_hotels(table, spark.read.parquet(table), read_table(spark, tables_dir, "hotel_additions"))
 
 
 def approx_distinct_guests_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ def _files_path(table: str) -> str:
     return f"{table.rstrip('/')}/_files"
 
 
+def _finished_batches(spark: SparkSession, table: str) -> int:
+    """How many batches are complete. The file list is written last, so a batch
+    without one was interrupted; it does not count, and the next run replaces
+    it."""
+    files = read_batches(spark, _files_path(table))
+    return 0 if files is None else files.agg(F.max("batch")).first()[0] + 1
+
+
 def upsert_current_orders(spark: SparkSession, records: DataFrame, table: str) -> int:
     """Merge export records (text cells plus source_file; '.csv' files only)
     into the table. Returns the batch id written, or -1 when every file was
@@ -30,8 +38,8 @@ def upsert_current_orders(spark: SparkSession, records: DataFrame, table: str) -
     files = records.select("source_file").distinct()
     if files.isEmpty():
         return -1
-    stored = read_batches(spark, table)
-    batch_id = 0 if stored is None else (stored.agg(F.max("batch")).first()[0] or 0) + 1
+    batch_id = _finished_batches(spark, table)
+    stored = read_batches(spark, table, before=batch_id) if batch_id else None
     if stored is None:
         changed = C.latest_records(C.typed_records(records))
     else:
@@ -45,5 +53,5 @@ def upsert_current_orders(spark: SparkSession, records: DataFrame, table: str) -
 
 def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The current-orders table: each order's row from its latest batch."""
-    rows = spark.read.parquet(table)
+    rows = read_batches(spark, table, before=_finished_batches(spark, table))
     return latest_per_key(rows, ["order_seq"]).select(*C.CURRENT_ORDER_COLUMNS)

@@ -9,6 +9,7 @@ are found by name: only names ending in '.csv' (case-sensitive) count, so
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,6 +22,12 @@ CSV_GLOB = "*.csv"
 # never forms a whole cell.
 CSV_NULL_TOKEN = "\u0000"
 
+# How order exports are read, by batch jobs and streams alike.
+ORDER_CSV = {
+    "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "nullValue": CSV_NULL_TOKEN,
+    "enforceSchema": "false", "mode": "FAILFAST", "recursiveFileLookup": "true", "pathGlobFilter": CSV_GLOB,
+}
+
 
 class NoInputFiles(FileNotFoundError):
     """The export folder holds no file to process."""
@@ -32,6 +39,12 @@ def relative_path(path_col: F.Column, root: str) -> F.Column:
     return F.regexp_replace(path_col, r"^.*?\Q" + root_path + r"\E/", "")
 
 
+def scanned_file(root: str) -> F.Column:
+    """The file of each scanned row, relative to ``root``. Scans report it
+    percent-encoded, with '+' standing for itself."""
+    return relative_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), root)
+
+
 def list_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """Files under ``root``, searched recursively, whose name ends in '.csv'.
 
@@ -59,18 +72,8 @@ def read_orders_csv(spark: SparkSession, root: str, schema=RAW_ORDER_SCHEMA) ->
     mixing columns silently. Fails when the folder holds no '.csv' file."""
     list_csv_files(spark, root)
     return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", CSV_NULL_TOKEN)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", CSV_GLOB)
-        .csv(root)
-        .withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
+        spark.read.schema(schema).options(**ORDER_CSV).csv(root)
+        .withColumn("source_file", scanned_file(root))
     )
 
 
@@ -79,11 +82,40 @@ def snapshot_path(root: str, run_date: dt.date | str) -> str:
     return f"{root.rstrip('/')}/run_date={d}"
 
 
-def write_snapshot(df: DataFrame, root: str, run_date: dt.date | str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as Parquet under ``root/run_date=<yyyy-MM-dd>``; by
-    default fails when that folder exists. Returns the folder."""
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``: its file system and path object."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, there = _file_system(spark, path)
+    return fs.exists(there)
+
+
+def write_unfinished(df: DataFrame, root: str) -> str:
+    """Write ``df`` under ``root`` in a new folder that readers of ``root``
+    ignore. Returns the folder, for ``publish``."""
+    path = f"{root.rstrip('/')}/.unfinished-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, unfinished: str, path: str) -> None:
+    """Give a finished folder its name; fails when the name is taken."""
+    fs, source = _file_system(spark, unfinished)
+    _, target = _file_system(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
+def write_snapshot(df: DataFrame, root: str, run_date: dt.date | str) -> str:
+    """Write ``df`` as Parquet under ``root/run_date=<yyyy-MM-dd>``, all at
+    once; fails when that folder exists. Returns the folder."""
     path = snapshot_path(root, run_date)
-    df.write.mode(mode).parquet(path)
+    if exists(df.sparkSession, path):
+        raise FileExistsError(path)
+    publish(df.sparkSession, write_unfinished(df, root), path)
     return path
 
 

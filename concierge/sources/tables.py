@@ -16,11 +16,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer
-    partitions than the cluster has cores (a few small files feeding
-    CPU-heavy parsing). Large inputs already have more partitions than cores
-    and are left as they are, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """``df`` in as many partitions as the session setting
+    ``spark.concierge.parsePartitions`` asks for, or as it is without one. For
+    few, small files that feed CPU-heavy parsing."""
+    wanted = df.sparkSession.conf.get("spark.concierge.parsePartitions", None)
+    return df.repartition(int(wanted)) if wanted else df

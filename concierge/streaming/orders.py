@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from concierge.operators import current as C, orders as O
 from concierge.operators.sessions import assign_sessions
 from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS, RAW_ORDER_SCHEMA
-from concierge.sources.files import CSV_GLOB, CSV_NULL_TOKEN, relative_path
+from concierge.sources.files import ORDER_CSV, scanned_file
 from concierge.streaming.tables import latest_per_key, read_batches, write_batch
 
 STAGING_COLUMNS = [c for c in ORDER_ITEM_FEATURE_COLUMNS if c not in ("stay_period", "avg_spending_per_visitor")] + [
@@ -23,19 +23,10 @@ STAGING_COLUMNS = [c for c in ORDER_ITEM_FEATURE_COLUMNS if c not in ("stay_peri
 def read_export_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The export folder as a stream of records, '.csv' files only, with
     ``source_file`` relative to ``root``."""
-    reader = (
-        spark.readStream.schema(RAW_ORDER_SCHEMA)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", CSV_NULL_TOKEN)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", CSV_GLOB)
-    )
+    reader = spark.readStream.schema(RAW_ORDER_SCHEMA).options(**ORDER_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(root).withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
+    return reader.csv(root).withColumn("source_file", scanned_file(root))
 
 
 def staging_rows(records: DataFrame) -> DataFrame:
@@ -130,7 +121,7 @@ def hourly_completed_orders(spark: SparkSession, export_root: str, table: str, c
         write_batch(per_order, contributions, batch_id)
         touched = per_order.select("hotel_seq", "window_start").distinct()
         everything = read_batches(spark, contributions, before=batch_id + 1)
-        affected = everything.join(touched, ["hotel_seq", "window_start"], "left_semi")
+        affected = _of_keys(everything, touched, ["hotel_seq", "window_start"])
         write_batch(_window_totals(affected), windows, batch_id)
 
     q = (
@@ -144,12 +135,19 @@ def hourly_completed_orders(spark: SparkSession, export_root: str, table: str, c
     return q
 
 
+def _of_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``; an unreadable (null) key
+    matches itself."""
+    same = [df[c].eqNullSafe(keys[c]) for c in on]
+    return df.join(keys, same, "left_semi")
+
+
 def _window_totals(contributions: DataFrame) -> DataFrame:
     per_order = contributions.groupBy("hotel_seq", "window_start", "order_seq").agg(
         F.max("order_price").alias("order_price")
     )
     return per_order.groupBy("hotel_seq", "window_start").agg(
-        F.count(F.lit(1)).alias("orders"),
+        F.count("order_seq").alias("orders"),
         F.coalesce(F.sum(F.col("order_price").cast("bigint")), F.lit(0)).cast("bigint").alias("order_revenue"),
     )
 
@@ -236,7 +234,7 @@ def room_sessions(spark: SparkSession, staging: str, table: str, checkpoint: str
         write_batch(lines, lines_table, batch_id)
         touched = lines.select("room_seq").distinct()
         everything = read_batches(spark, lines_table, before=batch_id + 1).drop("batch")
-        affected = everything.join(touched, "room_seq", "left_semi")
+        affected = _of_keys(everything, touched, ["room_seq"])
         write_batch(_sessions(affected), sessions_table, batch_id)
 
     reader = spark.readStream.schema(spark.read.parquet(staging).schema)
@@ -257,6 +255,5 @@ def read_room_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Sessions of each room as of the last batch that touched the room."""
     s = spark.read.parquet(f"{table.rstrip('/')}/sessions")
     last = s.groupBy("room_seq").agg(F.max("batch").alias("batch"))
-    return s.join(last, ["room_seq", "batch"]).select(
-        "room_seq", "session_start", "session_end", "orders", "lines"
-    )
+    newest = s["room_seq"].eqNullSafe(last["room_seq"]) & (s["batch"] == last["batch"])
+    return s.join(last, newest, "left_semi").select("room_seq", "session_start", "session_end", "orders", "lines")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from concierge.operators import ml
 from concierge.operators.rows import where_computed
-from concierge.streaming.tables import write_batch
+from concierge.streaming.tables import read_batches, write_batch
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
 
@@ -18,34 +18,29 @@ def read_request_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     return reader.parquet(root)
 
 
-def dedupe_requests(spark: SparkSession, root: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, max_delay: str | None = None):
-    """Keep each request once. Retries repeat a row exactly, so the first
-    arrival of an id is its row.
+def dedupe_requests(spark: SparkSession, root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Keep each request once, however late it or a retry arrives.
+
+    Retries repeat a row exactly, so they share its day. The output is stored
+    by day, and each batch is compared with the days that it holds rows of;
+    there is no streaming state that grows. A replayed batch overwrites its own
+    folder."""
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_at"))
+        known = read_batches(spark, out, before=batch_id)
+        if known is not None:
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            same_days = known.where(F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull())
+            rows = rows.join(same_days.select("request_id"), "request_id", "left_anti")
+        write_batch(rows, out, batch_id, partition_by=["day"])
 
-    By default there is no watermark: a retry arriving however late is still
-    recognised, and the state store keeps one entry per request id (use the
-    RocksDB state store provider for large id counts). With ``max_delay``
-    (such as "2 hours") the key includes received_at and state older than
-    the watermark is dropped, so state stays bounded; rows later than the
-    watermark are then dropped too, so set it above the largest disorder."""
-    stream = read_request_stream(spark, root, max_files_per_trigger)
-    if max_delay:
-        # Watermarks need a zoned timestamp; the copy only drives state expiry.
-        stream = (
-            stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("_event_time", max_delay)
-            .dropDuplicates(["request_id", "_event_time"])
-            .drop("_event_time")
-        )
-    else:
-        stream = stream.dropDuplicates(["request_id"])
     q = (
-        stream.writeStream.format("parquet")
+        read_request_stream(spark, root, max_files_per_trigger)
+        .writeStream.foreachBatch(keep_new)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(out)
+        .start()
     )
     q.awaitTermination()
     return q

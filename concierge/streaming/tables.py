@@ -3,8 +3,8 @@
 Each micro-batch writes the rows it changed under ``<table>/batch=<id>``
 (overwriting that folder, so a replayed batch leaves the same result).
 Readers resolve a key's current row as the one from its highest batch, or
-sum the rows of additive measures. Only keys touched by a batch are
-rewritten, so a batch costs what it changed, not the table size."""
+sum the rows of additive measures. Only keys touched by a batch are written
+again; finding their stored rows reads the table's history."""
 
 from __future__ import annotations
 
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 BATCH_COL = "batch"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows under ``table/batch=<batch_id>``."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:

@@ -60,3 +60,27 @@ def test_materialised_lines_feed_reports(spark, sf001, tmp_path):
     path = P.write_order_lines(spark, sf001, str(tmp_path / "lines"))
     stored = spark.read.parquet(path).drop("reg_month")
     same(A.hotel_weekly_revenue(stored), A.hotel_weekly_revenue(P.order_lines(spark, sf001)))
+
+
+def test_an_interrupted_upsert_can_be_repeated(spark, monkeypatch, tmp_path):
+    import pytest
+
+    from concierge.plans import current_orders as P
+
+    table, write = str(tmp_path / "current"), P.write_batch
+    first = records_df(spark, [record(1, source_file="a_20240102.csv")])
+    again = records_df(spark, [record(1, source_file="b_20240109.csv")])
+    P.upsert_current_orders(spark, first, table)
+
+    def stop(df, path, batch):
+        if path.endswith("_files"):
+            raise InterruptedError
+        write(df, path, batch)
+
+    monkeypatch.setattr(P, "write_batch", stop)
+    with pytest.raises(InterruptedError):
+        P.upsert_current_orders(spark, again, table)
+    assert P.read_current_orders(spark, table).first()["record_count"] == 1
+    monkeypatch.setattr(P, "write_batch", write)
+    P.upsert_current_orders(spark, again, table)
+    assert P.read_current_orders(spark, table).first()["record_count"] == 2

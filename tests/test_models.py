@@ -38,7 +38,7 @@ def test_holdout_ignores_partitioning(spark):
 def test_conform_requests(spark):
     # Made-up request bodies, one per validation rule.
     bodies = [
-        '{"pclass":1,"age":30.0,"fare":50.0,"sex":1}',
+        '{"pclass":3,"age":47.5,"fare":12.25,"sex":1}',
         '{"pclass":"2","age":"31.5","fare":7,"sex":0.0}',
         '{"pclass":2.5,"age":1,"fare":1,"sex":0}',
         '{"Pclass":1,"age":1,"fare":1,"sex":0}',
@@ -54,7 +54,7 @@ def test_conform_requests(spark):
     df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)],
                                "request_id bigint, received_at timestamp_ntz, body string")
     out = {r.request_id: r for r in ml.conform_requests(df).collect()}
-    assert (out[0].Pclass, out[0].Age, out[0].Fare, out[0].Sex, out[0].error) == (1, 30.0, 50.0, 1, None)
+    assert (out[0].Pclass, out[0].Age, out[0].Fare, out[0].Sex, out[0].error) == (3, 47.5, 12.25, 1, None)
     assert (out[1].Pclass, out[1].Age, out[1].Sex, out[1].error) == (2, 31.5, 0, None)
     assert [out[i].error for i in range(2, 12)] == [
         "pclass", "pclass", "age", "fare", "sex", "body", "body", "body", "body", None
@@ -89,7 +89,7 @@ def test_best_run_choice_and_promotion(spark, tmp_path):
         assert 0 <= r.f1 <= 1 and 0 <= r.accuracy <= 1
     version, how = store.serving_version("exp-randomforest")
     assert version == 1 and how in ("production", "latest")
-    reqs = spark.createDataFrame([(1, None, 1, 30.0, 50.0, 1, None), (2, None, 1, 30.0, 50.0, 1, None)],
+    reqs = spark.createDataFrame([(1, None, 3, 22.5, 9.75, 0, None), (2, None, 3, 22.5, 9.75, 0, None)],
                                  "request_id bigint, received_at timestamp_ntz, Pclass int, Age double, "
                                  "Fare double, Sex int, error string")
     scored = ml.score_requests(reqs, store, "exp-randomforest").collect()

@@ -106,3 +106,17 @@ def test_preview_is_first_by_order(spark):
     out = O.preview_contents(records_df(spark, rows), 20).collect()
     assert sorted(r.order_seq for r in out) == list(range(1, 21))
     assert all(len(r["items"]) == 1 for r in out)
+
+
+def test_one_json_value_with_any_white_space_before_it(spark):
+    from concierge.functions.casts import to_int
+    from concierge.functions.contents import with_parsed_items
+
+    cells = ['{"itemSeq":1,"count":1}', '\n\t [{"itemSeq":1,"count":1}]', '{"itemSeq":1,"count":1},"x":2', '{"itemSeq":1} {"itemSeq":2}',
+             '{"itemSeq":1},{"itemSeq":2}', "[]"]
+    table = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "id int, contents string")
+    for lenient in (False, True):
+        rows = with_parsed_items(table, lenient=lenient).orderBy("id").collect()
+        assert [len(r["items"]) for r in rows] == [1, 1, 0, 0, 0, 0]
+    numbers = spark.createDataFrame([("12d",), ("7f",), ("12.9",), (" 5 ",), ("1e3",)], "t string").select(to_int("t")).collect()
+    assert [r[0] for r in numbers] == [None, None, 12, 5, 1000]

@@ -75,3 +75,16 @@ def test_duplicate_hotels(spark):
     out = {r.match_key: r for r in H.duplicate_hotels(hotels).collect()}
     assert out["한 hotel"].hotel_seqs == [1, 2] and out["한 hotel"].canonical_name == "한 Hotel"
     assert out["other"].hotels == 2
+
+
+def test_many_new_hotels_get_consecutive_keys(spark):
+    from pyspark.sql import functions as F
+
+    from concierge.operators.hotels import seed_hotels
+
+    hotels = spark.createDataFrame([(7, "Old")], "hotel_seq bigint, hotel_name string")
+    additions = spark.range(300_000).selectExpr(
+        "id as addition_id", "concat('Hotel ', id) as hotel_name", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id) as requested_at")
+    new = seed_hotels(hotels, additions).where("is_new")
+    row = new.agg(F.count("*"), F.count_distinct("hotel_seq"), F.min("hotel_seq"), F.max("hotel_seq")).first()
+    assert tuple(row) == (300_000, 300_000, 8, 300_007)
