@@ -310,8 +310,8 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
         .agg(F.min_by("item_seq", F.struct((-F.col("qty")).alias("k"), F.col("item_seq"))).alias("favourite_item"))
     )
     # Unreadable guest keys form a group of their own, with its favourite.
-    same = per_guest["customer_seq"].eqNullSafe(favourite["customer_seq"])
-    return per_guest.join(favourite, same, "left").drop(favourite["customer_seq"])
+    favourite = favourite.withColumnRenamed("customer_seq", "_guest")
+    return per_guest.join(favourite, F.col("customer_seq").eqNullSafe(F.col("_guest")), "left").drop("_guest")
 
 
 def _month_index(d: Column) -> Column:
@@ -463,9 +463,10 @@ def menu_catalogue(lines: DataFrame) -> DataFrame:
         F.max_by("price", latest).alias("last_price"),
         F.max("reg_date").alias("last_sold"),
     )
-    same = stats["hotel_seq"].eqNullSafe(names["hotel_seq"]) & stats["item_seq"].eqNullSafe(names["item_seq"])
+    names = names.withColumnsRenamed({"hotel_seq": "_hotel", "item_seq": "_item"})
+    same = F.col("hotel_seq").eqNullSafe(F.col("_hotel")) & F.col("item_seq").eqNullSafe(F.col("_item"))
     return stats.join(names, same, "left").select(
-        stats["hotel_seq"], stats["item_seq"], "lines", "canonical_name", "last_price", "last_sold"
+        "hotel_seq", "item_seq", "lines", "canonical_name", "last_price", "last_sold"
     )
 
 

@@ -138,8 +138,8 @@ def hourly_completed_orders(spark: SparkSession, export_root: str, table: str, c
 def _of_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` whose key is in ``keys``; an unreadable (null) key
     matches itself."""
-    same = [df[c].eqNullSafe(keys[c]) for c in on]
-    return df.join(keys, same, "left_semi")
+    wanted = keys.select(*[F.col(c).alias(f"_{c}") for c in on])
+    return df.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in on], "left_semi")
 
 
 def _window_totals(contributions: DataFrame) -> DataFrame:
@@ -255,5 +255,4 @@ def read_room_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Sessions of each room as of the last batch that touched the room."""
     s = spark.read.parquet(f"{table.rstrip('/')}/sessions")
     last = s.groupBy("room_seq").agg(F.max("batch").alias("batch"))
-    newest = s["room_seq"].eqNullSafe(last["room_seq"]) & (s["batch"] == last["batch"])
-    return s.join(last, newest, "left_semi").select("room_seq", "session_start", "session_end", "orders", "lines")
+    return _of_keys(s, last, ["room_seq", "batch"]).select("room_seq", "session_start", "session_end", "orders", "lines")
