@@ -4,7 +4,7 @@ factorisation (MLlib ALS) over how much of each item each guest ordered."""
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def guest_item_strength(lines: DataFrame) -> DataFrame:
@@ -41,3 +41,42 @@ def recommend_items(lines: DataFrame, k: int = 10, rank: int = 16, reg: float =
     return out.join(seen, ["customer_seq", "item_seq"], "left").select(
         "customer_seq", "rank", "item_seq", "score", F.coalesce("ordered_before", F.lit(False)).alias("ordered_before")
     )
+
+
+def _with_earlier(rows: DataFrame, keys: list[str], counted: str, name: str) -> DataFrame:
+    """Adds how many rows of the same ``keys`` are ``counted`` (0 or 1) and have
+    a smaller reg_date. Days are summed first, so a busy hotel is sorted day by
+    day and not in one task."""
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, "day").agg(F.sum(counted).alias("n")).select(*keys, "day", F.sum("n").over(before).alias("_before"))
+    today = F.sum(counted).over(Window.partitionBy(*keys, "day").orderBy("second").rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("_today", today).join(days, [*keys, "day"])
+        .withColumn(name, F.coalesce("_today", F.lit(0)) + F.coalesce("_before", F.lit(0))).drop("_today", "_before")
+    )
+
+
+def training_rows(lines: DataFrame) -> DataFrame:
+    """One row per paid order and item of its menu (what earlier orders at the
+    hotel held), with ``ordered`` as the label and counts of earlier orders:
+    at the hotel, with the item, with the item by this guest, by this guest."""
+    needed = ["item_count", "hotel_seq", "customer_seq", "item_seq", "reg_date"]
+    order = ["order_seq", "hotel_seq", "customer_seq", "reg_date"]
+    held = lines.where("order_price > 0").dropna(subset=needed).select(*order, "item_seq").distinct()
+    second = F.hour("reg_date") * 3600 + F.minute("reg_date") * 60 + F.second("reg_date")
+    orders = held.select(*order).distinct().withColumns({"day": F.to_date("reg_date"), "second": second, "one": F.lit(1)})
+    orders = _with_earlier(orders, ["hotel_seq"], "one", "hotel_orders")
+    orders = _with_earlier(orders, ["customer_seq"], "one", "guest_orders")
+    menu = held.groupBy("hotel_seq", "item_seq").agg(F.min("reg_date").alias("since"))
+    # Orders that bring an item to the menu are counted here and leave below.
+    rows = (
+        orders.join(menu, "hotel_seq").where(F.col("since") <= F.col("reg_date"))
+        .join(held.select("order_seq", "item_seq", F.lit(1).alias("_held")), ["order_seq", "item_seq"], "left")
+        .withColumn("held", F.coalesce("_held", F.lit(0)))
+    )
+    rows = _with_earlier(rows, ["hotel_seq", "item_seq"], "held", "item_orders")
+    rows = _with_earlier(rows, ["hotel_seq", "item_seq", "customer_seq"], "held", "guest_item_orders")
+    return rows.where(F.col("since") < F.col("reg_date")).select(
+        "order_seq", "item_seq", "hotel_seq", "customer_seq", "reg_date", (F.col("held") == 1).alias("ordered"),
+        "hotel_orders", "item_orders", "guest_item_orders", "guest_orders",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concierge.operators import ml, registry as R
+from concierge.operators import drift, ml, registry as R
 from concierge.sources.tables import read_table
 from concierge.workspace import stable_dir
 
@@ -37,6 +37,11 @@ def conform_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.conform_requests(read_table(spark, tables_dir, "prediction_requests"))
 
 
+def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly drift of the scoring requests from the training rows."""
+    return drift.training_serving_skew(training_set(spark, tables_dir), conform_requests(spark, tables_dir))
+
+
 def model_store(spark: SparkSession, tables_dir: str) -> ml.ModelStore:
     """The model store of this table folder, under the shared folder."""
     return ml.ModelStore(spark, stable_dir(spark, "models", tables_dir))
@@ -235,3 +240,47 @@ SELECT request_id, received_at,
        CASE WHEN error IS NULL THEN pclass END AS Pclass, CASE WHEN error IS NULL THEN age END AS Age,
        CASE WHEN error IS NULL THEN fare END AS Fare, CASE WHEN error IS NULL THEN sex END AS Sex, error
 FROM e"""
+
+TRAINING_SERVING_SKEW_SQL = f"""
+WITH {_TRAINING},
+asked AS (
+  SELECT DISTINCT * FROM ({CONFORM_REQUESTS_SQL}) WHERE error IS NULL
+),
+t AS (SELECT feature, value FROM (SELECT Pclass::DOUBLE AS Pclass, Age, Fare, Sex::DOUBLE AS Sex FROM clean)
+      UNPIVOT (value FOR feature IN (Pclass, Age, Fare, Sex))),
+s AS (SELECT month, feature, value
+      FROM (SELECT date_trunc('month', received_at)::DATE AS month, Pclass::DOUBLE AS Pclass, Age, Fare, Sex::DOUBLE AS Sex FROM asked)
+      UNPIVOT (value FOR feature IN (Pclass, Age, Fare, Sex))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY value) AS r, count(*) OVER (PARTITION BY feature) AS n FROM t
+),
+edges AS (
+  SELECT DISTINCT feature, value AS edge FROM ranked, range(1, 10) k(k)
+  WHERE feature IN ('Age', 'Fare') AND r = (k * n + 9) // 10
+),
+tb AS (
+  SELECT feature, CASE WHEN feature IN ('Age', 'Fare')
+    THEN (SELECT count(*) FROM edges e WHERE e.feature = t.feature AND edge < value) ELSE value END AS bin FROM t
+),
+sb AS (
+  SELECT month, feature, CASE WHEN feature IN ('Age', 'Fare')
+    THEN (SELECT count(*) FROM edges e WHERE e.feature = s.feature AND edge < value) ELSE value END AS bin FROM s
+),
+months AS (SELECT month, feature, count(*) AS requests, avg(value) AS serving_mean FROM s GROUP BY ALL),
+bins AS (
+  SELECT month, feature, bin FROM sb
+  UNION SELECT month, feature, bin FROM months JOIN tb USING (feature)
+  UNION SELECT month, feature, k FROM months, range(0, 10) k(k)
+  WHERE feature IN ('Age', 'Fare') AND k <= (SELECT count(*) FROM edges e WHERE e.feature = months.feature)
+),
+counted AS (
+  SELECT month, feature, (SELECT count(*) FROM sb WHERE sb.month = b.month AND sb.feature = b.feature AND sb.bin = b.bin) + 1 AS s,
+         (SELECT count(*) FROM tb WHERE tb.feature = b.feature AND tb.bin = b.bin) + 1 AS t
+  FROM bins b
+),
+shares AS (
+  SELECT month, feature, s / sum(s) OVER w AS s, t / sum(t) OVER w AS t FROM counted WINDOW w AS (PARTITION BY month, feature)
+),
+psi AS (SELECT month, feature, sum((s - t) * ln(s / t)) AS psi FROM shares GROUP BY ALL)
+SELECT month, feature, requests, (SELECT avg(value) FROM t WHERE t.feature = m.feature) AS training_mean, serving_mean, psi
+FROM months m JOIN psi USING (month, feature)"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from concierge.plans import analytics, features, models, orders
+from concierge.plans import analytics, features, models, order_history, orders, recommendations
 from tests.reference import assert_same, duck
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (models, "conform_requests"), (models, "training_set"), (models, "holdout_split"), (models, "baseline_metrics"),
     (models, "survival_rate_by_class_sex"), (models, "serving_version"), (models, "best_run"), (models, "top_runs"),
     (models, "model_family_summary"), (models, "promotion_history"), (models, "registry_stage_conflicts"),
+    (models, "training_serving_skew"), (order_history, "order_version_history"),
+    (recommendations, "recommendation_training_set"),
 ]
 
 
