@@ -14,6 +14,7 @@ that occurs in several bands is compared once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ from concierge.llm.tables import written
 
 SHINGLE = 5
 PERCENT = 85
+#: Lower similarities would need more bands than the registers give.
+LEAST_PERCENT = 70
 REGISTERS = 128
+#: Bands at PERCENT; lower similarities get more, so that as few pairs are missed.
 BANDS, ROWS = 16, 3
 #: Sets of up to this size meet by their first shingles.
 SMALL = 100
@@ -76,22 +80,30 @@ def _filled(table: np.ndarray) -> np.ndarray:
     return np.take_along_axis(twice, at, axis=1)[:, ::-1][:, :REGISTERS]
 
 
-def meeting_keys(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which sets meet, and the set of each key."""
+def band_count(percent: int) -> int:
+    """Bands that miss a pair of this similarity as rarely as ``BANDS`` do at
+    ``PERCENT``."""
+    apart = lambda p: math.log(1 - (p / 100) ** ROWS)
+    return BANDS if percent >= PERCENT else math.ceil(BANDS * apart(PERCENT) / apart(percent))
+
+
+def meeting_keys(hashes: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which sets of at least this similarity meet, and the set of
+    each key."""
     sizes = np.diff(edges)
-    large = np.flatnonzero(sizes * 100 >= SMALL * PERCENT)
+    large = np.flatnonzero(sizes * 100 >= SMALL * percent)
     table = _filled(registers(hashes, edges)[large]).astype(np.uint64)
     bands = []
-    for band in range(BANDS):
+    for band in range(band_count(percent)):
         key = np.full(len(large), band + 1, np.uint64)
         for row in range(ROWS):
             key = mix(key ^ table[:, (band + row * (REGISTERS // ROWS)) % REGISTERS])
         bands.append(key)
     # Two sets this similar share one of their first few hashes.
-    few = np.where(sizes * PERCENT <= SMALL * 100, sizes - -(-sizes * PERCENT // 100) + 1, 0) * (sizes > 0)
+    few = np.where(sizes * percent <= SMALL * 100, sizes - -(-sizes * percent // 100) + 1, 0) * (sizes > 0)
     owner = np.repeat(np.arange(len(sizes)), few)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(few) - few, few)
-    return np.concatenate([*bands, mix(hashes[edges[owner] + nth])]), np.concatenate([np.tile(large, BANDS), owner])
+    return np.concatenate([*bands, mix(hashes[edges[owner] + nth])]), np.concatenate([np.tile(large, len(bands)), owner])
 
 
 def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -159,12 +171,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     it is linked to, directly or not) and ``kept`` (whether that is itself).
 
     Documents are linked if their shingle sets' intersection is at least
-    ``percent`` (85 or more) of the union. A text of one to four words is one
+    ``percent`` (70 or more) of the union. A text of one to four words is one
     shingle; a null, empty or blank one has none and no links. Rows without a
     doc_id stay alone, with a null component, and are kept. Repeated rows are
     one document."""
-    if percent < PERCENT:
-        raise ValueError(f"groups are formed for {PERCENT} percent or more")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"groups are formed for {LEAST_PERCENT} percent or more")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             hashes, edges = shingle_sets(t)
             sums = [np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)))) for salt in (1, 2)]
             a, b = ((s[edges[1:]] - s[edges[:-1]]).view(np.int64) for s in sums)
-            keys, owner = meeting_keys(hashes, edges)
+            keys, owner = meeting_keys(hashes, edges, percent)
             order = np.argsort(owner, kind="stable")
             offsets = np.searchsorted(owner[order], np.arange(len(t) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))

@@ -17,6 +17,9 @@ from concierge.llm.suffix_dedup import remove_repeated_strings
 from concierge.llm.tables import documents, written
 from concierge.sources.tables import read_table
 
+#: Percent of shared word shingles from which documents are near copies.
+NEAR_COPY = 80
+
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """``docs`` reduced to ``columns``, with a new text and its length."""
@@ -35,7 +38,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    gone = near_duplicates(docs).filter("not kept").select("doc_id")
+    gone = near_duplicates(docs, NEAR_COPY).filter("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

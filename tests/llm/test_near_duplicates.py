@@ -12,7 +12,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(texts):
+def brute_force(texts, percent=85):
     sets = [shingles(t) for t in texts]
     root = list(range(len(sets)))
 
@@ -23,7 +23,7 @@ def brute_force(texts):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
     return [(i, len(s), find(i), find(i) == i) for i, s in enumerate(sets)]
@@ -54,6 +54,14 @@ def test_components_equal_brute_force(make_docs, monkeypatch, block):
     assert sorted(tuple(r) for r in rows) == brute_force(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 70])
+def test_lower_similarities_equal_brute_force(make_docs, percent):
+    texts = corpus(4, 120)
+    want = brute_force(texts, percent)
+    assert want != brute_force(texts)
+    assert sorted(tuple(r) for r in nd.near_duplicates(make_docs(texts).repartition(4), percent).collect()) == want
+
+
 def test_repeated_rows_missing_ids_and_no_rows(make_docs, spark):
     text = "some words that are long enough"
     docs = make_docs([text, text]).union(make_docs([text])).union(spark.createDataFrame([(None, text, 1, "", 1)], make_docs([]).schema))

@@ -17,3 +17,11 @@ def test_stages_over_a_small_corpus(spark, sf001):
     packed = corpus_pipeline.pack(spark, left, sf001)
     assert packed.select("doc_id").distinct().count() == left.count()
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(make_docs, spark, sf001):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    other = lambda *places: " ".join("other" if i in places else w for i, w in enumerate(words))
+    # Two changed words leave 90 of 110 shingles in common, three leave 85 of 115.
+    docs = make_docs([other(), other(20, 60), other(10, 50, 90)])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()) == [0, 2]
