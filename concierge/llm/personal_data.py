@@ -93,7 +93,7 @@ def base_spans(text: Column) -> Column:
 
 def _proposals(text: Column) -> Column:
     return F.concat(
-        _spans(text, "hidden_email", HIDDEN_EMAIL, "at"), _spans(text, "local_phone", LOCAL_PHONE, "-"),
+        _spans(text, "hidden_email", HIDDEN_EMAIL, "at"), _spans(text, "local_phone", LOCAL_PHONE, ""),
         _spans(text, "national_id", NATIONAL_ID, "-"),
     )
 

@@ -55,6 +55,13 @@ def test_votes_add_likely_spans_only(make_docs):
     assert all(rows[i]["clean"] == texts[i] for i in range(60, 120))
 
 
+def test_dotted_phone_numbers_in_texts_without_hyphens(make_docs):
+    numbers = ["212.555.0134", "(212) 555.0134"]
+    docs = make_docs([f"Please call my phone {n} today" for n in numbers])
+    found = docs.join(find_personal_data(docs), "doc_id").select(redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert [r["clean"] for r in found] == ["Please call my phone [LOCAL_PHONE] today"] * 2
+
+
 def test_no_python_in_the_plan(make_docs):
     plan = personal_data_report(make_docs(["a"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
