@@ -2,14 +2,14 @@
 
 A flat table of messages, as from a mailing list or a forum, often lacks reply
 links, but replies quote what they answer, with one ">" per level. Quoted
-passages are normalised, hashed and joined to the message that first wrote
-them. Following these links gives conversations in reply order, each message
+passages are normalised, hashed and matched with the latest earlier message that
+wrote them. Following these links gives conversations in reply order, each message
 without its quotations. Everything is a built-in column function.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concierge.llm.tables import written
@@ -41,31 +41,68 @@ def parse_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
-def _passages(text: Column) -> Column:
-    """Hashes of a whole text and of its longer lines."""
-    long_lines = F.filter(F.transform(F.split(text, "\n"), _normal), lambda line: F.length(line) >= LINE_LENGTH)
-    part = lambda t, whole: F.struct(F.xxhash64(t).alias("passage"), F.lit(whole).alias("whole"))
-    whole = F.when(F.length(_normal(text)) > 0, F.array(part(_normal(text), True))).otherwise(F.array().cast("array<struct<passage:bigint,whole:boolean>>"))
-    return F.concat(whole, F.transform(F.array_distinct(long_lines), lambda line: part(line, False)))
+def _lines(text: Column) -> Column:
+    """The longer lines of a text."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), _normal), lambda line: F.length(line) >= LINE_LENGTH))
 
 
-def link_replies(parsed: DataFrame) -> DataFrame:
-    """``message_id`` and ``reply_to`` for messages that quote an earlier one:
-    the nearest level that is found, a whole text before single lines."""
-    # A passage belongs to the message that wrote it first: one row per hash.
-    known = parsed.filter("message_id is not null")
-    originals = (
-        known.select("message_id", F.explode(_passages(F.col("text"))).alias("p"))
-        .groupBy(F.col("p.passage").alias("passage")).agg(F.min("message_id").alias("original"))
+def _passages(parsed: DataFrame) -> DataFrame:
+    """``message_id``, ``level`` (0 for what the message itself says) and the
+    hashes of each text and of its longer lines: alone, and as ``in_context``
+    together with what the text quotes in turn."""
+    texts = F.concat(F.array(F.struct(F.lit(0).alias("level"), "text")), "quoted")
+    below = lambda t: F.get(F.filter("texts", lambda other: other["level"] == t["level"] + 1), F.lit(0))["text"]
+    each = (
+        parsed.select("message_id", texts.alias("texts"))
+        .select("message_id", F.explode(F.transform("texts", lambda t: F.struct(t["level"], t["text"], below(t).alias("below")))).alias("t"))
+        .select("message_id", "t.level", _normal(F.col("t.text")).alias("text"), _lines(F.col("t.text")).alias("lines"),
+                _normal(F.col("t.below")).alias("below"), _lines(F.col("t.below")).alias("lines_below"))
+        .filter("text != ''")
+    )
+    part = lambda whole, *of: F.struct(F.xxhash64(*of).alias("passage"), F.lit(whole).alias("whole"), F.lit(len(of) > 1).alias("in_context"))
+    alone = F.concat(F.array(part(True, "text")), F.transform("lines", lambda line: part(False, line)))
+    in_context = F.concat(
+        F.array(part(True, "text", "below")), F.transform("lines", lambda line: part(False, line, "below")),
+        F.transform("lines_below", lambda line: part(True, "text", line)),
     )
-    quotes = (
-        known.select("message_id", F.explode("quoted").alias("q"))
-        .select("message_id", "q.level", F.explode(_passages(F.col("q.text"))).alias("p")).select("message_id", "level", "p.*")
+    every = F.when(F.length("below") > 0, F.concat(alone, in_context)).otherwise(alone)
+    return each.select("message_id", "level", F.explode(every).alias("p")).select("message_id", "level", "p.*")
+
+
+def _with_original(passages: DataFrame) -> DataFrame:
+    """Quoted passages with ``original``, the latest earlier message that wrote
+    them.
+
+    Writers and quotes of a passage are sorted together, so none are paired.
+    Ranges of (passage, message_id) split a common passage over many tasks; what
+    a range needs from those before it is one row."""
+    marks = passages.withColumn("writer", F.when(F.col("level") == 0, F.col("message_id")))
+    # The ranges are sampled anew each time the plan runs, so they are written.
+    ranged = written(marks.repartitionByRange("passage", "message_id").withColumn("range", F.spark_partition_id()), "quoted-passages")
+    ends = ranged.groupBy("range").agg(F.max(F.struct("passage", "writer")).alias("end")).select("range", "end.*")
+    before = ends.select(
+        F.lead("range").over(Window.orderBy("range")).alias("range"), "passage",
+        F.max("writer").over(Window.partitionBy("passage").orderBy("range")).alias("before"),
+    )
+    # A message's own row sorts after its quotes: it does not answer itself.
+    within = Window.partitionBy("passage", "range").orderBy("message_id", "writer").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("latest", F.max("writer").over(within)).filter("level > 0")
+        .join(F.broadcast(before), ["passage", "range"], "left")
+        .withColumn("original", F.coalesce("latest", "before")).filter("original is not null")
     )
+
+
+def link_replies(parsed: DataFrame) -> DataFrame:
+    """``message_id`` and ``reply_to`` for messages that quote an earlier one:
+    the nearest level that is found, a whole text before single lines. Of
+    several messages with the same text, the one that also quotes the same is
+    meant, else the latest."""
+    found = _with_original(_passages(parsed.filter("message_id is not null")))
+    rank = F.struct("level", ~F.col("whole"), ~F.col("in_context"))
     return (
-        quotes.join(originals, "passage").filter("original < message_id")
-        .groupBy("message_id", "original").agg(F.min("level").alias("level"), F.max("whole").alias("whole"), F.count("*").alias("n"))
-        .groupBy("message_id").agg(F.min_by("original", F.struct("level", ~F.col("whole"), -F.col("n"), "original")).alias("reply_to"))
+        found.groupBy("message_id", "original").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
+        .groupBy("message_id").agg(F.min_by("original", F.struct("rank", -F.col("n"), -F.col("original"))).alias("reply_to"))
     )
 
 

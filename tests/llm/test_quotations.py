@@ -38,3 +38,29 @@ def test_long_chains_and_one_message_with_many_replies(spark):
     assert all(r["depth"] == (r["message_id"] if r["message_id"] < 100 else 1) for r in rows)
     plan = build_conversations(spark.createDataFrame(chain, "message_id long, text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_copies_of_a_text_are_told_apart(spark):
+    # Made up for the test: two conversations with the same greeting and the same short answer.
+    rows = [
+        (1, "Good morning, I have a question."), (2, "> Good morning, I have a question.\nWhich one?"), (3, "> Which one?\nWhere is the pool?"),
+        (11, "Good morning, I have a question."), (12, "> Good morning, I have a question.\nGo ahead."), (13, "> Go ahead.\nWhen is breakfast?"),
+        (14, "> Where is the pool?\nLet me ask."), (15, "> When is breakfast?\nLet me ask."),
+        (16, "> > Where is the pool?\n> Let me ask.\nThank you."), (17, "> Let me ask.\nNo hurry."),
+    ]
+    found = build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: (r["conversation_id"], r["reply_to"]) for r in found} == {
+        1: (1, None), 2: (1, 1), 3: (1, 2), 11: (11, None), 12: (11, 11), 13: (11, 12),
+        14: (1, 3), 15: (11, 13), 16: (1, 14), 17: (11, 15),
+    }
+
+
+def test_a_common_passage_over_many_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Every tenth message writes the same text; the others quote it.
+        rows = [(i, "The same greeting for everyone" if i % 10 == 0 else f"> The same greeting for everyone\nanswer {i}") for i in range(2000)]
+        found = build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(r["conversation_id"] == r["message_id"] // 10 * 10 for r in found)
