@@ -54,9 +54,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_spans(t: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of each word; a word never crosses two texts."""
-    inside = ~((t.data == 32) | ((t.data >= 9) & (t.data <= 13)))
+def word_spans(t: Texts, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word; a word never crosses two texts.
+    ``inside`` marks the bytes of words, if they follow another rule."""
+    if inside is None:
+        inside = ~((t.data == 32) | ((t.data >= 9) & (t.data <= 13)))
     if not inside.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     first = np.zeros(len(inside) + 1, bool)

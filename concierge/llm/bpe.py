@@ -28,7 +28,7 @@ CACHED_WORDS = 500_000
 _NO_RANK = np.iinfo(np.int64).max
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary:
     itself where printable, else the next free one from U+0100."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -51,7 +51,7 @@ class BpeModel:
             spec = json.load(f)
         vocab = spec["model"]["vocab"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        to_byte = _byte_characters()
+        to_byte = byte_characters()
         tokens = [b""] * (1 + max([*vocab.values(), *special.values()]))
         for token, i in vocab.items():
             tokens[i] = token.encode() if token in special else bytes(to_byte[c] for c in token)

@@ -14,14 +14,17 @@ from concierge.llm.near_duplicates import near_duplicates
 from concierge.llm.neighbours import nearest_neighbours
 from concierge.llm.packing import pack_documents
 from concierge.llm.personal_data import personal_data_report
+from concierge.llm.phrases import collocations
 from concierge.llm.quality import held_out, score_documents, train_quality_model
 from concierge.llm.quality_rules import check_quality
 from concierge.llm.suffix_dedup import remove_repeated_strings
 from concierge.llm.tables import documents
+from concierge.llm.token_counts import count_tokens
 from concierge.llm.window_dedup import remove_repeated_windows
 from concierge.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def bpe_model(path: str | None = None) -> BpeModel:
@@ -78,3 +81,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return check_quality(documents(spark, tables_dir))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language."""
+    return collocations(documents(spark, tables_dir))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds 2,048 tokens."""
+    return count_tokens(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
