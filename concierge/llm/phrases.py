@@ -44,7 +44,7 @@ class Phrases:
         kinds = _KINDS[t.data]
         self.starts, self.ends = word_spans(t, kinds == 0)
         self.text = np.searchsorted(t.offsets, self.starts, side="right") - 1
-        piece = np.cumsum(kinds == _BREAK)[self.starts]
+        piece = np.cumsum(kinds == _BREAK, dtype=np.int32)[self.starts]
         joined = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
         hashes = word_hashes(self.data, self.starts, self.ends)
         self.keys = {1: _sized(mix(seeds[self.text] ^ hashes), 1)}
@@ -79,6 +79,8 @@ def _send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate([p.keys[n][: len(p.whole[n])][p.whole[n]] for n in p.keys])
         text = np.concatenate([p.text[: len(p.whole[n])][p.whole[n]] for n in p.keys])
         keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        order = np.argsort(text[first])  # rows of one document together compress better
+        keys, first, counts = keys[order], first[order], counts[order]
         languages, language = np.unique(seeds[p.text], return_inverse=True)
         columns = [
             np.append(keys, _sized(languages, 0)).view(np.int64),
@@ -190,7 +192,7 @@ def collocations(docs: DataFrame, threshold: int = 10, top: int = 2000, covered_
         counts.filter(F.col("key").bitwiseAND(3) >= 2)
         .groupBy("doc_id").agg(F.collect_list(F.struct("key", "count")).alias("wanted"))
     )
-    holders = own.join(wanted, "doc_id").select(F.struct("doc_id", "seed", "lang", "wanted"), "text")
+    holders = own.join(wanted.select("doc_id"), "doc_id", "left_semi").join(wanted, "doc_id").select(F.struct("doc_id", "seed", "lang", "wanted"), "text")
     # Documents that share an id may both hold a phrase.
     cuts = written(holders.mapInArrow(_read_back, CUTS), "phrase-cuts").dropDuplicates(["key", "k"])
 
