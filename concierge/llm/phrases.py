@@ -21,8 +21,9 @@ from concierge.llm.arrays import Texts, mix, text_slices, word_hashes, word_span
 from concierge.llm.tables import bucket_count, utf8_bytes, written
 
 LONGEST = 3  # words in a phrase; the two lowest bits of a key hold the number
-#: Bytes of text whose counts one task adds up.
-TEXT_PER_TASK = 24_000_000
+#: Bytes of text whose counts one task adds up, and that are counted at a time.
+TEXT_PER_TASK = 12_000_000
+SLICE_BYTES = 5_000_000
 COUNTS = "key long, count long, doc_id long"
 
 _SPACE, _BREAK = 1, 2
@@ -72,7 +73,7 @@ def _phrases(t: Texts) -> tuple[np.ndarray, np.ndarray, Phrases]:
 def _send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word sequence occurs in a slice, with one document that
     holds it. The sequence of no words counts the words of a language."""
-    for t in text_slices(batches):
+    for t in text_slices(batches, SLICE_BYTES):
         ids, seeds, p = _phrases(t)
         if not len(p.starts):
             continue
@@ -137,7 +138,7 @@ CUTS = "lang string, phrase string, key long, a long, total_key long, k long, le
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted phrase of a document, its words and each way to cut it."""
     names = [c.split()[0] for c in CUTS.split(", ")]
-    for t in text_slices(batches):
+    for t in text_slices(batches, SLICE_BYTES):
         _, seeds, p = _phrases(t)
         _, _, langs, wanted = t.ids.flatten()
         rows = []
