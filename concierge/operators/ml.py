@@ -8,10 +8,10 @@ row each) and fitted models reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -65,11 +65,6 @@ def drop_incomplete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def assemble_features(df: DataFrame, features: list[str] = TRAINING_FEATURES, out: str = "features") -> DataFrame:
-    """Adds the feature vector, features in the given order and unscaled."""
-    return _assembler(list(features), out).transform(df)
-
-
 def binary_metrics(predictions: DataFrame, by: list[str] | None = None, label: str = TRAINING_LABEL,
                    prediction: str = "prediction") -> DataFrame:
     """Accuracy, precision, recall and F1 with positive class 1; a zero
@@ -200,6 +195,7 @@ DEFAULT_GRID = (
 )
 
 SEED = 42
+METRICS = ("accuracy", "precision", "recall", "f1")
 
 
 def _assembler(cols: list[str], out: str = "features") -> VectorAssembler:
@@ -244,32 +240,6 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
     return Pipeline(stages=[rff, _assembler([f"rff_{j}" for j in range(o.get("dims", 100))]), svm])
 
 
-def fit_random_forest(train: DataFrame, trees: int = 100, depth: int = 10, features=TRAINING_FEATURES,
-                      label: str = TRAINING_LABEL) -> PipelineModel:
-    spec = RunSpec("randomforest", (("n_estimators", str(trees)), ("max_depth", str(depth))), "rf",
-                   {"trees": trees, "depth": depth})
-    return build_pipeline(spec, train, list(features), label, 0).fit(train)
-
-
-def fit_gradient_boosting(train: DataFrame, rounds: int = 100, rate: float = 0.1, features=TRAINING_FEATURES,
-                          label: str = TRAINING_LABEL) -> PipelineModel:
-    spec = RunSpec("gradient_boosting", (("n_estimators", str(rounds)), ("learning_rate", str(rate))), "gbt",
-                   {"rounds": rounds, "rate": rate})
-    return build_pipeline(spec, train, list(features), label, 0).fit(train)
-
-
-def fit_linear_svm(train: DataFrame, C: float = 2.0, features=TRAINING_FEATURES,
-                   label: str = TRAINING_LABEL) -> PipelineModel:
-    spec = RunSpec("svm", (("C", str(C)), ("kernel", "linear")), "svm_linear", {"C": C})
-    return build_pipeline(spec, train, list(features), label, train.count()).fit(train)
-
-
-def fit_rbf_svm(train: DataFrame, C: float = 1.0, dims: int = 100, features=TRAINING_FEATURES,
-                label: str = TRAINING_LABEL) -> PipelineModel:
-    spec = RunSpec("svm", (("C", str(C)), ("kernel", "rbf")), "svm_rbf", {"C": C, "dims": dims})
-    return build_pipeline(spec, train, list(features), label, train.count()).fit(train)
-
-
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``prediction`` (int) and ``survival_probability``: the class-1
     probability, or the prediction itself for models without one."""
@@ -352,13 +322,16 @@ class ModelStore:
         return PipelineModel.load(self.model_path(model_name, version))
 
 
-def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore, experiment: str,
-                      grid=DEFAULT_GRID, metric: str = "f1", features=TRAINING_FEATURES,
-                      label: str = TRAINING_LABEL, parallelism: int = 6) -> DataFrame:
+def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experiment: str, grid=DEFAULT_GRID,
+               metric: str = "f1", features=TRAINING_FEATURES, label: str = TRAINING_LABEL,
+               parallelism: int = 6) -> list[dict]:
     """Fit every grid entry on the training side of ``split``, score it on
     the test side, save each model as a new version of its family, append
     the runs, and promote the best run by ``metric`` (it must exceed 0; the
-    earlier run wins ties) as its family's production version."""
+    earlier run wins ties) as its family's production version. Returns the
+    recorded runs, in grid order; the promoted one has a ``promoted_at``."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {', '.join(METRICS)}")
     train = split.where(~F.col("is_test")).persist()
     test = split.where(F.col("is_test")).persist()
     n_train = train.count()
@@ -373,10 +346,11 @@ def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore,
 
     def fit_one(item):
         i, spec, model_name, version = item
-        model = build_pipeline(spec, train, list(features), label, n_train).fit(train)
-        m = binary_metrics(predict(model, test), label=label).first()
         path = store.model_path(model_name, version)
-        model.write().overwrite().save(path)
+        build_pipeline(spec, train, list(features), label, n_train).fit(train).write().overwrite().save(path)
+        # The saved model is scored: a freshly fitted one holds on to the session, and
+        # a session that has observed a query cannot be sent to tasks.
+        m = binary_metrics(predict(store.load(model_name, version), test), label=label).first()
         return {
             "experiment": experiment, "run_index": i, "family": spec.family, "run_name": spec.run_name,
             "model_name": model_name, "version": version, "model_path": path, "params": dict(spec.params),
@@ -399,14 +373,32 @@ def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore,
         best["promoted_at"] = now
         best["promoted_value"] = best[metric]
     store.append_runs(results)
+    return results
+
+
+def train_and_promote(spark: SparkSession, split: DataFrame, store: ModelStore, experiment: str,
+                      grid=DEFAULT_GRID, metric: str = "f1") -> DataFrame:
+    """``train_runs``, as one row per run with its metrics."""
+    columns = ["run_index", "family", "run_name", *METRICS]
     return spark.createDataFrame(
-        [(r["run_index"], r["family"], r["run_name"], r["accuracy"], r["precision"], r["recall"], r["f1"],
-          r is best) for r in results],
+        [(*(r[c] for c in columns), r["promoted_at"] is not None) for r in train_runs(spark, split, store, experiment, grid, metric)],
         "run_index int, family string, run_name string, accuracy double, precision double, recall double, "
         "f1 double, promoted boolean",
     )
 
 
+def run_predictions(rows: DataFrame, store: ModelStore, runs: list[dict]) -> DataFrame:
+    """What the saved model of every recorded run predicts for every row."""
+    scored = [
+        predict(store.load(r["model_name"], r["version"]), rows).select(
+            F.lit(r["run_index"]).alias("run_index"), F.lit(r["family"]).alias("family"), *rows.columns,
+            "prediction", F.lit(r["promoted_at"] is not None).alias("promoted"),
+        )
+        for r in runs
+    ]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def score_requests(conformed: DataFrame, store: ModelStore, model_name: str) -> DataFrame:
     """Score valid requests with the model's serving version, chosen and
     loaded once; a narrow transform, no shuffle."""
@@ -421,7 +413,3 @@ def score_requests(conformed: DataFrame, store: ModelStore, model_name: str) ->
         "prediction",
         F.lit(f"{model_name}@{version}").alias("version"),
     )
-
-
-def params_json(spec: RunSpec) -> str:
-    return json.dumps(dict(spec.params))

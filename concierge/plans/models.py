@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import drift, ml, registry as R
+from concierge.schemas import LABELLED_COLUMNS
+from concierge.sources.files import read_training_csv
 from concierge.sources.tables import read_table
-from concierge.workspace import stable_dir
+from concierge.workspace import checkpointed, stable_dir
 
 EXPERIMENT = "survival-classification"
 SERVING_FAMILY = "randomforest"
@@ -53,6 +55,17 @@ def train_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.train_and_promote(spark, holdout_split(spark, tables_dir), store, EXPERIMENT)
 
 
+def train_from_labelled_csv(spark: SparkSession, path: str, store: ml.ModelStore, metric: str = "f1",
+                            grid=ml.DEFAULT_GRID) -> DataFrame:
+    """The training command: from a labelled CSV file to recorded runs, the
+    best by ``metric`` promoted. Returns what each run's saved model predicts for
+    every usable row of the file, with ``is_test`` for the held-out ones."""
+    labelled = ml.training_set(read_training_csv(spark, path, LABELLED_COLUMNS))
+    # Kept in the shared folder: all fits and scorings read the file once.
+    split = checkpointed(ml.holdout_split(labelled))
+    return ml.run_predictions(split, store, ml.train_runs(spark, split, store, EXPERIMENT, grid, metric))
+
+
 def score_requests(spark: SparkSession, tables_dir: str, family: str = SERVING_FAMILY) -> DataFrame:
     """Score valid requests with the family's serving version; trains the
     grid first when the store holds no version yet."""

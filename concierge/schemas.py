@@ -81,6 +81,10 @@ FEATURE_VIEW_FEATURES = [
     ("result_price", "float"), ("complete_period", "float"),
 ]
 
+# Columns that training needs from a labelled file.
+LABELLED_COLUMNS = {"PassengerId": "bigint", "Pclass": "int", "Sex": "string", "Age": "double", "Fare": "double",
+                    "Survived": "int"}
+
 # Training rows: features in model order, and the label.
 TRAINING_FEATURES = ["Pclass", "Age", "Fare", "Sex"]
 TRAINING_LABEL = "Survived"

@@ -130,11 +130,14 @@ def read_feature_source(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshots(spark, root)
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labelled training rows from CSV with a header and inferred types."""
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("escape", '"')
-        .csv(path)
-    )
+def read_training_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Labelled training rows from CSV files with a header.
+
+    With ``types`` (column name to Spark type), exactly those columns are
+    returned, found by name; a cell that does not fit its type is null, and one
+    scan does. Without, all columns are, with inferred types, which takes a scan
+    of its own. Text keeps its blanks either way; an empty cell is null."""
+    reader = spark.read.option("header", "true").option("escape", '"')
+    if types is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.csv(path).select(*(F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()))

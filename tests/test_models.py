@@ -1,6 +1,11 @@
 """Metrics, training rows, holdout split and request validation."""
 
+import pytest
+from pyspark.sql import Observation, functions as F
+
 from concierge.operators import ml
+from concierge.plans import models
+from concierge.sources.files import read_training_csv
 
 
 def test_metrics_golden(spark):
@@ -96,3 +101,77 @@ def test_best_run_choice_and_promotion(spark, tmp_path):
     assert scored[0].survival_probability == scored[1].survival_probability
     assert all(0 <= r.survival_probability <= 1 for r in scored)
     assert all(r.version == "exp-randomforest@1" for r in scored)
+
+
+SMALL_GRID = (
+    ml.RunSpec("randomforest", (("n_estimators", "5"), ("max_depth", "3")), "rf", {"trees": 5, "depth": 3}),
+    ml.RunSpec("gradient_boosting", (("n_estimators", "5"), ("learning_rate", "0.3")), "gbt", {"rounds": 5, "rate": 0.3}),
+    ml.RunSpec("svm", (("C", "2"), ("kernel", "linear")), "svm_linear", {"C": 2.0}),
+)
+
+
+def labelled_file(folder, rows=800):
+    """A made-up file: women and first-class passengers survive. Every 50th sex
+    has a blank before it, every 40th age is missing, and one row is damaged."""
+    lines = ["Name,PassengerId,Survived,Pclass,Sex,Age,Fare"]
+    for i in range(rows):
+        female, first = i % 2, i % 3 == 0
+        sex = (" " if i % 50 == 7 else "") + ("female" if female else "male")
+        age = "" if i % 40 == 3 else i % 70 + 0.5
+        lines.append(f'"Doe, ""J"" {i}",{i},{int(female or first)},{1 if first else 3},{sex},{age},{i % 90}')
+    lines.append("Nobody,x1,1,1,female,30,5")
+    path = folder / "labelled.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(path)
+
+
+def test_training_from_a_labelled_file(spark, tmp_path):
+    store = ml.ModelStore(spark, str(tmp_path / "store"))
+    path = labelled_file(tmp_path)
+    found = models.train_from_labelled_csv(spark, path, store, "accuracy", SMALL_GRID).persist()
+    rows = {r["PassengerId"] for r in found.select("PassengerId").distinct().collect()}
+    # The damaged key is null; such a row still trains, as elsewhere.
+    assert rows == {i for i in range(800) if i % 50 != 7 and i % 40 != 3} | {None}
+    assert found.count() == len(SMALL_GRID) * len(rows)
+
+    recorded = {r["run_index"]: r for r in store.runs().collect()}
+    metrics = ml.binary_metrics(found.where("is_test"), ["run_index"]).collect()
+    for m in metrics:
+        run = recorded[m["run_index"]]
+        assert [m[c] for c in ml.METRICS] == [run[c] for c in ml.METRICS]
+    best = max(metrics, key=lambda m: (m["accuracy"], -m["run_index"]))
+    assert {r["run_index"] for r in found.where("promoted").select("run_index").distinct().collect()} == {best["run_index"]}
+    assert recorded[best["run_index"]]["best_metric"] == "accuracy" and best["accuracy"] > 0.9
+    # A second command adds versions and leaves the first ones in place.
+    models.train_from_labelled_csv(spark, path, store, grid=SMALL_GRID)
+    assert store.runs().count() == 2 * len(SMALL_GRID)
+    assert store.serving_version(f"{models.EXPERIMENT}-svm")[0] in (1, 2)
+    found.unpersist()
+
+
+def test_training_after_an_observed_query(spark, tmp_path):
+    """Fitted models keep the session, which tasks cannot receive from then on."""
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = spark.range(200).selectExpr("id as PassengerId", "int(id % 3) as Pclass", "double(id % 70) as Age",
+                                       "double(id) as Fare", "int(id % 2) as Sex", "int(id % 2) as Survived")
+    store = ml.ModelStore(spark, str(tmp_path / "store"))
+    runs = ml.train_and_promote(spark, ml.holdout_split(rows), store, "observed", SMALL_GRID)
+    assert runs.where("f1 > 0.9").count() >= 2
+
+
+def test_unknown_metric_trains_nothing(spark, tmp_path):
+    store = ml.ModelStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="metric"):
+        models.train_from_labelled_csv(spark, labelled_file(tmp_path), store, metric="auc")
+    assert store.runs().count() == 0
+
+
+def test_labelled_columns_by_name_or_inferred(spark, tmp_path):
+    path = labelled_file(tmp_path, rows=60)
+    typed = read_training_csv(spark, path, {"Sex": "string", "Pclass": "int"})
+    assert typed.dtypes == [("Sex", "string"), ("Pclass", "int")]
+    assert typed.where("Sex = ' female'").count() == 2
+    inferred = read_training_csv(spark, path)
+    assert dict(inferred.dtypes)["Age"] == "double" and inferred.first()["Name"] == 'Doe, "J" 0'
