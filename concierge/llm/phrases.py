@@ -24,6 +24,7 @@ LONGEST = 3  # words in a phrase; the two lowest bits of a key hold the number
 #: Bytes of text whose counts one task adds up, and that are counted at a time.
 TEXT_PER_TASK = 12_000_000
 SLICE_BYTES = 5_000_000
+PARTS = 251
 COUNTS = "key long, count long, doc_id long"
 
 _SPACE, _BREAK = 1, 2
@@ -210,6 +211,9 @@ def collocations(docs: DataFrame, threshold: int = 10, top: int = 2000, covered_
         .groupBy("key").agg(F.max("a").alias("longer"))
     )
     kept = best.join(longer, "key", "left").filter(F.expr(f"longer is null or 100 * longer < {covered_percent} * a"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    # First within parts of a language, so that no task sorts all its phrases.
+    ranked = kept.withColumn("part", F.pmod("key", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
     return ranked.join(counted("total_key", "n"), "total_key").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
