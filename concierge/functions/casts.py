@@ -41,6 +41,13 @@ def to_timestamp(c: Column | str) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def micros_of_day(c: Column | str) -> Column:
+    """Microseconds since midnight, whatever the session's time zone."""
+    c = _col(c)
+    seconds = F.date_part(F.lit("SECOND"), c) * 1_000_000
+    return (F.hour(c) * 60 + F.minute(c)).cast("long") * 60_000_000 + seconds.cast("long")
+
+
 def export_date_of(path: Column | str) -> Column:
     """Date of an export file: the eight digits after the last '_' of its name."""
     name = F.regexp_extract(_col(path), r"([^/]*)$", 1)

@@ -133,10 +133,13 @@ def approx_median(df: DataFrame, col: str, relative_error: float = 0.01) -> Colu
     return df.select(F.percentile_approx(col, 0.5, accuracy)).scalar()
 
 
-def impute_median(df: DataFrame, col: str = "complete_period", relative_error: float = 0.0) -> DataFrame:
+def impute_median(df: DataFrame, col: str = "complete_period", relative_error: float = 0.0,
+                  median: Column | None = None) -> DataFrame:
     """Replace nulls of ``col`` with its median (exact lower median by
-    default); the column becomes double. With no non-null value, nulls stay."""
-    median = lower_median(df, col) if relative_error == 0 else approx_median(df, col, relative_error)
+    default, or a known one); the column becomes double. With no non-null value,
+    nulls stay."""
+    if median is None:
+        median = lower_median(df, col) if relative_error == 0 else approx_median(df, col, relative_error)
     return df.withColumn(col, F.coalesce(F.col(col).cast("double"), median.cast("double")))
 
 

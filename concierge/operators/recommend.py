@@ -6,6 +6,12 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window, functions as F
 
+from concierge.functions.casts import micros_of_day
+from concierge.operators.quantiles import exact_quantile
+from concierge.workspace import checkpointed
+
+GUEST = ["hotel_seq", "customer_seq"]
+
 
 def guest_item_strength(lines: DataFrame) -> DataFrame:
     """Per guest and item, the quantity ordered (a line without a count
@@ -18,38 +24,101 @@ def guest_item_strength(lines: DataFrame) -> DataFrame:
     )
 
 
-def recommend_items(lines: DataFrame, k: int = 10, rank: int = 16, reg: float = 0.05, alpha: float = 10.0,
-                    iterations: int = 10, seed: int = 42) -> DataFrame:
-    """The ``k`` items each guest is most likely to want (a top-k report),
-    with the model score and whether the guest ordered the item before."""
-    strength = guest_item_strength(lines).persist()
+def _factors(lines: DataFrame, rank: int, reg: float, alpha: float, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Taste vectors of guests and items, learned from what each guest ordered."""
+    strength = checkpointed(guest_item_strength(lines))
+    if strength.isEmpty():  # nothing to learn from: no vectors
+        nothing = strength.sparkSession.createDataFrame([], "id int, features array<float>")
+        return nothing, nothing
     als = ALS(
         userCol="customer_seq", itemCol="item_seq", ratingCol="strength", implicitPrefs=True, rank=rank,
         regParam=reg, alpha=alpha, maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(strength)
-    recs = model.recommendForAllUsers(k).select(
-        "customer_seq", F.posexplode("recommendations").alias("pos", "rec")
-    )
-    out = recs.select(
-        "customer_seq",
-        (F.col("pos") + 1).alias("rank"),
-        F.col("rec.item_seq").alias("item_seq"),
-        F.col("rec.rating").cast("double").alias("score"),
+    return model.userFactors, model.itemFactors
+
+
+def best_of_menus(lines: DataFrame, guests: DataFrame, k: int = 10, rank: int = 16, reg: float = 0.05, alpha: float = 10.0,
+                  iterations: int = 10, seed: int = 42) -> DataFrame:
+    """For each row of ``guests`` (hotel_seq, customer_seq), the ``k`` items of
+    that hotel that a model trained on ``lines`` scores highest, as item_seq, score
+    and rank. The menu is what ``lines`` hold for the hotel; only its items are
+    scored. Guests and items without a taste vector score 0; ties go to the
+    smaller item_seq."""
+    users, items = _factors(lines, rank, reg, alpha, iterations, seed)
+    menu = lines.where("hotel_seq is not null and item_seq is not null").select("hotel_seq", "item_seq").distinct()
+    menu = menu.join(items.select(F.col("id").alias("item_seq"), F.col("features").alias("_item")), "item_seq", "left")
+    tastes = guests.join(users.select(F.col("id").alias("customer_seq"), F.col("features").alias("_guest")), "customer_seq", "left")
+    product = F.aggregate(F.zip_with("_guest", "_item", lambda g, i: g * i), F.lit(0.0), lambda total, x: total + x)
+    scored = tastes.join(menu, "hotel_seq").select(
+        "hotel_seq", "customer_seq", "item_seq", F.coalesce(product, F.lit(0.0)).alias("score")
     )
-    seen = strength.select("customer_seq", "item_seq", F.lit(True).alias("ordered_before"))
-    return out.join(seen, ["customer_seq", "item_seq"], "left").select(
+    best = Window.partitionBy("hotel_seq", "customer_seq").orderBy(F.desc("score"), "item_seq")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def recommend_items(lines: DataFrame, k: int = 10, **model) -> DataFrame:
+    """The ``k`` items each guest is most likely to want (a top-k report) from
+    the menus of the hotels they ordered at, with the model score and whether the
+    guest ordered the item before. ``model`` sets options of ``best_of_menus``."""
+    lines = lines.where("customer_seq is not null and item_seq is not null")
+    visited = lines.select("hotel_seq", "customer_seq").distinct()
+    # An item that several hotels offer counts once.
+    offers = best_of_menus(lines, visited, k, **model).groupBy("customer_seq", "item_seq").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("customer_seq").orderBy(F.desc("score"), "item_seq")
+    ranked = offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    seen = guest_item_strength(lines).select("customer_seq", "item_seq", F.lit(True).alias("ordered_before"))
+    return ranked.join(seen, ["customer_seq", "item_seq"], "left").select(
         "customer_seq", "rank", "item_seq", "score", F.coalesce("ordered_before", F.lit(False)).alias("ordered_before")
     )
 
 
+def backtest(lines: DataFrame, k: int = 10, share: float = 0.8, **model) -> DataFrame:
+    """The recommender on orders that it has not seen, beside a bestseller list.
+
+    The first ``share`` of the orders by time are the past, the rest the future.
+    A case is a guest with future lines at a hotel and past lines anywhere. Both
+    lists of ``k`` items come from the hotel's past lines alone, and hit when
+    they hold an item that the guest orders there in the future. One row per hotel
+    with cases; no paid orders give no rows."""
+    at = F.unix_date(F.to_date("reg_date")).cast("long") * 86_400_000_000 + micros_of_day("reg_date")
+    paid = checkpointed(paid_lines(lines).select("order_seq", *GUEST, "item_seq", "item_count", at.alias("at")))
+    end = exact_quantile(paid.select("order_seq", "at").distinct(), "at", share)
+    past, future = (paid.where(f"at {than} {end or 0}") for than in ("<=", ">"))
+    wanted = (
+        future.select(*GUEST, "item_seq").distinct()
+        .join(past.select("customer_seq").distinct(), "customer_seq", "left_semi")
+    )
+    cases = wanted.select(*GUEST).distinct()
+    buyers = past.select(*GUEST, "item_seq").distinct().groupBy("hotel_seq", "item_seq").count()
+    most = Window.partitionBy("hotel_seq").orderBy(F.desc("count"), "item_seq")
+    bestsellers = buyers.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+    offers = best_of_menus(past, cases, k, **model)
+
+    def hits(found: DataFrame, name: str) -> DataFrame:
+        return found.select(*GUEST).distinct().withColumn(name, F.lit(1))
+
+    by_list = hits(wanted.join(bestsellers, ["hotel_seq", "item_seq"], "left_semi"), "bestseller")
+    by_model = hits(wanted.join(offers, [*GUEST, "item_seq"], "left_semi"), "model")
+    return (
+        cases.join(by_list, GUEST, "left").join(by_model, GUEST, "left").groupBy("hotel_seq")
+        .agg(F.count("*").alias("cases"), F.count("bestseller").alias("bestseller_hits"), F.count("model").alias("model_hits"))
+    )
+
+
+def paid_lines(lines: DataFrame) -> DataFrame:
+    """Lines of paid orders that name hotel, guest, item, count and time."""
+    needed = ["item_count", "hotel_seq", "customer_seq", "item_seq", "reg_date"]
+    return lines.where("order_price > 0").dropna(subset=needed)
+
+
 def _with_earlier(rows: DataFrame, keys: list[str], counted: str, name: str) -> DataFrame:
     """Adds how many rows of the same ``keys`` are ``counted`` (0 or 1) and have
     a smaller reg_date. Days are summed first, so a busy hotel is sorted day by
     day and not in one task."""
     before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy(*keys, "day").agg(F.sum(counted).alias("n")).select(*keys, "day", F.sum("n").over(before).alias("_before"))
-    today = F.sum(counted).over(Window.partitionBy(*keys, "day").orderBy("second").rangeBetween(Window.unboundedPreceding, -1))
+    today = F.sum(counted).over(Window.partitionBy(*keys, "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1))
     return (
         rows.withColumn("_today", today).join(days, [*keys, "day"])
         .withColumn(name, F.coalesce("_today", F.lit(0)) + F.coalesce("_before", F.lit(0))).drop("_today", "_before")
@@ -60,11 +129,9 @@ def training_rows(lines: DataFrame) -> DataFrame:
     """One row per paid order and item of its menu (what earlier orders at the
     hotel held), with ``ordered`` as the label and counts of earlier orders:
     at the hotel, with the item, with the item by this guest, by this guest."""
-    needed = ["item_count", "hotel_seq", "customer_seq", "item_seq", "reg_date"]
     order = ["order_seq", "hotel_seq", "customer_seq", "reg_date"]
-    held = lines.where("order_price > 0").dropna(subset=needed).select(*order, "item_seq").distinct()
-    second = F.hour("reg_date") * 3600 + F.minute("reg_date") * 60 + F.second("reg_date")
-    orders = held.select(*order).distinct().withColumns({"day": F.to_date("reg_date"), "second": second, "one": F.lit(1)})
+    held = paid_lines(lines).select(*order, "item_seq").distinct()
+    orders = held.select(*order).distinct().withColumns({"day": F.to_date("reg_date"), "time": micros_of_day("reg_date"), "one": F.lit(1)})
     orders = _with_earlier(orders, ["hotel_seq"], "one", "hotel_orders")
     orders = _with_earlier(orders, ["customer_seq"], "one", "guest_orders")
     menu = held.groupBy("hotel_seq", "item_seq").agg(F.min("reg_date").alias("since"))

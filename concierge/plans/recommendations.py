@@ -14,6 +14,11 @@ def recommendation_training_set(spark: SparkSession, tables_dir: str) -> DataFra
     return recommend.training_rows(order_lines(spark, tables_dir))
 
 
+def recommender_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel, how often recommendations and bestsellers hit later orders."""
+    return recommend.backtest(order_lines(spark, tables_dir))
+
+
 #: The same rows in DuckDB's SQL: every order against all earlier ones.
 RECOMMENDATION_TRAINING_SET_SQL = f"""WITH {sql_parts.order_lines_cte()},
 held AS (

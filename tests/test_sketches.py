@@ -65,8 +65,8 @@ def test_recommendations_beat_popularity_on_held_out_orders(spark):
         items = range(1, 6) if g % 2 == 0 else range(11, 16)
         for i, item in enumerate(items):
             if (g + i) % 5 != 0:  # one item per guest is held out
-                rows.append((g, item, 1 + (g % 3)))
-    lines = spark.createDataFrame(rows, "customer_seq int, item_seq int, item_count int")
+                rows.append((9, g, item, 1 + (g % 3)))
+    lines = spark.createDataFrame(rows, "hotel_seq int, customer_seq int, item_seq int, item_count int")
     recs = recommend.recommend_items(lines, k=5, rank=4, iterations=10)
     top = recs.where("not ordered_before").groupBy("customer_seq").agg(F.min_by("item_seq", "rank").alias("item"))
     hits = 0

@@ -31,7 +31,9 @@ def test_weekly_job_end_to_end(spark, tmp_path):
         "v1/csv/backfill/2023/hotel_order_20231226.csv", "v1/csv/hotel_order_20240102.csv"
     ]
     run = run_weekly_order_job(spark, root, str(tmp_path / "snap"), "2024-01-09")
-    assert run.counts == {"loaded": 11, "complete": 10, "exploded": 6, "output": 4}
+    assert run.counts == {
+        "loaded": 11, "complete": 10, "unparsable": 5, "exploded": 6, "output": 4, "output_orders": 3
+    }
     out = spark.read.parquet(run.snapshot)
     assert sorted(r.order_seq for r in out.collect()) == [1, 1, 2, 5]
     assert out.where("item_seq = 2").first().complete_period == 30.0
