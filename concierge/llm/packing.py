@@ -10,6 +10,7 @@ to a place, so that executors place every rest on their own.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,12 +21,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concierge.llm.bpe import SPLIT, BpeModel
+from concierge.llm.bpe import SPLIT, BpeModel, encoder
 from concierge.llm.tables import bucket_count, written
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
 RESTS_PER_SORT = 200_000
+LONG_BLANK = 100_000
+_BLANKS = re.compile(r"\s{%d}" % LONG_BLANK)
 
 _encodings: dict[int, tiktoken.Encoding] = {}
 
@@ -39,18 +42,25 @@ def _encoding(model: BpeModel) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def _encode(model: BpeModel, text: str) -> np.ndarray:
+    """The ids of a text. The fast encoder gives up on very long runs of white
+    space; texts with such runs take the one that merges in passes."""
+    if len(text) > LONG_BLANK and _BLANKS.search(text):
+        return np.frombuffer(encoder(model).encode([text])[0], "<u4")
+    return _encoding(model).encode_to_numpy(text, allowed_special="all")
+
+
 def cut_documents(docs: DataFrame, model: BpeModel, window: int = WINDOW) -> DataFrame:
     """One row per piece: full windows, and a shorter last piece that keeps its
-    ids. A null or empty text is the end-of-document id alone."""
+    ids. A null or empty text is the end-of-document id alone; texts are encoded
+    whole, however long they or their white space are."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(_encode(shared.value, text or ""), END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window].tobytes()
                     n = len(piece) // 4

@@ -32,12 +32,35 @@ LOCAL_PHONE = r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 # Words that often stand before personal data, and before other numbers.
-PERSONAL_WORDS = r"(?i)\b(phone|tel|telephone|call|mobile|fax|mail|email|e-mail|contact|ssn|social security|reach)\b"
-OTHER_WORDS = r"(?i)\b(page|version|isbn|part|order|invoice|item|serial|model|section|chapter|total)\b"
-# Common endings of Internet domains.
-DOMAINS = r"(?i)\b(com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu)$"
+PERSONAL_WORDS = (
+    r"(?i)\b(phone|tel|telephone|telefon|téléphone|teléfono|call|cell|mobile|fax|sms|text me|mail|email|e-mail|contact|reach|"
+    r"ssn|social security|tax id|national id|taxpayer|dial)\b"
+)
+OTHER_WORDS = (
+    r"(?i)\b(page|version|isbn|part|order|invoice|item|serial|model|section|chapter|total|room|code|reference|ref|ticket|"
+    r"flight|gate|sku|product|tracking|case|build|batch|lot|locker)\b"
+)
+# Gazetteers: endings of Internet domains, and forms of address and common given names.
+DOMAINS = r"(?i)\.(com|org|net|edu|gov|mil|int|info|biz|name|[a-z]{2})$"
+NAMES = (
+    r"\b(Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Madame|Monsieur|James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|David|"
+    r"Elizabeth|William|Barbara|Richard|Susan|Joseph|Jessica|Thomas|Sarah|Charles|Karen|Daniel|Lisa|Maria|Anna|Peter|"
+    r"Hans|José|Juan|Carmen|Pierre|Marie|Jean|Sophie|Laura|Paul|Mark|Emma|Olivia|Noah|Liam)\b"
+)
+# Local numbers begin with 2 to 9 in both parts; parts of national ids are never all zeros.
+VALID_LOCAL = r"^\(?[2-9][0-9]{2}\)?[ .-]*[2-9]"
+VALID_NATIONAL = r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)"
 CONTEXT = 40
-LABELERS = ("shape", "gazetteer", "personal context", "other context")
+#: Each labeler's votes (1 personal, 0 not), with how many of the other and of the
+#: personal spans are expected to get them before any text is seen.
+LABELERS = {
+    "shape": {1: (0.5, 0.9), 0: (0.5, 0.1)},
+    "gazetteer": {1: (0.1, 0.4)},
+    "personal context": {1: (0.05, 0.6)},
+    "other context": {0: (0.6, 0.05)},
+}
+#: Spans that such an expectation weighs as much as.
+EXPECTED_FROM = 200
 
 
 def _spans(text: Column, kind: str, pattern: str, hint: str, valid: Callable[[Column], Column] | None = None) -> Column:
@@ -105,9 +128,13 @@ def _judged(text: Column) -> Callable[[Column], Column]:
     def judge(s: Column) -> Column:
         before = F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
         says = lambda words: F.regexp_like(before, F.lit(words))
+        shape = (
+            F.when(s["kind"] == "local_phone", F.regexp_like(s["value"], F.lit(VALID_LOCAL)))
+            .when(s["kind"] == "national_id", F.regexp_like(s["value"], F.lit(VALID_NATIONAL))).otherwise(True)
+        )
         votes = [
-            F.when(s["kind"].isin("email", "phone", "card", "hidden_email"), 1).when(s["kind"] == "national_id", 0).otherwise(-1),
-            F.when(F.regexp_like(s["value"], F.lit(DOMAINS)), 1).when(F.contains(s["value"], F.lit("555")), 1).otherwise(-1),
+            shape.cast("int"),
+            F.when(F.regexp_like(s["value"], F.lit(DOMAINS)) | says(NAMES), 1).otherwise(-1),
             F.when(says(PERSONAL_WORDS), 1).otherwise(-1),
             F.when(says(OTHER_WORDS), 0).otherwise(-1),
         ]
@@ -122,17 +149,25 @@ def _judged(text: Column) -> Callable[[Column], Column]:
 
 def estimate_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Expectation-maximisation: the probability that a span with these votes
-    is personal, with one reliability per labeler, class and vote."""
-    belief = {v: (1 + 2 * v.count(1)) / (2 + 2 * (v.count(1) + v.count(0))) for v in counts}
+    is personal, with a rate per labeler, vote and class. Rates start from what is
+    expected of each labeler and follow the counts as those grow."""
+    expected = list(LABELERS.values())
+    belief = dict.fromkeys(counts, 0.5)
+    seen = 0.0  # the first round goes by expectation alone
     for _ in range(rounds):
-        mass = [sum(n * abs(c - 1 + belief[v]) for v, n in counts.items()) for c in (0, 1)]
-        rate = lambda c, i, vote: (
-            1 + sum(n * abs(c - 1 + belief[v]) for v, n in counts.items() if v[i] == vote)) / (3 + mass[c])
+        sides = [{v: n * (belief[v] if c else 1 - belief[v]) * seen for v, n in counts.items()} for c in (0, 1)]
+        mass = [sum(side.values()) for side in sides]
+
+        def rate(c: int, i: int, vote: int) -> float:
+            cast = sum(n for v, n in sides[c].items() if v[i] == vote)
+            return (EXPECTED_FROM * expected[i][vote][c] + cast) / (EXPECTED_FROM + mass[c])
+
+        prior = math.log((EXPECTED_FROM + mass[1]) / (EXPECTED_FROM + mass[0]))
         odds = {
-            v: math.log((1 + mass[1]) / (1 + mass[0])) + sum(math.log(rate(1, i, x) / rate(0, i, x)) for i, x in enumerate(v) if x >= 0)
-            for v in counts
+            v: prior + sum(math.log(rate(1, i, x) / rate(0, i, x)) for i, x in enumerate(v) if x >= 0) for v in counts
         }
         belief = {v: 1 / (1 + math.exp(-max(-30.0, min(30.0, o)))) for v, o in odds.items()}
+        seen = 1.0
     return belief
 
 
@@ -140,8 +175,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every document: an array of kind, start, end
     (code points, end exclusive), fixed kinds first, then the added ones.
 
-    ``docs`` needs doc_id and text; other columns are ignored. A null or empty
-    text has no spans; repeated rows have the same ones."""
+    ``docs`` needs doc_id, of any type, and text; other columns are ignored. A
+    null or empty text has no spans; repeated rows have the same ones; an empty
+    table gives no rows."""
     text = F.col("text")
     found = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from concierge.llm.bpe import Encoder
 from concierge.llm.packing import pack_documents, places, plan_rests
@@ -52,3 +53,16 @@ def test_plan_fills_most_windows_without_cuts():
     assert plan.filled * 1024 + plan.line == total
     assert plan.line < 0.1 * total
     assert all(n == length for length in (1, 500, 1023) for _, n, _, _ in places(plan, length, 0))
+
+
+def test_very_long_white_space(make_docs, bpe_path, bpe_model):
+    """Whose length the fast encoder cannot take; ids equal the library's."""
+    texts = ["a" + " " * 3_000_000 + "b", "\n" * 1_500_000, "x" + "\t \n" * 500_000, "plain"]
+    library = Tokenizer.from_file(bpe_path)
+    rows = pack_documents(make_docs(texts), bpe_model).collect()
+    for i, text in enumerate(texts):
+        ids = np.append(library.encode(text, add_special_tokens=False).ids, 0).astype("<u4")
+        own = [r for r in rows if r["doc_id"] == i]
+        assert sum(r["length"] for r in own) == len(ids) == own[0]["doc_tokens"]
+        for r in own:
+            assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())

@@ -55,6 +55,33 @@ def test_votes_add_likely_spans_only(make_docs):
     assert all(rows[i]["clean"] == texts[i] for i in range(60, 120))
 
 
+def test_context_outvotes_shape(make_docs):
+    """Made-up numbers of the same shapes, personal in some sentences only."""
+    rng = random.Random(8)
+    local = lambda: f"{rng.randrange(201, 989)}-{rng.choice([n for n in range(201, 989) if n != 555])}-{rng.randrange(10_000):04d}"
+    national = lambda: f"{rng.randrange(100, 600)}-{rng.randrange(10, 99)}-{rng.randrange(1000, 9999)}"
+    yes = [
+        lambda: f"My social security number is {national()}, keep it safe", lambda: f"The SSN of the applicant: {national()}",
+        lambda: f"Call Mary at {local()} after six", lambda: f"You can reach me under {local()} today", lambda: f"Fax: {local()}",
+    ]
+    no = [
+        lambda: f"The meeting room on floor two has code {local()} now", lambda: f"Your tracking reference is {local()}",
+        lambda: f"Replace part {national()} of the engine", lambda: f"See invoice {national()} from May",
+    ]
+    texts = [rng.choice(yes)() for _ in range(150)] + [rng.choice(no)() for _ in range(150)]
+    found = {r["doc_id"] for r in find_personal_data(make_docs(texts)).filter("size(spans) > 0").select("doc_id").collect()}
+    right = len([i for i in found if i < 150])
+    assert right >= 0.95 * 150 and right >= 0.95 * len(found)
+
+
+def test_single_kind_of_text(make_docs):
+    """Also where all numbers of a corpus are of one sort."""
+    ids = [f"My social security number is 123-45-{i:04d}" for i in range(1, 61)]
+    codes = [f"The meeting room has code 212-486-{i:04d}" for i in range(60)]
+    count = lambda texts: find_personal_data(make_docs(texts)).filter("size(spans) > 0").count()
+    assert (count(ids), count(codes)) == (60, 0)
+
+
 def test_dotted_phone_numbers_in_texts_without_hyphens(make_docs):
     numbers = ["212.555.0134", "(212) 555.0134"]
     docs = make_docs([f"Please call my phone {n} today" for n in numbers])
