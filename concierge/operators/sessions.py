@@ -42,3 +42,16 @@ def assign_sessions(df: DataFrame, key: str, ts: str, order_cols: list[str], gap
     ids = parts.select(F.col(key).alias("_key"), F.col("_day").alias("_d"), F.col("_part").alias("_p"), out)
     cond = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_day") == F.col("_d")) & (F.col("_part") == F.col("_p"))
     return rows.join(ids, cond).drop("_day", "_part", "_starts", "_key", "_d", "_p")
+
+
+def room_sessions(lines: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Sessions per room: a line at least ``gap_seconds`` after the previous
+    one starts a new session; a session ends ``gap_seconds`` after its last
+    line. The batch counterpart of the session stream."""
+    numbered = assign_sessions(lines, "room_seq", "reg_date", [], gap_seconds, new_if_equal=True)
+    return numbered.groupBy("room_seq", "session_no").agg(
+        F.min("reg_date").alias("session_start"),
+        F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("reg_date")).alias("session_end"),
+        F.count_distinct("order_seq").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+    ).drop("session_no")

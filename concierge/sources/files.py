@@ -93,6 +93,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(there)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if it is absent."""
+    fs, there = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(there)] if fs.exists(there) else []
+
+
 def write_unfinished(df: DataFrame, root: str) -> str:
     """Write ``df`` under ``root`` in a new folder that readers of ``root``
     ignore. Returns the folder, for ``publish``."""

@@ -7,13 +7,16 @@ streaming and batch give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from concierge.operators import current as C, orders as O
-from concierge.operators.sessions import assign_sessions
 from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS, RAW_ORDER_SCHEMA
 from concierge.sources.files import ORDER_CSV, scanned_file
-from concierge.streaming.tables import latest_per_key, read_batches, write_batch
+from concierge.streaming.tables import append_batch, latest_per_key, merge_batches, read_batches, write_batch
 
 STAGING_COLUMNS = [c for c in ORDER_ITEM_FEATURE_COLUMNS if c not in ("stay_period", "avg_spending_per_visitor")] + [
     "source_file"
@@ -38,21 +41,24 @@ def staging_rows(records: DataFrame) -> DataFrame:
 def ingest_order_files(spark: SparkSession, export_root: str, staging: str, checkpoint: str,
                        max_files_per_trigger: int | None = None):
     """Parse every new '.csv' export file once into the Parquet staging table
-    and stop when caught up. Spark's file sink commits each batch exactly
-    once, so reruns and restarts add no row and lose none. Returns the
-    finished query."""
-    stream = staging_rows(read_export_stream(spark, export_root, max_files_per_trigger))
+    and stop when caught up. Each batch appears in the table once and whole, so
+    reruns and restarts add no row and lose none. Returns the finished query."""
     q = (
-        stream.writeStream.format("parquet")
+        staging_rows(read_export_stream(spark, export_root, max_files_per_trigger))
+        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, staging, batch_id))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(staging)
+        .start()
     )
     q.awaitTermination()
     return q
 
 
+def read_staging(spark: SparkSession, staging: str) -> DataFrame:
+    """The staging table, in as few pieces as it is stored in."""
+    return read_batches(spark, staging).select(*STAGING_COLUMNS)
+
+
 def finish_order_item_features(staged: DataFrame) -> DataFrame:
     """The batch step after ingest: median fill, stay and spend, paid items."""
     items = staged.drop("source_file")
@@ -95,7 +101,27 @@ def maintain_current_orders(spark: SparkSession, export_root: str, table: str, c
 
 def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The current-orders table maintained by ``maintain_current_orders``."""
-    return latest_per_key(spark.read.parquet(table), ["order_seq"]).select(*C.CURRENT_ORDER_COLUMNS)
+    return latest_per_key(read_batches(spark, table), ["order_seq"]).select(*C.CURRENT_ORDER_COLUMNS)
+
+
+def compact_order_tables(spark: SparkSession, staging: str, current: str) -> DataFrame:
+    """Merge what many runs stored in the staging and current-orders tables, so
+    that readers open a few pieces however many weeks were ingested. Runs beside
+    ingest and readers, may stop anywhere and be repeated; no row changes.
+
+    Returns what the tables hold: table_name, source_file (of current orders, the
+    file of the latest record) and rows."""
+    merge_batches(spark, staging)
+    merge_batches(spark, current, lambda rows: latest_per_key(rows, ["order_seq"], keep_batch=True))
+    held = {
+        "staging": read_staging(spark, staging).select("source_file"),
+        "current": read_current_orders(spark, current).select(F.col("latest_file").alias("source_file")),
+    }
+    staged, orders = (
+        df.groupBy("source_file").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "source_file", "rows")
+        for name, df in held.items()
+    )
+    return staged.unionByName(orders)
 
 
 # --------------------------------------------------------------- hourly orders
@@ -204,55 +230,82 @@ def read_item_demand_sliding(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------- room sessions
 
 SESSION_GAP_SECONDS = 3600
-
-
-def _sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per room: a line at least ``gap_seconds`` after the previous
-    one starts a new session; a session ends ``gap_seconds`` after its last
-    line."""
-    numbered = assign_sessions(lines, "room_seq", "reg_date", [], gap_seconds, new_if_equal=True)
-    return numbered.groupBy("room_seq", "session_no").agg(
-        F.min("reg_date").alias("session_start"),
-        F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("reg_date")).alias("session_end"),
-        F.count_distinct("order_seq").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-    ).drop("session_no")
+SESSIONS = "room_seq int, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, lines bigint"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class RoomSessions(StatefulProcessor):
+    """The sessions of one room, kept as state: first and last line (in
+    microseconds), number of lines, and orders. New lines join the session they
+    fall into, begin one, or close the gap between two, however late they come."""
+
+    def __init__(self, gap_seconds: int):
+        self.gap = gap_seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getListState("sessions", "first bigint, last bigint, lines bigint, orders array<int>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        parts = [(first, last, lines, set(orders)) for first, last, lines, orders in self.stored.get()]
+        for batch in rows:
+            times = batch["reg_date"].to_numpy("datetime64[us]").astype("int64").tolist()
+            parts += [(t, t, 1, set() if pd.isna(o) else {int(o)}) for t, o in zip(times, batch["order_seq"], strict=True)]
+        sessions: list[tuple[int, int, int, set[int]]] = []
+        for first, last, lines, orders in sorted(parts, key=lambda p: p[:2]):
+            if sessions and first - sessions[-1][1] < self.gap:
+                before = sessions.pop()
+                first, last = before[0], max(before[1], last)
+                lines, orders = before[2] + lines, before[3] | orders
+            sessions.append((first, last, lines, orders))
+        self.stored.put([(first, last, lines, sorted(orders)) for first, last, lines, orders in sessions])
+        yield pd.DataFrame({
+            "room_seq": [key[0]] * len(sessions),
+            "session_start": pd.to_datetime([s[0] for s in sessions], unit="us"),
+            "session_end": pd.to_datetime([s[1] + self.gap for s in sessions], unit="us"),
+            "orders": [len(s[3]) for s in sessions],
+            "lines": [s[2] for s in sessions],
+        })
+
+    def close(self) -> None:
+        pass
 
 
 def room_sessions(spark: SparkSession, staging: str, table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None):
-    """Sessions of room-service activity per room from the staging stream.
+    """Sessions of room-service activity per room from the staging stream. A
+    line at least an hour after the previous one starts a new session; a session
+    ends an hour after its last line.
 
-    Each batch appends its lines under ``table/lines`` and recomputes the
-    sessions of the rooms it touched into ``table/sessions``, so a late line
-    that bridges two sessions merges them, whatever order files arrive in."""
-    lines_table = f"{table.rstrip('/')}/lines"
+    Rooms keep their sessions in the stream's state store (RocksDB), so a batch
+    reads the state of the rooms it has lines of and no stored history. It writes
+    those rooms' sessions under ``table/sessions``."""
     sessions_table = f"{table.rstrip('/')}/sessions"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(F.col("reg_date").isNotNull()).select("room_seq", "reg_date", "order_seq")
-        write_batch(lines, lines_table, batch_id)
-        touched = lines.select("room_seq").distinct()
-        everything = read_batches(spark, lines_table, before=batch_id + 1).drop("batch")
-        affected = _of_keys(everything, touched, ["room_seq"])
-        write_batch(_sessions(affected), sessions_table, batch_id)
-
     reader = spark.readStream.schema(spark.read.parquet(staging).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (
-        reader.parquet(staging)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    lines = reader.parquet(staging).where(F.col("reg_date").isNotNull()).select("room_seq", "reg_date", "order_seq")
+    sessions = lines.groupBy("room_seq").transformWithStateInPandas(
+        RoomSessions(SESSION_GAP_SECONDS), outputStructType=SESSIONS, outputMode="Update", timeMode="None"
     )
-    q.awaitTermination()
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, ROCKSDB)  # read when the stream starts
+    try:
+        q = (
+            sessions.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, sessions_table, batch_id))
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
     return q
 
 
 def read_room_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Sessions of each room as of the last batch that touched the room."""
-    s = spark.read.parquet(f"{table.rstrip('/')}/sessions")
+    s = read_batches(spark, f"{table.rstrip('/')}/sessions")
     last = s.groupBy("room_seq").agg(F.max("batch").alias("batch"))
     return _of_keys(s, last, ["room_seq", "batch"]).select("room_seq", "session_start", "session_end", "orders", "lines")
