@@ -48,6 +48,11 @@ def micros_of_day(c: Column | str) -> Column:
     return (F.hour(c) * 60 + F.minute(c)).cast("long") * 60_000_000 + seconds.cast("long")
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a time without zone."""
+    return F.unix_date(F.to_date(_col(c))).cast("long") * 86_400_000_000 + micros_of_day(c)
+
+
 def export_date_of(path: Column | str) -> Column:
     """Date of an export file: the eight digits after the last '_' of its name."""
     name = F.regexp_extract(_col(path), r"([^/]*)$", 1)

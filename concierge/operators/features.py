@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from concierge.functions.casts import epoch_micros
 from concierge.schemas import (
     FEATURE_VIEW_CREATED_TIME,
     FEATURE_VIEW_EVENT_TIME,
@@ -89,15 +90,19 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, entity_key: str
     output row each); none gives one row of null features.
 
     The newest t is found without pairing rows: distinct event times and
-    distinct lookups (key, ts) are unioned per key and one window carries
-    the last event time forward. Lookups repeating a key and time share one
-    answer, so copies collapse before the window; they are joined back, and
-    then to the feature rows at the chosen time."""
+    distinct lookups (key, ts) are unioned and a window carries the last event
+    time forward. Time is cut into ranges as long as the ttl, so that a busy key
+    spreads over many tasks: an answer lies in the lookup's range or in the one
+    before, whose last event time is carried over. Lookups repeating a key and
+    time share one answer, so copies collapse before the window; they are joined
+    back, and then to the feature rows at the chosen time."""
     fkey = view.key[0]
-    times = features.select(F.col(fkey).alias("_k"), F.col(view.event_time).alias("_t")).distinct()
-    asks = entities.select(F.col(entity_key).cast("bigint").alias("_k"), F.col(ts).alias("_t")).distinct()
-    marks = times.withColumn("_kind", F.lit(0))
-    w = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    time_range = F.floor(epoch_micros("_t") / (view.ttl_seconds * 1_000_000))
+    times = features.select(F.col(fkey).alias("_k"), F.col(view.event_time).alias("_t")).distinct().withColumn("_range", time_range)
+    asks = entities.select(F.col(entity_key).cast("bigint").alias("_k"), F.col(ts).alias("_t")).distinct().withColumn("_range", time_range)
+    carried_over = times.groupBy("_k", (F.col("_range") + 1).alias("_range")).agg(F.max("_t").alias("_t"))
+    marks = times.unionByName(carried_over).withColumn("_kind", F.lit(0))
+    w = Window.partitionBy("_k", "_range").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     carried = marks.unionByName(asks.withColumn("_kind", F.lit(1))).withColumn(
         "_seen", F.last(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(w)
     )

@@ -8,7 +8,6 @@ row each) and fitted models reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -202,24 +201,42 @@ def _assembler(cols: list[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep")
 
 
-def random_fourier_features(train: DataFrame, features: list[str], dims: int = 100, seed: int = SEED) -> SQLTransformer:
-    """Random Fourier features approximating an RBF kernel
-    exp(-gamma |x - y|^2) with gamma = 1 / (feature count x variance of all
-    feature values): z_j(x) = sqrt(2/D) cos(w_j . x + b_j), w ~ N(0, 2 gamma),
-    b ~ U[0, 2 pi]. Written as one SQL projection, so it runs in codegen and
-    saves with the pipeline."""
+def kernel_width(train: DataFrame, features: list[str]) -> float:
+    """gamma of the RBF kernel exp(-gamma |x - y|^2): one over the number of
+    features times the variance of all their values."""
     values = train.select(F.explode(F.array(*[F.col(c).cast("double") for c in features])).alias("v"))
     var = values.agg(F.var_pop("v")).first()[0] or 1.0
-    gamma = 1.0 / (len(features) * var) if var > 0 else 1.0
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-    scale = math.sqrt(2.0 / dims)
-    cols = []
-    for j in range(dims):
-        dot = " + ".join(f"({float(w[j, i])!r}) * CAST(`{c}` AS DOUBLE)" for i, c in enumerate(features))
-        cols.append(f"{scale!r} * cos({dot} + ({float(b[j])!r})) AS rff_{j}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
+    return 1.0 / (len(features) * var)
+
+
+def landmark_features(train: DataFrame, features: list[str], dims: int = 50, seed: int = SEED) -> list[SQLTransformer]:
+    """Features whose products approximate the RBF kernel (Nystroem's method):
+    the kernel between a row and up to ``dims`` landmarks drawn from the training
+    rows, multiplied by the inverse root of the landmarks' own kernel matrix. Both
+    steps are SQL projections, so they run in codegen and save with the pipeline."""
+    gamma = kernel_width(train, features)
+    points = train.select(*(F.col(c).cast("double").alias(c) for c in features)).dropna().distinct()
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), *features), *features).limit(dims).collect()
+    landmarks = np.array(drawn, dtype=float).reshape(-1, len(features))
+    kernel = np.exp(-gamma * ((landmarks[:, None] - landmarks[None]) ** 2).sum(axis=2))
+    values, vectors = np.linalg.eigh(kernel)
+    kept = values > 1e-10 * max(values.max(initial=0.0), 1.0)
+    root = vectors[:, kept] / np.sqrt(values[kept])
+
+    def near(point: np.ndarray) -> str:
+        distance = " + ".join(f"POWER(CAST(`{c}` AS DOUBLE) - ({float(p)!r}D), 2)" for c, p in zip(features, point, strict=True))
+        return f"EXP({-gamma!r}D * ({distance}))"
+
+    kernels = ", ".join(f"{near(point)} AS _near_{i}" for i, point in enumerate(landmarks))
+    sums = ", ".join(
+        " + ".join(f"({float(w)!r}D) * _near_{i}" for i, w in enumerate(column)) + f" AS kernel_{j}" for j, column in enumerate(root.T)
+    )
+    dropped = ", ".join(f"_near_{i}" for i in range(len(landmarks)))
+    return [
+        SQLTransformer(statement=f"SELECT *, {kernels} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT * EXCEPT ({dropped}), {sums} FROM __THIS__"),
+        _assembler([f"kernel_{j}" for j in range(root.shape[1])]),
+    ]
 
 
 def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label: str, n_train: int) -> Pipeline:
@@ -236,8 +253,7 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
     svm = LinearSVC(regParam=reg, standardization=False, maxIter=200, labelCol=label)
     if spec.kind == "svm_linear":
         return Pipeline(stages=[_assembler(features), svm])
-    rff = random_fourier_features(train, features, o.get("dims", 100))
-    return Pipeline(stages=[rff, _assembler([f"rff_{j}" for j in range(o.get("dims", 100))]), svm])
+    return Pipeline(stages=[*landmark_features(train, features, o.get("dims", 50)), svm])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

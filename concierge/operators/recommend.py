@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window, functions as F
 
-from concierge.functions.casts import micros_of_day
+from concierge.functions.casts import epoch_micros, micros_of_day
 from concierge.operators.quantiles import exact_quantile
 from concierge.workspace import checkpointed
 
@@ -81,8 +81,8 @@ def backtest(lines: DataFrame, k: int = 10, share: float = 0.8, **model) -> Data
     lists of ``k`` items come from the hotel's past lines alone, and hit when
     they hold an item that the guest orders there in the future. One row per hotel
     with cases; no paid orders give no rows."""
-    at = F.unix_date(F.to_date("reg_date")).cast("long") * 86_400_000_000 + micros_of_day("reg_date")
-    paid = checkpointed(paid_lines(lines).select("order_seq", *GUEST, "item_seq", "item_count", at.alias("at")))
+    at = epoch_micros("reg_date").alias("at")
+    paid = checkpointed(paid_lines(lines).select("order_seq", *GUEST, "item_seq", "item_count", at))
     end = exact_quantile(paid.select("order_seq", "at").distinct(), "at", share)
     past, future = (paid.where(f"at {than} {end or 0}") for than in ("<=", ">"))
     wanted = (

@@ -1,6 +1,8 @@
 """Feature view de-duplication and the point-in-time join."""
 
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -59,3 +61,21 @@ def test_snapshot_repeats_collapse(spark):
     twice = dedupe_feature_versions(rows.unionByName(rows), VIEW)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == 3
+
+
+def test_busy_key_spreads_over_time(spark):
+    """Nine tenths of the lookups name one key; the answers equal a plain search."""
+    draw = random.Random(6)
+    minute = lambda: draw.randrange(60 * 24 * 40)
+    at = lambda m: ts(1, 0) + dt.timedelta(minutes=m)
+    events = sorted({(1 if draw.random() < 0.8 else draw.randrange(2, 6), minute()) for _ in range(60)})
+    asks = [(i, 1 if i % 10 else draw.randrange(2, 8), minute()) for i in range(1500)]
+    asks += [(1500 + i, k, m + shift) for i, (k, m) in enumerate(events) for shift in [draw.choice([-1, 0, 1440, 1441])]]
+    features = spark.createDataFrame([(k, at(m), None, m) for k, m in events], feature_rows(spark).schema)
+    lookups = spark.createDataFrame([(i, k, at(m)) for i, k, m in asks], "lookup_id bigint, order_seq bigint, event_timestamp timestamp_ntz")
+    out = point_in_time_join(lookups, features, "order_seq", "event_timestamp", VIEW)
+    want = {i: max((e for key, e in events if key == k and m - 1440 <= e <= m), default=None) for i, k, m in asks}
+    assert {r.lookup_id: r.value for r in out.collect()} == want
+    # Rows are dealt to the window by key and time range, not by key alone.
+    assert "hashpartitioning(_k" in (plan := out._jdf.queryExecution().toString())
+    assert re.search(r"hashpartitioning\(_k#\w+, _range#\w+", plan)

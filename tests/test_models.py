@@ -1,6 +1,8 @@
 """Metrics, training rows, holdout split and request validation."""
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Observation, functions as F
 
 from concierge.operators import ml
@@ -175,3 +177,23 @@ def test_labelled_columns_by_name_or_inferred(spark, tmp_path):
     assert typed.where("Sex = ' female'").count() == 2
     inferred = read_training_csv(spark, path)
     assert dict(inferred.dtypes)["Age"] == "double" and inferred.first()["Name"] == 'Doe, "J" 0'
+
+
+def test_landmark_features_approximate_the_kernel(spark):
+    """Their products come closer to exact kernel values than those of twice as
+    many random Fourier features."""
+    draw = np.random.default_rng(0)
+    points = np.column_stack([draw.integers(1, 4, 400), draw.uniform(0, 80, 400), draw.gamma(1, 35, 400), draw.integers(0, 2, 400)])
+    rows = spark.createDataFrame([tuple(map(float, p)) for p in points], "Pclass double, Age double, Fare double, Sex double")
+    columns = ml.TRAINING_FEATURES
+    gamma = ml.kernel_width(rows, columns)
+    assert abs(gamma - 1 / (4 * points.var())) < 1e-12
+    stages = ml.landmark_features(rows, columns, dims=50)
+    out = PipelineModel(stages).transform(rows).collect()
+    x = np.array([[r[c] for c in columns] for r in out])
+    exact = np.exp(-gamma * ((x[:, None] - x[None]) ** 2).sum(axis=2))
+    made = np.array([r["features"].toArray() for r in out])
+    w, b = draw.normal(0, np.sqrt(2 * gamma), (4, 100)), draw.uniform(0, 2 * np.pi, 100)
+    random = np.sqrt(2 / 100) * np.cos(x @ w + b)
+    error = lambda f: np.abs(f @ f.T - exact).mean()
+    assert error(made) < 0.01 and error(made) < error(random) / 5
