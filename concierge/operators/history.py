@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from concierge.functions.casts import export_date_of
 from concierge.operators.current import typed_records
+from concierge.operators.orders import COMPLETE
 from concierge.schemas import ORDER_COLUMNS
 
 _STATE = [c for c in ORDER_COLUMNS if c != "order_seq"]
@@ -47,3 +48,29 @@ def merge_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Versions of the stored orders once ``records`` are known too."""
     known = stored.select("order_seq", F.inline("seen"), *_STATE)
     return order_versions(_one_per_date(known.unionByName(order_states(records))))
+
+
+def revenue_restatements(versions: DataFrame) -> DataFrame:
+    """How each hotel's weekly revenue changed after it was first reported: one
+    row per hotel, week and file date that changed its completed orders or their
+    summed price. Each version adds its order on the date it begins and takes it
+    back on the date it ends, so a date's change needs no earlier rows; totals run
+    over one row per hotel, week and date."""
+    counted = versions.where((F.col("status") == COMPLETE) & F.col("reg_date").isNotNull() & F.col("valid_from").isNotNull())
+    price = F.coalesce(F.col("order_price").cast("long"), F.lit(0))
+    moves = F.array(*(
+        F.struct(F.col(day).alias("reported_on"), F.lit(sign).alias("orders_change"), (price * sign).alias("revenue_change"))
+        for day, sign in (("valid_from", 1), ("valid_to", -1))
+    ))
+    week = F.to_date(F.date_trunc("week", "reg_date")).alias("week_start")
+    place = ["hotel_seq", "week_start"]
+    changes = (
+        counted.select("hotel_seq", week, F.explode(moves).alias("m")).select(*place, "m.*").where("reported_on is not null")
+        .groupBy(*place, "reported_on").agg(F.sum("orders_change").alias("orders_change"), F.sum("revenue_change").alias("revenue_change"))
+        .where("orders_change != 0 or revenue_change != 0")
+    )
+    so_far = Window.partitionBy(*place).orderBy("reported_on").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
+        *place, "reported_on", F.sum("orders_change").over(so_far).alias("orders"),
+        F.sum("revenue_change").over(so_far).alias("revenue"), "revenue_change",
+    )

@@ -310,7 +310,7 @@ class ModelStore:
             # No run recorded yet: the runs folder does not exist.
             return self.spark.createDataFrame([], RUNS_SCHEMA)
 
-    def next_versions(self) -> dict[str, int]:
+    def newest_versions(self) -> dict[str, int]:
         rows = self.runs().groupBy("model_name").agg(F.max("version").alias("v")).collect()
         return {r["model_name"]: r["v"] for r in rows}
 
@@ -351,7 +351,7 @@ def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experim
     train = split.where(~F.col("is_test")).persist()
     test = split.where(F.col("is_test")).persist()
     n_train = train.count()
-    versions = store.next_versions()
+    versions = store.newest_versions()
     now = dt.datetime.now().replace(microsecond=0)
     planned = []
     for i, spec in enumerate(grid, start=1):
@@ -429,3 +429,24 @@ def score_requests(conformed: DataFrame, store: ModelStore, model_name: str) ->
         "prediction",
         F.lit(f"{model_name}@{version}").alias("version"),
     )
+
+
+def compare_versions(conformed: DataFrame, store: ModelStore, model_name: str, serving: int, candidate: int) -> DataFrame:
+    """Where two saved versions answer differently, by ticket class and sex:
+    requests that would change sides, both mean probabilities and the largest
+    shift of one request. Repeated requests count once. Both models score the same
+    rows in one pass; neither is promoted."""
+    scored = where_computed(conformed, F.col("error").isNull()).distinct()
+    for name, version in (("serving", serving), ("candidate", candidate)):
+        scored = predict(store.load(model_name, version), scored).select(
+            *scored.columns, F.col("prediction").alias(f"{name}_survives"), F.col("survival_probability").alias(f"{name}_probability")
+        )
+    before, after = F.col("serving_survives"), F.col("candidate_survives")
+    return scored.groupBy("Pclass", "Sex").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(after > before).alias("to_survived"),
+        F.count_if(after < before).alias("to_died"),
+        F.avg("serving_probability").alias("serving_probability"),
+        F.avg("candidate_probability").alias("candidate_probability"),
+        F.max(F.abs(F.col("serving_probability") - F.col("candidate_probability"))).alias("largest_shift"),
+    )

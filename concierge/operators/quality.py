@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from concierge.functions.casts import export_date_of, to_int, to_timestamp
 from concierge.functions.contents import with_parsed_items
@@ -186,3 +186,25 @@ def order_consistency_checks(current: DataFrame) -> DataFrame:
     # Outer explode plus a filter: an inner explode's inferred filter would be
     # pushed below the contents parse and repeat it.
     return current.select("order_seq", F.explode_outer(flags).alias("rule")).where(F.col("rule").isNotNull())
+
+
+def snapshot_profile(snapshots: DataFrame, by: str = "run_date") -> DataFrame:
+    """Per snapshot and column: rows, nulls, exact number of different values,
+    and the mean of number columns. Values are counted per column and value first,
+    so that neither a long column nor a frequent value fills one task."""
+    columns = [f for f in snapshots.schema.fields if f.name != by]
+    number = lambda f: F.col(f.name).cast("double") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
+    cells = F.array(*(
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"), number(f).alias("number"))
+        for f in columns
+    ))
+    values = (
+        snapshots.select(by, F.explode(cells).alias("c")).select(by, "c.*").groupBy(by, "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("number").alias("total"))
+    )
+    return values.groupBy(by, "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.try_divide(F.sum("total"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")))).alias("mean"),
+    )

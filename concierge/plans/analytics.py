@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from concierge.operators import analytics as A, hotels as H, quality as Q, sketches as S
+from concierge.operators import analytics as A, hotels as H, quality as Q, segments, sketches as S
 from concierge.operators.recommend import recommend_items
 from concierge.plans import sql_parts
 from concierge.schemas import INTEGER_COLUMNS, TIMESTAMP_COLUMNS
@@ -83,6 +83,11 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.customer_order_summary(order_lines(spark, tables_dir))
 
 
+def guest_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five segments of guests by recency, frequency and spend."""
+    return segments.guest_segments(customer_order_summary(spark, tables_dir))
+
+
 def repeat_guest_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cohort retention of guests."""
     return A.repeat_guest_cohorts(order_latest_state(spark, tables_dir))

@@ -66,16 +66,27 @@ def train_from_labelled_csv(spark: SparkSession, path: str, store: ml.ModelStore
     return ml.run_predictions(split, store, ml.train_runs(spark, split, store, EXPERIMENT, grid, metric))
 
 
+def _trained_store(spark: SparkSession, tables_dir: str) -> ml.ModelStore:
+    """The model store, with the grid trained first when it holds no run yet."""
+    store = model_store(spark, tables_dir)
+    if store.runs().isEmpty():
+        ml.train_runs(spark, holdout_split(spark, tables_dir), store, EXPERIMENT)
+    return store
+
+
 def score_requests(spark: SparkSession, tables_dir: str, family: str = SERVING_FAMILY) -> DataFrame:
     """Score valid requests with the family's serving version; trains the
     grid first when the store holds no version yet."""
-    store = model_store(spark, tables_dir)
-    name = f"{EXPERIMENT}-{family}"
-    try:
-        store.serving_version(name)
-    except LookupError:
-        ml.train_and_promote(spark, holdout_split(spark, tables_dir), store, EXPERIMENT)
-    return ml.score_requests(conform_requests(spark, tables_dir), store, name)
+    store = _trained_store(spark, tables_dir)
+    return ml.score_requests(conform_requests(spark, tables_dir), store, f"{EXPERIMENT}-{family}")
+
+
+def model_release_comparison(spark: SparkSession, tables_dir: str, family: str = SERVING_FAMILY) -> DataFrame:
+    """Where the two newest versions of a family answer recorded requests
+    differently: the older one as if serving, the newer one as its successor."""
+    store, name = _trained_store(spark, tables_dir), f"{EXPERIMENT}-{family}"
+    newest = store.newest_versions()[name]
+    return ml.compare_versions(conform_requests(spark, tables_dir), store, name, newest - 1, newest)
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_order_history(spark, table)
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of each hotel's weekly revenue after its first report."""
+    return H.revenue_restatements(order_version_history(spark, tables_dir))
+
+
 _STATE = ", ".join(c for c in ORDER_COLUMNS if c != "order_seq")
 _GREATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "greatest(complete_date, refuse_date, check_date)", "contents", "status", *_STATE.split(", ")))
@@ -66,3 +71,21 @@ changes AS (
 SELECT order_seq, file_date AS valid_from,
        lead(file_date) OVER (PARTITION BY order_seq ORDER BY file_date NULLS FIRST) AS valid_to, {_STATE}
 FROM changes"""
+
+#: Revenue as of every file date, from all versions valid then, and where it changed.
+REVENUE_RESTATEMENTS_SQL = f"""WITH history AS ({ORDER_VERSION_HISTORY_SQL}),
+counted AS (
+  SELECT *, date_trunc('week', reg_date)::DATE AS week_start FROM history
+  WHERE status = 'COMPLETE' AND reg_date IS NOT NULL AND valid_from IS NOT NULL
+),
+dates AS (SELECT valid_from AS d FROM history UNION SELECT valid_to FROM history),
+totals AS (
+  SELECT w.hotel_seq, w.week_start, d, count(c.order_seq) AS orders, coalesce(sum(c.order_price), 0)::BIGINT AS revenue
+  FROM (SELECT DISTINCT hotel_seq, week_start FROM counted) w JOIN dates ON d IS NOT NULL
+  LEFT JOIN counted c ON c.hotel_seq IS NOT DISTINCT FROM w.hotel_seq AND c.week_start = w.week_start
+    AND c.valid_from <= d AND (c.valid_to > d OR c.valid_to IS NULL)
+  GROUP BY ALL
+)
+SELECT hotel_seq, week_start, d AS reported_on, orders, revenue, revenue - lag(revenue, 1, 0) OVER w AS revenue_change
+FROM totals WINDOW w AS (PARTITION BY hotel_seq, week_start ORDER BY d)
+QUALIFY orders <> lag(orders, 1, 0) OVER w OR revenue <> lag(revenue, 1, 0) OVER w"""

@@ -163,6 +163,34 @@ def test_training_after_an_observed_query(spark, tmp_path):
     assert runs.where("f1 > 0.9").count() >= 2
 
 
+def test_comparing_two_versions(spark, tmp_path):
+    """Equals both versions' own scores; swapping them swaps their columns."""
+    path, store = labelled_file(tmp_path), ml.ModelStore(spark, str(tmp_path / "store"))
+    forests = tuple(ml.RunSpec("randomforest", (("max_depth", str(d)),), "rf", {"trees": 3, "depth": d}) for d in (1, 4))
+    models.train_from_labelled_csv(spark, path, store, grid=forests)
+    name = f"{models.EXPERIMENT}-randomforest"
+    served = store.serving_version(name)
+    rows = [(i % 90, None, 1 + i % 3, float(i % 70), float(i % 40), i % 2, None if i % 9 else "age") for i in range(200)]
+    rows += rows[:50]  # retries
+    requests = spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, Pclass int, Age double, "
+                                           "Fare double, Sex int, error string")
+    found = {(r["Pclass"], r["Sex"]): r for r in ml.compare_versions(requests, store, name, 1, 2).collect()}
+    swapped = {(r["Pclass"], r["Sex"]): r for r in ml.compare_versions(requests, store, name, 2, 1).collect()}
+    own = [
+        {(r["request_id"], r["Pclass"], r["Age"], r["Fare"], r["Sex"]): (r["prediction"], r["survival_probability"])
+         for r in ml.predict(store.load(name, v), requests.where("error is null")).collect()} for v in (1, 2)
+    ]
+    for (pclass, sex), r in found.items():
+        pairs = [(own[0][k], own[1][k]) for k in own[0] if (k[1], k[4]) == (pclass, sex)]
+        assert r["requests"] == len(pairs)
+        assert r["to_survived"] == sum(a[0] < b[0] for a, b in pairs) and r["to_died"] == sum(a[0] > b[0] for a, b in pairs)
+        assert abs(r["largest_shift"] - max(abs(a[1] - b[1]) for a, b in pairs)) < 1e-12
+        assert abs(r["candidate_probability"] - sum(b[1] for _, b in pairs) / len(pairs)) < 1e-12
+        other = swapped[pclass, sex]
+        assert (other["to_died"], other["largest_shift"]) == (r["to_survived"], r["largest_shift"])
+    assert len(found) == 6 and store.serving_version(name) == served
+
+
 def test_unknown_metric_trains_nothing(spark, tmp_path):
     store = ml.ModelStore(spark, str(tmp_path / "store"))
     with pytest.raises(ValueError, match="metric"):

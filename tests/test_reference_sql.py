@@ -27,6 +27,7 @@ CASES = [
     (models, "survival_rate_by_class_sex"), (models, "serving_version"), (models, "best_run"), (models, "top_runs"),
     (models, "model_family_summary"), (models, "promotion_history"), (models, "registry_stage_conflicts"),
     (models, "training_serving_skew"), (order_history, "order_version_history"),
+    (order_history, "revenue_restatements"),
     (recommendations, "recommendation_training_set"),
 ]
 
