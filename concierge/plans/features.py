@@ -4,12 +4,13 @@ snapshots and answer point-in-time lookups."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import analytics as A, features as FV, orders
 from concierge.plans.orders import csv_records
-from concierge.sources.files import read_snapshots, write_snapshot
+from concierge.sources.files import read_feature_source, write_snapshot
 from concierge.sources.tables import read_table
 from concierge.workspace import run_dir
 from concierge.plans.orders import ORDER_ITEM_FEATURES_SQL
@@ -25,7 +26,37 @@ def order_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order feature view over every snapshot under one root."""
     root = run_dir(spark, "feature-source")
     publish_snapshot(spark, tables_dir, root, dt.date.today())
-    return FV.feature_view(read_snapshots(spark, root))
+    return FV.feature_view(read_feature_source(spark, root))
+
+
+@dataclass(frozen=True)
+class FeatureTable:
+    """A feature table stored in buckets of its key: its name in the session's
+    catalog and its folder."""
+
+    name: str
+    path: str
+    key: str = FV.ORDER_FEATURE_VIEW.key[0]
+    buckets: int = 64
+
+
+def publish_feature_table(spark: SparkSession, snapshots_root: str, table: FeatureTable) -> None:
+    """Publish the order feature view from every snapshot under a root, in
+    buckets: later joins and as-of lookups on the key need no shuffle of it."""
+    view = FV.feature_view(read_feature_source(spark, snapshots_root))
+    by_key = view.repartition(table.buckets, table.key)  # one file per bucket
+    by_key.write.bucketBy(table.buckets, table.key).sortBy(table.key).option("path", table.path).saveAsTable(table.name)
+
+
+def feature_table(spark: SparkSession, table: FeatureTable) -> DataFrame:
+    """A published feature table, also in a session whose catalog lacks it."""
+    if not spark.catalog.tableExists(table.name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(table.path).schema)
+        spark.sql(
+            f"CREATE TABLE {table.name} ({columns}) USING parquet CLUSTERED BY (`{table.key}`) SORTED BY (`{table.key}`) "
+            f"INTO {table.buckets} BUCKETS LOCATION '{table.path}'"
+        )
+    return spark.table(table.name)
 
 
 def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:

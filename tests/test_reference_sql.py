@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from concierge.plans import analytics, features, models, order_history, orders, recommendations
+from concierge.plans import analytics, features, models, order_history, order_keys, orders, recommendations
 from tests.reference import assert_same, duck
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
     (models, "survival_rate_by_class_sex"), (models, "serving_version"), (models, "best_run"), (models, "top_runs"),
     (models, "model_family_summary"), (models, "promotion_history"), (models, "registry_stage_conflicts"),
     (models, "training_serving_skew"), (order_history, "order_version_history"),
-    (order_history, "revenue_restatements"),
+    (order_history, "revenue_restatements"), (order_keys, "order_key_uniqueness"),
     (recommendations, "recommendation_training_set"),
 ]
 
