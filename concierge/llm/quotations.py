@@ -9,12 +9,14 @@ without its quotations. Everything is a built-in column function.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concierge.llm.tables import written
 
-#: Shorter lines ("Thanks!") are not looked up on their own.
+#: Shorter lines ("Thanks!") count only where nothing longer gives a link.
 LINE_LENGTH = 24
 MARKS = r"^(?:[\x20\t]*>)+"
 # Lines that announce a quotation, as mail programs write them.
@@ -41,25 +43,29 @@ def parse_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
-def _lines(text: Column) -> Column:
-    """The longer lines of a text."""
-    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), _normal), lambda line: F.length(line) >= LINE_LENGTH))
+def _lines(text: Column, least: int = 1) -> Column:
+    """The different lines of a text with ``least`` characters or more."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), _normal), lambda line: F.length(line) >= least))
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
     """``message_id``, ``level`` (0 for what the message itself says) and the
-    hashes of each text and of its longer lines: alone, and as ``in_context``
-    together with what the text quotes in turn."""
+    hashes of each text and of its lines: alone, and as ``in_context`` together
+    with what the text quotes in turn. ``short`` marks single short lines."""
     texts = F.concat(F.array(F.struct(F.lit(0).alias("level"), "text")), "quoted")
     below = lambda t: F.get(F.filter("texts", lambda other: other["level"] == t["level"] + 1), F.lit(0))["text"]
     each = (
         parsed.select("message_id", texts.alias("texts"))
         .select("message_id", F.explode(F.transform("texts", lambda t: F.struct(t["level"], t["text"], below(t).alias("below")))).alias("t"))
         .select("message_id", "t.level", _normal(F.col("t.text")).alias("text"), _lines(F.col("t.text")).alias("lines"),
-                _normal(F.col("t.below")).alias("below"), _lines(F.col("t.below")).alias("lines_below"))
+                _normal(F.col("t.below")).alias("below"), _lines(F.col("t.below"), LINE_LENGTH).alias("lines_below"))
         .filter("text != ''")
     )
-    part = lambda whole, *of: F.struct(F.xxhash64(*of).alias("passage"), F.lit(whole).alias("whole"), F.lit(len(of) > 1).alias("in_context"))
+
+    def part(whole: bool, *of: Column | str) -> Column:
+        short = F.lit(False) if whole else F.length(of[0]) < LINE_LENGTH
+        return F.struct(F.xxhash64(*of).alias("passage"), short.alias("short"), F.lit(whole).alias("whole"), F.lit(len(of) > 1).alias("in_context"))
+
     alone = F.concat(F.array(part(True, "text")), F.transform("lines", lambda line: part(False, line)))
     in_context = F.concat(
         F.array(part(True, "text", "below")), F.transform("lines", lambda line: part(False, line, "below")),
@@ -95,11 +101,12 @@ def _with_original(passages: DataFrame) -> DataFrame:
 
 def link_replies(parsed: DataFrame) -> DataFrame:
     """``message_id`` and ``reply_to`` for messages that quote an earlier one:
-    the nearest level that is found, a whole text before single lines. Of
+    the nearest level that is found, a whole text before single lines, and short
+    lines last. Of
     several messages with the same text, the one that also quotes the same is
     meant, else the latest."""
     found = _with_original(_passages(parsed.filter("message_id is not null")))
-    rank = F.struct("level", ~F.col("whole"), ~F.col("in_context"))
+    rank = F.struct("short", "level", ~F.col("whole"), ~F.col("in_context"))
     return (
         found.groupBy("message_id", "original").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
         .groupBy("message_id").agg(F.min_by("original", F.struct("rank", -F.col("n"), -F.col("original"))).alias("reply_to"))
@@ -114,21 +121,22 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     ``messages`` needs message_id and text; other columns are ignored. A
     message that quotes nothing known begins a conversation; a null text is
-    empty. A message without an id stays alone, with null ids. Repeated rows
-    stay repeated."""
+    empty, and texts may be of any length. A message without an id stays alone,
+    with null ids. Repeated rows stay repeated."""
     parsed = written(parse_quotations(messages), "quotations")
     replies = written(link_replies(parsed), "reply-links")
-    # Each step doubles how far up a message looks.
-    up = replies.select("message_id", F.col("reply_to").alias("root"), F.lit(1).alias("depth"))
-    while True:
-        above = up.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        up = written(up.join(above, "root", "left").select(
-            "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
-        ), "reply-roots")
-        if not up.filter("moved").limit(1).count():
-            break
-        up = up.drop("moved")
+    # Each step doubles how far up a message looks. Only those whose furthest
+    # message so far is itself a reply (``up``) take part in the next one.
+    answered = replies.select(F.col("message_id").alias("root"), F.lit(True).alias("up"))
+    first = replies.withColumnRenamed("reply_to", "root").join(answered, "root", "left")
+    steps = [written(first.select("message_id", "root", F.lit(1).alias("depth"), F.coalesce("up", F.lit(False)).alias("up")), "reply-roots")]
+    while not (moving := steps[-1].filter("up")).isEmpty():
+        known = reduce(DataFrame.unionByName, [*(s.filter("not up") for s in steps), moving])
+        above = known.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("up").alias("still"))
+        further = moving.drop("up").join(above, "root")
+        steps.append(written(further.select("message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+                                            F.col("still").alias("up")), "reply-roots"))
+    up = reduce(DataFrame.unionByName, [s.filter("not up").drop("up") for s in steps])
     return parsed.join(up, "message_id", "left").join(replies, "message_id", "left").select(
         "message_id", F.coalesce("root", "message_id").alias("conversation_id"), "reply_to",
         F.coalesce("depth", F.lit(0)).alias("depth"), "text",

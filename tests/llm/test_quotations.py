@@ -1,3 +1,5 @@
+import random
+
 from concierge.llm.quotations import build_conversations
 
 # These messages are made up for the tests.
@@ -64,3 +66,29 @@ def test_a_common_passage_over_many_ranges(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert all(r["conversation_id"] == r["message_id"] // 10 * 10 for r in found)
+
+
+def test_short_lines_link_where_nothing_longer_does(spark):
+    # Made up for the test: replies that quote one short line of a longer message.
+    rows = [
+        (1, "Hello all\nIs the pool open?\nAnd when does breakfast begin on Sundays?"), (2, "The gym is closed\nThank you"),
+        (3, "> Is the pool open?\nYes, until ten."), (4, "> Thank you\n> And when does breakfast begin on Sundays?\nAt seven."),
+        (5, "> Thank you\nYou are welcome."), (6, "x" * 300_000), (7, "> " + "x" * 300_000 + "\nLong indeed."),
+    ]
+    found = build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in found} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: None, 7: 6}
+
+
+def test_random_replies_equal_a_plain_walk(spark):
+    """Every message is different and quotes one earlier one, or none."""
+    draw, said, parent = random.Random(11), {}, {}
+    for i in range(400):
+        parent[i] = draw.choice([None, *range(max(0, i - 8), i)]) if i else None
+        said[i] = f"remark number {i} about {draw.random()}"
+    rows = [(i, said[i] if parent[i] is None else f"> {said[parent[i]]}\n{said[i]}") for i in said]
+    want = {}
+    for i in said:
+        above = want.get(parent[i])
+        want[i] = (above[0], parent[i], above[2] + 1) if above else (i, None, 0)
+    found = build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: (r["conversation_id"], r["reply_to"], r["depth"]) for r in found} == want
