@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concierge.operators import recommend
+from concierge.operators.ml import ModelStore
+from concierge.operators.ranking import train_ranking
 from concierge.plans import sql_parts
 from concierge.plans.orders import order_lines
+from concierge.workspace import stable_dir
 
 
 def recommendation_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,6 +17,12 @@ def recommendation_training_set(spark: SparkSession, tables_dir: str) -> DataFra
     return recommend.training_rows(order_lines(spark, tables_dir))
 
 
+def train_recommendation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and register the menu ranking; every later order's menu, ranked."""
+    store = ModelStore(spark, stable_dir(spark, "menu-ranking", tables_dir))
+    return train_ranking(recommendation_training_set(spark, tables_dir), store)
+
+
 def recommender_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel, how often recommendations and bestsellers hit later orders."""
     return recommend.backtest(order_lines(spark, tables_dir))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from concierge.operators import recommend
+from concierge.operators.ml import ModelStore
 from concierge.operators.quantiles import exact_quantile
+from concierge.operators.ranking import train_ranking
 
 LINES = "order_seq int, hotel_seq int, customer_seq int, item_seq int, item_count int, order_price int, reg_date timestamp_ntz"
 START = dt.datetime(2024, 1, 1)
@@ -73,6 +75,37 @@ def test_the_future_does_not_leak(spark):
     assert cases == 40 and model_hits > bestseller_hits + 10
 
 
+def test_ranking_of_menus(spark, tmp_path):
+    """Made-up guests who mostly repeat themselves, on menus with bestsellers."""
+    draw = np.random.default_rng(9)
+    orders = []
+    for _ in range(700):
+        guest = int(draw.integers(0, 30))
+        item = guest % 12 if draw.random() < 0.6 else int(draw.zipf(1.6)) % 12
+        orders.append((1 + guest % 2, guest, {item}))
+    store = ModelStore(spark, str(tmp_path / "store"))
+    rows = recommend.training_rows(lines_of(spark, orders)).checkpoint()
+    ranked = [r.asDict() for r in train_ranking(rows, store).collect()]
+    counts = {(r["order_seq"], r["item_seq"]): r["item_orders"] for r in rows.collect()}
+    by_order = {}
+    for r in ranked:
+        by_order.setdefault(r["order_seq"], []).append(r)
+    assert len(by_order) == 700 - 2 - math.ceil(0.8 * 698)
+
+    def right(score):  # share of pairs with the ordered item first
+        pairs = [(score(a), score(b)) for menu in by_order.values() for a in menu if a["ordered"] for b in menu if not b["ordered"]]
+        return sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)
+
+    assert right(lambda r: r["score"]) > right(lambda r: counts[r["order_seq"], r["item_seq"]]) + 0.05
+    for menu in by_order.values():
+        menu.sort(key=lambda r: (-r["score"], r["item_seq"]))
+        assert [r["position"] for r in menu] == list(range(1, len(menu) + 1))
+    assert {r["version"] for r in ranked} == {"room-service-menu_ranking@1"} and all(0 <= r["score"] <= 1 for r in ranked)
+    again = {r["version"] for r in train_ranking(rows, store).select("version").distinct().collect()}
+    assert again == {"room-service-menu_ranking@2"} and store.serving_version("room-service-menu_ranking") == (2, "production")
+    assert train_ranking(rows.where("false"), store).count() == 0
+
+
 def test_backtest_without_orders(spark):
     assert found(recommend.backtest(lines_of(spark, []))) == {}
     unpaid = lines_of(spark, [(1, 1, {1})]).withColumn("order_price", F.lit(0))
