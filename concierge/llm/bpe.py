@@ -44,6 +44,7 @@ class BpeModel:
     pair_ids: np.ndarray  # id of the merged pair
     token_bytes: tuple[bytes, ...]
     special: dict[str, int]
+    joined: np.ndarray  # by first byte << 8 | second: whether any token holds the two in a row
 
     @classmethod
     def read(cls, path: str) -> BpeModel:
@@ -62,17 +63,29 @@ class BpeModel:
         order = np.argsort(keys)
         ids = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         byte_ids = np.array([vocab[c] for c, _ in sorted(to_byte.items(), key=lambda x: x[1])], dtype=np.int64)
-        return cls(byte_ids, keys[order], order, ids[order], tuple(tokens), special)
+        joined = np.zeros(1 << 16, bool)
+        for token in tokens:
+            data = np.frombuffer(token, np.uint8).astype(np.int64)
+            joined[data[:-1] << 8 | data[1:]] = True
+        return cls(byte_ids, keys[order], order, ids[order], tuple(tokens), special, joined)
 
 
 def merge_words(model: BpeModel, words: list[bytes]) -> list[bytes]:
     """The token ids of each (non-empty) word, as little-endian unsigned
-    32-bit integers."""
+    32-bit integers.
+
+    Bytes that no token holds in a row never merge, so words are merged in parts
+    between them. Without that, a pass over a very long word would settle only one
+    of its pairs."""
     if not words:
         return []
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    symbols = model.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    word = np.repeat(np.arange(len(words)), lengths)
+    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    symbols = model.byte_ids[data]
+    owner = np.repeat(np.arange(len(words)), lengths)
+    first = np.append(True, (owner[1:] != owner[:-1]) | ~model.joined[data[:-1] << 8 | data[1:]])
+    owner = owner[first]
+    word = np.cumsum(first) - 1  # the part that each symbol is in
     done: list[tuple[np.ndarray, np.ndarray]] = []
     while len(symbols):
         keys = symbols[:-1] << 32 | symbols[1:]
@@ -97,7 +110,7 @@ def merge_words(model: BpeModel, words: list[bytes]) -> list[bytes]:
         symbols, word = symbols[keep], word[keep]
     word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
     ids = symbols[np.argsort(word, kind="stable")].astype("<u4").tobytes()
-    ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+    ends = (4 * np.cumsum(np.bincount(owner[word], minlength=len(words)))).tolist()
     return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
@@ -191,7 +204,8 @@ def slices(texts: list[str], size: int = 4_000_000) -> Iterator[slice]:
 def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian unsigned 32-bit) and ``decoded``, the
     text that those ids decode to, for each row of ``docs`` (columns doc_id
-    and text; others are ignored). A null or empty text has no ids."""
+    and text; others are ignored). A null or empty text has no ids; repeated rows
+    are encoded each; an empty table gives no rows."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,7 +220,8 @@ def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, model: BpeModel) -> DataFrame:
-    """Token count and SHA-256 of the ids and of the decoded text per row."""
+    """Token count and SHA-256 of the ids and of the decoded text per row, with
+    the same rules as ``encode_texts``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -43,3 +43,11 @@ def test_any_text_round_trips(bpe_path, bpe_model):
 
 def test_empty_table(make_docs, bpe_model):
     assert encoding_digests(make_docs([]), bpe_model).count() == 0
+
+
+def test_very_long_words(bpe_path, bpe_model):
+    """Without blanks, as in encoded data or some scripts."""
+    library, own, draw = Tokenizer.from_file(bpe_path), Encoder(bpe_model), np.random.default_rng(1)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCdef0123+/", "中文字符的长句子没有空格", "ab"):
+        text = "".join(draw.choice(list(letters), 40_000))
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
