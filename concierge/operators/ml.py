@@ -17,13 +17,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from concierge.functions.contents import first_char, is_one_json_value, STRICT_JSON
 from concierge.operators.rows import where_computed
 from concierge.operators.sketches import seeded_uniform
 from concierge.schemas import TRAINING_FEATURES, TRAINING_LABEL
+from concierge.sources.files import exists
 
 # Fixed codes for the sex column: exact, case- and space-sensitive.
 SEX_CODES = {"male": 0, "female": 1}
@@ -304,11 +304,9 @@ class ModelStore:
         self.runs_path = f"{self.root}/runs"
 
     def runs(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
-        except AnalysisException:
-            # No run recorded yet: the runs folder does not exist.
+        if not exists(self.spark, self.runs_path):  # no run recorded yet
             return self.spark.createDataFrame([], RUNS_SCHEMA)
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
     def newest_versions(self) -> dict[str, int]:
         rows = self.runs().groupBy("model_name").agg(F.max("version").alias("v")).collect()

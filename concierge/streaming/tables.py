@@ -59,10 +59,12 @@ def read_batches(spark: SparkSession, table: str, before: int | None = None) ->
             return base
         paths = [f"{table}/{BATCH_COL}={n}" for n in newer]
         return base.unionByName(spark.read.schema(base.schema).option("basePath", table).parquet(*paths))
+    if not _numbers(spark, table, BATCH_COL):
+        return None
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
-        # No batch written yet: the folder does not exist.
+        # Batches without rows, partitioned by a column, hold no file to read a schema from.
         return None
     if before is not None:
         df = df.where(F.col(BATCH_COL) < before)
