@@ -4,6 +4,7 @@ Spark results as multisets of rows."""
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -30,13 +31,17 @@ def rows_of(values):
     return sorted((tuple(_norm(x) for x in r) for r in values), key=repr)
 
 
+def _near(a, b):
+    """Equal but for floats that were rounded to either side of a tie."""
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6) for x, y in zip(a, b, strict=True))
+
+
 def assert_same(spark_df, con, sql):
     rel = con.sql(sql)
     assert spark_df.columns == rel.columns
-    got, want = rows_of(spark_df.collect()), rows_of(rel.fetchall())
-    if got != want:
-        only_spark = set(got) - set(want)
-        only_duck = set(want) - set(got)
+    got, want = Counter(rows_of(spark_df.collect())), Counter(rows_of(rel.fetchall()))
+    only_spark, only_duck = (sorted((a - b).elements(), key=repr) for a, b in ((got, want), (want, got)))
+    if len(only_spark) != len(only_duck) or not all(map(_near, only_spark, only_duck)):
         raise AssertionError(
-            f"{len(got)} vs {len(want)} rows; spark only {list(only_spark)[:3]}; reference only {list(only_duck)[:3]}"
+            f"{got.total()} vs {want.total()} rows; spark only {only_spark[:3]}; reference only {only_duck[:3]}"
         )
