@@ -182,7 +182,7 @@ def repeated_runs(
                 rows.append((key, *found[0], 1, window))
                 # Repeats within the batch are settled: no body to compare.
                 settled = found[1:] if w.keep_first or len(found) == 1 else found
-                rows.extend((d * 1_000_003 + at, d, at, 1, None) for d, at in settled)
+                rows.extend((hash((d, at)), d, at, 1, None) for d, at in settled)  # fits 64 bits, whatever the id
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],

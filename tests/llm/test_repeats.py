@@ -70,6 +70,13 @@ def test_removed_parts_equal_brute_force(make_docs, monkeypatch, crowded):
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in windows) == list(brute_windows(texts, 35))
 
 
+def test_crowded_windows_of_documents_with_large_ids(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 2)
+    texts, first = corpus(4), 1 << 60
+    rows = remove_repeated_strings(make_docs(texts, first), 100).collect()
+    assert sorted((r[0] - first, bytes(r[1]), *r[2:]) for r in rows) == list(brute_strings(texts, 100))
+
+
 def test_repeated_rows_missing_ids_and_no_rows(make_docs, spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = make_docs([text]).union(make_docs([text])).union(spark.createDataFrame([(None, text, 1, "", 1)], make_docs([]).schema))
