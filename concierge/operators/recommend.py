@@ -3,6 +3,8 @@ factorisation (MLlib ALS) over how much of each item each guest ordered."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -11,6 +13,12 @@ from concierge.operators.quantiles import exact_quantile
 from concierge.workspace import checkpointed
 
 GUEST = ["hotel_seq", "customer_seq"]
+#: Orders of a hotel whose menus one task lays out at a time.
+BLOCK = 1000
+TRAINING_COLUMNS = {
+    "order_seq": "int", "item_seq": "int", "hotel_seq": "int", "customer_seq": "int", "reg_date": "timestamp_ntz", "ordered": "boolean",
+    "hotel_orders": "long", "item_orders": "long", "guest_item_orders": "long", "guest_orders": "long",
+}
 
 
 def guest_item_strength(lines: DataFrame) -> DataFrame:
@@ -125,25 +133,72 @@ def _with_earlier(rows: DataFrame, keys: list[str], counted: str, name: str) ->
     )
 
 
+def _known_before(orders: DataFrame, who: list[str]) -> DataFrame:
+    """Per block of orders after a hotel's first, how many orders of earlier blocks
+    hold each item: of all guests, or of each one in the block if ``who`` names the guest."""
+    place = ["hotel_seq", *who]
+    sums = orders.select(*place, "block", F.explode("items").alias("item_seq")).groupBy(*place, "block", "item_seq").count()
+    blocks = orders.where("block > 0").select(*place, F.col("block").alias("_later")).distinct()
+    before = sums.join(blocks, place).where("block < _later").groupBy(*place, "_later", "item_seq").agg(F.sum("count").alias("n"))
+    guest = F.col("customer_seq") if who else F.lit(None).cast("int").alias("customer_seq")
+    return before.select(F.col("hotel_seq").alias("hotel"), F.col("_later").alias("later"), guest, "item_seq", "n")
+
+
+def _earlier_in_block(held: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Per order (row) and item, how many orders hold the item that agree in all
+    ``keys`` but the last, the time, and are earlier."""
+    order = np.lexsort(keys[::-1])
+    sums = np.vstack([np.zeros((1, held.shape[1]), np.int64), np.cumsum(held[order], axis=0)])
+
+    def first(columns: tuple[np.ndarray, ...]) -> np.ndarray:
+        """Where the run of equals that each sorted row belongs to begins."""
+        begins = np.arange(len(order)) == 0
+        for c in columns:
+            begins[1:] |= c[order][1:] != c[order][:-1]
+        return np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
+
+    counts = np.empty_like(held)
+    counts[order] = sums[first(keys)] - sums[first(keys[:-1])]
+    return counts
+
+
+def _menus_of_block(orders: pa.Table, known: pa.Table) -> pa.Table:
+    """Every order of a block against its menu; ``known`` is what earlier blocks sold."""
+    at, guests = orders["reg_date"].cast(pa.int64()).to_numpy(), orders["customer_seq"].to_numpy()
+    lists = orders["items"].combine_chunks()
+    sold, sold_before = lists.flatten().to_numpy(), known["item_seq"].to_numpy()
+    items = np.union1d(sold, sold_before)
+    held = np.zeros((len(at), len(items)), np.int64)
+    held[np.repeat(np.arange(len(at)), lists.value_lengths().to_numpy()), np.searchsorted(items, sold)] = 1
+    item_orders, guest_item_orders = _earlier_in_block(held, at), _earlier_in_block(held, guests, at)
+    n, column = known["n"].to_numpy(), np.searchsorted(items, sold_before)
+    everyone = known["customer_seq"].is_null().to_numpy()
+    item_orders[:, column[everyone]] += n[everyone]
+    if not everyone.all():
+        names = np.unique(guests)
+        before = np.zeros((len(names), len(items)), np.int64)
+        before[np.searchsorted(names, known["customer_seq"].filter(known["customer_seq"].is_valid()).to_numpy()), column[~everyone]] = n[~everyone]
+        guest_item_orders += before[np.searchsorted(names, guests)]
+    row, item = np.nonzero(item_orders)
+    orders = orders.select(["order_seq", "hotel_seq", "customer_seq", "reg_date", "hotel_orders", "guest_orders"]).take(pa.array(row))
+    found = {"item_seq": items[item].astype(np.int32), "ordered": held[row, item] == 1,
+             "item_orders": item_orders[row, item], "guest_item_orders": guest_item_orders[row, item]}
+    return pa.table({name: found[name] if name in found else orders[name] for name in TRAINING_COLUMNS})
+
+
 def training_rows(lines: DataFrame) -> DataFrame:
     """One row per paid order and item of its menu (what earlier orders at the
     hotel held), with ``ordered`` as the label and counts of earlier orders:
-    at the hotel, with the item, with the item by this guest, by this guest."""
-    order = ["order_seq", "hotel_seq", "customer_seq", "reg_date"]
-    held = paid_lines(lines).select(*order, "item_seq").distinct()
-    orders = held.select(*order).distinct().withColumns({"day": F.to_date("reg_date"), "time": micros_of_day("reg_date"), "one": F.lit(1)})
+    at the hotel, with the item, with the item by this guest, by this guest.
+
+    A hotel's orders are counted in blocks of ``BLOCK``, in order of time. Only
+    orders and what earlier blocks sold are shuffled; menus, which are many times
+    as large, are laid out where the rows are returned."""
+    held = paid_lines(lines).groupBy("order_seq", "hotel_seq", "customer_seq", "reg_date").agg(F.collect_set("item_seq").alias("items"))
+    orders = checkpointed(held).withColumns({"day": F.to_date("reg_date"), "time": micros_of_day("reg_date"), "one": F.lit(1)})
     orders = _with_earlier(orders, ["hotel_seq"], "one", "hotel_orders")
-    orders = _with_earlier(orders, ["customer_seq"], "one", "guest_orders")
-    menu = held.groupBy("hotel_seq", "item_seq").agg(F.min("reg_date").alias("since"))
-    # Orders that bring an item to the menu are counted here and leave below.
-    rows = (
-        orders.join(menu, "hotel_seq").where(F.col("since") <= F.col("reg_date"))
-        .join(held.select("order_seq", "item_seq", F.lit(1).alias("_held")), ["order_seq", "item_seq"], "left")
-        .withColumn("held", F.coalesce("_held", F.lit(0)))
-    )
-    rows = _with_earlier(rows, ["hotel_seq", "item_seq"], "held", "item_orders")
-    rows = _with_earlier(rows, ["hotel_seq", "item_seq", "customer_seq"], "held", "guest_item_orders")
-    return rows.where(F.col("since") < F.col("reg_date")).select(
-        "order_seq", "item_seq", "hotel_seq", "customer_seq", "reg_date", (F.col("held") == 1).alias("ordered"),
-        "hotel_orders", "item_orders", "guest_item_orders", "guest_orders",
-    )
+    orders = _with_earlier(orders, ["customer_seq"], "one", "guest_orders").drop("day", "time", "one")
+    orders = checkpointed(orders.withColumn("block", F.expr(f"hotel_orders div {BLOCK}")))
+    known = _known_before(orders, []).unionByName(_known_before(orders, ["customer_seq"]))
+    schema = ", ".join(f"{name} {kind}" for name, kind in TRAINING_COLUMNS.items())
+    return orders.groupBy("hotel_seq", "block").cogroup(known.groupBy("hotel", "later")).applyInArrow(_menus_of_block, schema)

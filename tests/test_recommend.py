@@ -118,6 +118,29 @@ def test_orders_within_a_second_are_in_order(spark):
     assert [(r["order_seq"], r["hotel_orders"], r["guest_item_orders"]) for r in counts] == [(1, 1, 1), (2, 2, 2)]
 
 
+@pytest.mark.parametrize("block", [recommend.BLOCK, 7])
+def test_training_rows_equal_loops(spark, monkeypatch, block):
+    """Made-up orders, some at the same time, in one block and in many."""
+    monkeypatch.setattr(recommend, "BLOCK", block)
+    draw = np.random.default_rng(2)
+    orders = [(int(draw.integers(1, 4)), int(draw.integers(1, 9)), {int(i) for i in draw.integers(1, 12, 3)}) for _ in range(150)]
+    at = [START + dt.timedelta(hours=int(h)) for h in draw.integers(0, 60, 150)]
+    lines = [(n, h, g, i, 1, 5000, at[n]) for n, (h, g, items) in enumerate(orders) for i in items]
+    wanted = []
+    for n, (hotel, guest, items) in enumerate(orders):
+        before = [o for k, o in enumerate(orders) if at[k] < at[n]]
+        there = [o for o in before if o[0] == hotel]
+        for i in {i for o in there for i in o[2]}:
+            holding = [o for o in there if i in o[2]]
+            wanted.append((n, i, hotel, guest, at[n], i in items, len(there), len(holding), sum(o[1] == guest for o in holding),
+                           sum(o[1] == guest for o in before)))
+    result = recommend.training_rows(spark.createDataFrame(lines + lines[:20], LINES))
+    assert sorted(map(tuple, result.collect())) == sorted(wanted)
+    # Rows of menus are never sent on: no exchange lies above their making.
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert plan.startswith("FlatMapCoGroupsInArrow")
+
+
 @pytest.mark.parametrize("share", [0.0, 0.1, 0.5, 0.8, 0.95, 1.0])
 def test_exact_quantile(spark, share):
     draw = np.random.default_rng(7)
