@@ -55,3 +55,28 @@ def room_sessions(lines: DataFrame, gap_seconds: int = 3600) -> DataFrame:
         F.count_distinct("order_seq").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     ).drop("session_no")
+
+
+def session_parts(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """What ``lines`` alone show of each room's sessions, day by day: room_seq,
+    the first and last reg_date, the orders (as an array) and lines."""
+    times = lines.where(F.col("reg_date").isNotNull()).groupBy("room_seq", "reg_date").agg(
+        F.collect_set("order_seq").alias("orders"), F.count(F.lit(1)).alias("lines")
+    )
+    parts = times.select("room_seq", F.to_date("reg_date").alias("day"), F.col("reg_date").alias("first"), F.col("reg_date").alias("last"), "orders", "lines")
+    return joined_parts(parts, ["room_seq", "day"], gap_seconds).drop("day")
+
+
+def joined_parts(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Parts of sessions with the same ``keys``, joined where less than
+    ``gap_seconds`` lie between them. Parts may overlap."""
+    by_time = Window.partitionBy(*keys).orderBy("first", "last")
+    until = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(_gap_seconds(until, F.col("first")) < gap_seconds, 0).otherwise(1)
+    numbered = parts.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.array_distinct(F.flatten(F.collect_list("orders"))).alias("orders"), F.sum("lines").alias("lines"),
+    ).drop("_session")

@@ -7,13 +7,10 @@ streaming and batch give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from concierge.operators import current as C, orders as O
+from concierge.operators.sessions import joined_parts, session_parts
 from concierge.schemas import ORDER_ITEM_FEATURE_COLUMNS, RAW_ORDER_SCHEMA
 from concierge.sources.files import ORDER_CSV, scanned_file
 from concierge.streaming.tables import append_batch, latest_per_key, merge_batches, read_batches, write_batch
@@ -230,44 +227,6 @@ def read_item_demand_sliding(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------- room sessions
 
 SESSION_GAP_SECONDS = 3600
-SESSIONS = "room_seq int, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, lines bigint"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class RoomSessions(StatefulProcessor):
-    """The sessions of one room, kept as state: first and last line (in
-    microseconds), number of lines, and orders. New lines join the session they
-    fall into, begin one, or close the gap between two, however late they come."""
-
-    def __init__(self, gap_seconds: int):
-        self.gap = gap_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stored = handle.getListState("sessions", "first bigint, last bigint, lines bigint, orders array<int>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        parts = [(first, last, lines, set(orders)) for first, last, lines, orders in self.stored.get()]
-        for batch in rows:
-            times = batch["reg_date"].to_numpy("datetime64[us]").astype("int64").tolist()
-            parts += [(t, t, 1, set() if pd.isna(o) else {int(o)}) for t, o in zip(times, batch["order_seq"], strict=True)]
-        sessions: list[tuple[int, int, int, set[int]]] = []
-        for first, last, lines, orders in sorted(parts, key=lambda p: p[:2]):
-            if sessions and first - sessions[-1][1] < self.gap:
-                before = sessions.pop()
-                first, last = before[0], max(before[1], last)
-                lines, orders = before[2] + lines, before[3] | orders
-            sessions.append((first, last, lines, orders))
-        self.stored.put([(first, last, lines, sorted(orders)) for first, last, lines, orders in sessions])
-        yield pd.DataFrame({
-            "room_seq": [key[0]] * len(sessions),
-            "session_start": pd.to_datetime([s[0] for s in sessions], unit="us"),
-            "session_end": pd.to_datetime([s[1] + self.gap for s in sessions], unit="us"),
-            "orders": [len(s[3]) for s in sessions],
-            "lines": [s[2] for s in sessions],
-        })
-
-    def close(self) -> None:
-        pass
 
 
 def room_sessions(spark: SparkSession, staging: str, table: str, checkpoint: str,
@@ -276,36 +235,28 @@ def room_sessions(spark: SparkSession, staging: str, table: str, checkpoint: str
     line at least an hour after the previous one starts a new session; a session
     ends an hour after its last line.
 
-    Rooms keep their sessions in the stream's state store (RocksDB), so a batch
-    reads the state of the rooms it has lines of and no stored history. It writes
-    those rooms' sessions under ``table/sessions``."""
+    Each batch stores the parts of sessions that its own lines form under
+    ``table/sessions`` and reads nothing that is stored. Parts join however late
+    a line comes, so readers put them together."""
     sessions_table = f"{table.rstrip('/')}/sessions"
     reader = spark.readStream.schema(spark.read.parquet(staging).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(staging).where(F.col("reg_date").isNotNull()).select("room_seq", "reg_date", "order_seq")
-    sessions = lines.groupBy("room_seq").transformWithStateInPandas(
-        RoomSessions(SESSION_GAP_SECONDS), outputStructType=SESSIONS, outputMode="Update", timeMode="None"
+    q = (
+        reader.parquet(staging)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_batch(session_parts(batch, SESSION_GAP_SECONDS), sessions_table, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)  # read when the stream starts
-    try:
-        q = (
-            sessions.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, sessions_table, batch_id))
-            .outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-    finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+    q.awaitTermination()
     return q
 
 
 def read_room_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Sessions of each room as of the last batch that touched the room."""
-    s = read_batches(spark, f"{table.rstrip('/')}/sessions")
-    last = s.groupBy("room_seq").agg(F.max("batch").alias("batch"))
-    return _of_keys(s, last, ["room_seq", "batch"]).select("room_seq", "session_start", "session_end", "orders", "lines")
+    """Sessions of each room over all batches."""
+    whole = joined_parts(read_batches(spark, f"{table.rstrip('/')}/sessions"), ["room_seq"], SESSION_GAP_SECONDS)
+    return whole.select(
+        "room_seq", F.col("first").alias("session_start"), F.timestamp_add("SECOND", F.lit(SESSION_GAP_SECONDS), "last").alias("session_end"),
+        F.size("orders").cast("bigint").alias("orders"), "lines",
+    )

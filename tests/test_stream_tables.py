@@ -1,10 +1,12 @@
-"""Batch-keyed tables, their merging, and room sessions kept as stream state."""
+"""Batch-keyed tables, their merging, and room sessions put together from batches."""
 
 import datetime as dt
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from concierge.operators.sessions import room_sessions
+from concierge.operators.sessions import joined_parts, room_sessions, session_parts
 from concierge.streaming import orders as SO, tables as T
 
 ROWS = "k int, v int"
@@ -86,3 +88,17 @@ def test_room_sessions_merge_whatever_comes_late(spark, tmp_path):
     found = {tuple(r) for r in SO.read_room_sessions(spark, table).collect()}
     assert found == {tuple(r) for r in room_sessions(spark.createDataFrame(made, schema)).collect()}
     assert len(found) == 6
+
+
+def test_session_parts_of_any_batches_join(spark):
+    """Made-up lines of many rooms, dealt over batches at random. No room takes a
+    call of Python of its own."""
+    draw = np.random.default_rng(3)
+    day = dt.datetime(2024, 1, 1)
+    made = [(int(draw.integers(20)), day + dt.timedelta(minutes=int(m)), int(m) % 50) for m in draw.integers(0, 4 * 1440, 900)]
+    lines = spark.createDataFrame(made, "room_seq int, reg_date timestamp_ntz, order_seq int")
+    batches = [session_parts(lines.where(F.pmod(F.hash("*"), F.lit(3)) == n), 3600) for n in range(3)]
+    joined = joined_parts(batches[0].union(batches[1]).union(batches[2]), ["room_seq"], 3600)
+    assert "Python" not in joined._jdf.queryExecution().executedPlan().toString()
+    found = {(r["room_seq"], r["first"], r["last"] + dt.timedelta(hours=1), len(r["orders"]), r["lines"]) for r in joined.collect()}
+    assert found == {tuple(r) for r in room_sessions(lines).collect()}
