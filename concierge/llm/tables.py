@@ -8,22 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concierge.sources.tables import read_table
-from concierge.workspace import run_dir
+from concierge.workspace import written
+
+__all__ = ["bucket_count", "documents", "utf8_bytes", "written"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to a new folder under the shared checkpoint folder
-    and read back, so that steps that use it twice neither recompute it nor
-    depend on any one executor."""
-    path = f"{run_dir(df.sparkSession, job)}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bucket_count(total: int, per_bucket: int) -> int:
     """Buckets needed so that each holds about ``per_bucket`` of ``total``."""
     return max(1, math.ceil(total / per_bucket))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from concierge.functions.casts import epoch_micros
 from concierge.operators.ml import METRICS, ModelStore, binary_metrics
 from concierge.operators.quantiles import exact_quantile
-from concierge.workspace import checkpointed
+from concierge.workspace import written
 
 EXPERIMENT, FAMILY = "room-service", "menu_ranking"
 # What is known of an item before an order: how much it sells, and to this guest.
@@ -34,7 +34,8 @@ def train_ranking(rows: DataFrame, store: ModelStore, share: float = 0.8) -> Dat
     Returns the later orders' menus as the saved model ranks them: order_seq,
     item_seq, ordered, score (the probability that the order holds the item),
     position and version. No orders train nothing and give no rows."""
-    rows = checkpointed(rows.withColumns({"at": epoch_micros("reg_date"), "label": F.col("ordered").cast("int")}))
+    # As a table: menus repeat the values of their orders, which columns store once.
+    rows = written(rows.withColumns({"at": epoch_micros("reg_date"), "label": F.col("ordered").cast("int")}), "menu-rows")
     end = exact_quantile(rows.select("order_seq", "at").distinct(), "at", share)
     name = f"{EXPERIMENT}-{FAMILY}"
     if end is None:
