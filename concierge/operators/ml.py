@@ -8,6 +8,7 @@ row each) and fitted models reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -194,6 +195,9 @@ DEFAULT_GRID = (
 )
 
 SEED = 42
+#: A small file is read by one task, whatever it holds. Fits pass over their rows
+#: hundreds of times, so more rows than this are dealt to more tasks.
+ROWS_PER_TASK = 20_000
 METRICS = ("accuracy", "precision", "recall", "f1")
 
 
@@ -349,6 +353,11 @@ def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experim
     train = split.where(~F.col("is_test")).persist()
     test = split.where(F.col("is_test")).persist()
     n_train = train.count()
+    tasks = math.ceil(n_train / ROWS_PER_TASK)
+    if tasks > train.rdd.getNumPartitions():
+        whole, train = train, train.repartition(tasks).persist()
+        train.count()
+        whole.unpersist()
     versions = store.newest_versions()
     now = dt.datetime.now().replace(microsecond=0)
     planned = []

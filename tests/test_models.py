@@ -163,6 +163,16 @@ def test_training_after_an_observed_query(spark, tmp_path):
     assert runs.where("f1 > 0.9").count() >= 2
 
 
+def test_rows_of_a_small_file_train_in_many_tasks(spark, tmp_path, monkeypatch):
+    path, store = labelled_file(tmp_path), ml.ModelStore(spark, str(tmp_path / "store"))
+    build, tasks = ml.build_pipeline, []
+    monkeypatch.setattr(ml, "build_pipeline", lambda spec, train, *rest: tasks.append((train.rdd.getNumPartitions(), train.count())) or build(spec, train, *rest))
+    monkeypatch.setattr(ml, "ROWS_PER_TASK", 100)
+    models.train_from_labelled_csv(spark, path, store, grid=SMALL_GRID[:1])
+    ((parts, rows),) = tasks
+    assert parts == -(-rows // 100) > 1
+
+
 def test_comparing_two_versions(spark, tmp_path):
     """Equals both versions' own scores; swapping them swaps their columns."""
     path, store = labelled_file(tmp_path), ml.ModelStore(spark, str(tmp_path / "store"))
