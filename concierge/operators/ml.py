@@ -12,11 +12,12 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -198,6 +199,10 @@ SEED = 42
 #: A small file is read by one task, whatever it holds. Fits pass over their rows
 #: hundreds of times, so more rows than this are dealt to more tasks.
 ROWS_PER_TASK = 20_000
+#: Linear models need little time for a row, but a job for each of their many steps.
+LINEAR_ROWS_PER_TASK = 200_000
+#: Tree learners see a number only as one of at most this many bins.
+TREE_BINS = 32
 METRICS = ("accuracy", "precision", "recall", "f1")
 
 
@@ -243,16 +248,45 @@ def landmark_features(train: DataFrame, features: list[str], dims: int = 50, see
     ]
 
 
+def tree_bins(train: DataFrame, features: list[str]) -> Bucketizer:
+    """Cuts each feature into at most ``TREE_BINS`` bins: between all its values if
+    they are so few, else at its quantiles."""
+    splits = []
+    for c in features:
+        values = train.select(F.col(c).cast("double"))
+        few = sorted(v for (v,) in values.distinct().limit(TREE_BINS + 1).collect())
+        if len(few) > TREE_BINS:
+            cuts = values.approxQuantile(c, [i / TREE_BINS for i in range(1, TREE_BINS)], 0.001)
+        else:
+            cuts = [a / 2 + b / 2 for a, b in pairwise(few)]
+        inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
+        splits.append([-math.inf, *inner, math.inf])
+    return Bucketizer(splitsArray=splits, inputCols=features, outputCols=[f"{c}_bin" for c in features], handleInvalid="keep")
+
+
+def counted_rows(train: DataFrame, bins: Bucketizer, label: str) -> DataFrame:
+    """One row for all training rows that agree in every bin and the label, with
+    their number as ``weight``. Boosted trees learn the same from these, and their
+    number depends on the bins, not on the training rows."""
+    same = bins.transform(train).groupBy(*bins.getOutputCols(), label)
+    return same.agg(*(F.min(c).alias(c) for c in bins.getInputCols()), F.count(F.lit(1)).cast("double").alias("weight")).select(
+        *bins.getInputCols(), label, "weight"
+    )
+
+
 def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label: str, n_train: int) -> Pipeline:
-    """MLlib pipeline for one grid entry."""
+    """MLlib pipeline for one grid entry, to be fitted by ``fit_pipeline``."""
     o = spec.options
     if spec.kind == "rf":
+        # Without cached node ids, every task of every level receives all trees.
         clf = RandomForestClassifier(numTrees=o["trees"], maxDepth=o["depth"], featureSubsetStrategy="sqrt",
-                                     seed=SEED, labelCol=label)
+                                     seed=SEED, labelCol=label, cacheNodeIds=True)
         return Pipeline(stages=[_assembler(features), clf])
     if spec.kind == "gbt":
-        clf = GBTClassifier(maxIter=o["rounds"], stepSize=o["rate"], maxDepth=3, seed=SEED, labelCol=label)
-        return Pipeline(stages=[_assembler(features), clf])
+        clf = GBTClassifier(maxIter=o["rounds"], stepSize=o["rate"], maxDepth=3, seed=SEED, labelCol=label,
+                            weightCol="weight")
+        bins = tree_bins(train, features)
+        return Pipeline(stages=[bins, _assembler(bins.getOutputCols()), clf])
     reg = 1.0 / (o["C"] * max(n_train, 1))
     svm = LinearSVC(regParam=reg, standardization=False, maxIter=200, labelCol=label)
     if spec.kind == "svm_linear":
@@ -260,6 +294,20 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
     return Pipeline(stages=[*landmark_features(train, features, o.get("dims", 50)), svm])
 
 
+def fit_pipeline(spec: RunSpec, pipeline: Pipeline, train: DataFrame, label: str, n_train: int) -> PipelineModel:
+    """Fit on all training rows, laid out as the kind of model needs them."""
+    if spec.kind == "rf":
+        return pipeline.fit(train)
+    if spec.kind != "gbt":
+        return pipeline.fit(train.coalesce(math.ceil(max(n_train, 1) / LINEAR_ROWS_PER_TASK)))
+    counted = counted_rows(train, pipeline.getStages()[0], label).persist()
+    rows = counted.coalesce(math.ceil(max(counted.count(), 1) / ROWS_PER_TASK)).persist()
+    model = pipeline.fit(rows)
+    rows.unpersist()
+    counted.unpersist()
+    return model
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``prediction`` (int) and ``survival_probability``: the class-1
     probability, or the prediction itself for models without one."""
@@ -370,7 +418,8 @@ def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experim
     def fit_one(item):
         i, spec, model_name, version = item
         path = store.model_path(model_name, version)
-        build_pipeline(spec, train, list(features), label, n_train).fit(train).write().overwrite().save(path)
+        pipeline = build_pipeline(spec, train, list(features), label, n_train)
+        fit_pipeline(spec, pipeline, train, label, n_train).write().overwrite().save(path)
         # The saved model is scored: a freshly fitted one holds on to the session, and
         # a session that has observed a query cannot be sent to tasks.
         m = binary_metrics(predict(store.load(model_name, version), test), label=label).first()

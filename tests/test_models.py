@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation, functions as F
 
 from concierge.operators import ml
@@ -173,6 +175,26 @@ def test_rows_of_a_small_file_train_in_many_tasks(spark, tmp_path, monkeypatch):
     assert parts == -(-rows // 100) > 1
 
 
+def test_boosted_trees_learn_the_same_from_counted_rows(spark):
+    rows = spark.range(6000).selectExpr("int(id % 3 + 1) as Pclass", "double(id % 23) as Age", "double(id % 7) as Fare", "int(id % 499 = 0) as Sex",
+                                        "int(id % 3 = 0 or id % 23 > 15 or id % 499 = 0) as Survived").persist()
+    spec, features = SMALL_GRID[1], ml.TRAINING_FEATURES
+    pipeline = ml.build_pipeline(spec, rows, features, "Survived", 6000)
+    found = ml.predict(ml.fit_pipeline(spec, pipeline, rows, "Survived", 6000), rows).select(*features, "survival_probability").distinct()
+    whole = GBTClassifier(maxIter=5, stepSize=0.3, maxDepth=3, seed=ml.SEED, labelCol="Survived")
+    want = ml.predict(Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), whole]).fit(rows), rows)
+    want = {tuple(r[c] for c in features): r["survival_probability"] for r in want.collect()}
+    assert {tuple(r[c] for c in features): r["survival_probability"] for r in found.collect()} == pytest.approx(want, abs=1e-9)
+    rows.unpersist()
+
+
+def test_counted_rows_do_not_grow_with_the_training_rows(spark):
+    """Every fare is different, yet only its bin counts."""
+    rows = spark.range(20_000).selectExpr("double(id) as Fare", "int(id % 2) as Sex", "int(id % 4 = 0) as Survived")
+    counted = ml.counted_rows(rows, ml.tree_bins(rows, ["Fare", "Sex"]), "Survived").collect()
+    assert len(counted) <= 3 * ml.TREE_BINS and sum(r["weight"] for r in counted) == 20_000
+
+
 def test_comparing_two_versions(spark, tmp_path):
     """Equals both versions' own scores; swapping them swaps their columns."""
     path, store = labelled_file(tmp_path), ml.ModelStore(spark, str(tmp_path / "store"))
