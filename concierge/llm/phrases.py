@@ -11,6 +11,7 @@ are read back from one document that holds each of them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ TEXT_PER_TASK = 12_000_000
 SLICE_BYTES = 5_000_000
 PARTS = 251
 COUNTS = "key long, count long, doc_id long"
+PACKED_COUNTS = "part int, keys binary, counts binary, doc_ids binary"
 
 _SPACE, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -71,26 +73,41 @@ def _phrases(t: Texts) -> tuple[np.ndarray, np.ndarray, Phrases]:
     return ids, seeds, Phrases(t, seeds)
 
 
-def _send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_counts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How often each word sequence occurs in a slice, with one document that
-    holds it. The sequence of no words counts the words of a language."""
-    for t in text_slices(batches, SLICE_BYTES):
-        ids, seeds, p = _phrases(t)
-        if not len(p.starts):
-            continue
-        keys = np.concatenate([p.keys[n][: len(p.whole[n])][p.whole[n]] for n in p.keys])
-        text = np.concatenate([p.text[: len(p.whole[n])][p.whole[n]] for n in p.keys])
-        keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        order = np.argsort(text[first])  # rows of one document together compress better
-        keys, first, counts = keys[order], first[order], counts[order]
-        languages, language = np.unique(seeds[p.text], return_inverse=True)
-        columns = [
-            np.append(keys, _sized(languages, 0)).view(np.int64),
-            np.append(counts, np.bincount(language)),
-            np.append(ids[text[first]], np.full(len(languages), ids[0])),
-        ]
-        table = pa.Table.from_arrays([pa.array(c) for c in columns], ["key", "count", "doc_id"])
-        yield from table.to_batches(max_chunksize=100_000)
+    holds it. The sequence of no words counts the words of a language. All that
+    goes to one of the ``parts`` is packed into one row: a row of its own would
+    take more room than a count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in text_slices(batches, SLICE_BYTES):
+            ids, seeds, p = _phrases(t)
+            if not len(p.starts):
+                continue
+            keys = np.concatenate([p.keys[n][: len(p.whole[n])][p.whole[n]] for n in p.keys])
+            text = np.concatenate([p.text[: len(p.whole[n])][p.whole[n]] for n in p.keys])
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            languages, language = np.unique(seeds[p.text], return_inverse=True)
+            keys = np.append(keys, _sized(languages, 0))
+            counts = np.append(counts, np.bincount(language))
+            text = np.append(text[first], np.zeros(len(languages), text.dtype))
+            part = (keys >> np.uint64(2)) % np.uint64(parts)
+            # Counts of one document together compress better.
+            order = np.argsort(part.astype(np.int64) * len(t) + text)
+            held, starts = np.unique(part[order], return_index=True)
+            spans = list(pairwise([*starts.tolist(), len(order)]))
+            packed = [keys[order].view(np.int64), counts[order].astype(np.uint32), ids[text[order]].astype(np.int64)]
+            columns = [pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in packed]
+            table = pa.Table.from_arrays([pa.array(held.astype(np.int32)), *columns], ["part", "keys", "counts", "doc_ids"])
+            yield from table.to_batches(max_chunksize=parts // 8 + 1)
+
+    return run
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, counts and document ids of each packed row."""
+    for row in zip(*batch.columns[1:], strict=True):
+        yield tuple(np.frombuffer(c.as_buffer(), kind) for c, kind in zip(row, (np.int64, np.uint32, np.int64), strict=True))
 
 
 def summarise(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> np.ndarray:
@@ -114,7 +131,7 @@ def summarise(parts: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> np.n
 
 def _frequent(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [tuple(c.to_numpy() for c in b.columns) for b in batches if b.num_rows]
+        parts = [row for b in batches for row in _unpacked(b)]
         total = sum(int(counts.sum()) for _, counts, _ in parts)
         keys = summarise([p[:2] for p in parts], total // threshold + 1)
         if not len(keys):
@@ -185,9 +202,10 @@ def collocations(docs: DataFrame, threshold: int = 10, top: int = 2000, covered_
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id")
     own = docs.select(doc_id, F.xxhash64(lang).alias("seed"), lang.alias("lang"), F.col("text").cast("binary").alias("text"))
     size = docs.agg(F.sum(utf8_bytes("text"))).first()[0] or 0
+    parts = bucket_count(size, TEXT_PER_TASK)
     counts = written(
-        own.select(F.struct("doc_id", "seed"), "text").mapInArrow(_send_counts, COUNTS)
-        .repartition(bucket_count(size, TEXT_PER_TASK), "key").mapInArrow(_frequent(threshold), COUNTS),
+        own.select(F.struct("doc_id", "seed"), "text").mapInArrow(_send_counts(parts), PACKED_COUNTS)
+        .repartitionById(parts, "part").mapInArrow(_frequent(threshold), COUNTS),
         "phrase-counts",
     )
     wanted = (

@@ -2,8 +2,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from concierge.llm.phrases import collocations, summarise
+from concierge.llm.phrases import PACKED_COUNTS, _send_counts, collocations, summarise
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -76,6 +77,19 @@ def test_no_documents(spark):
     assert collocations(make(spark, [("en", None)])).count() == 0
 
 
+def test_counts_for_one_task_share_a_row(spark):
+    """Rows sent grow with the tasks, not with the phrases, and lose no count."""
+    docs = spark.range(0, 300, 1, 1).select(F.struct(F.col("id").alias("doc_id"), F.lit(7).cast("long").alias("seed")),
+                                            F.expr("concat('w', id, ' and x', id)").cast("binary").alias("text"))
+    sent = docs.mapInArrow(_send_counts(5), PACKED_COUNTS).collect()
+    assert sorted(r["part"] for r in sent) == [0, 1, 2, 3, 4]
+    keys = np.concatenate([np.frombuffer(r["keys"], np.int64) for r in sent])
+    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sent])
+    # 600 words of their own and "and", two pairs and one triple in each text, all words
+    assert len(keys) == len(set(keys.tolist())) == 601 + 600 + 300 + 1
+    assert counts.sum() == 900 + 600 + 300 + 900
+
+
 def test_summary_keeps_everything_frequent():
     draw = np.random.default_rng(1)
     for _ in range(50):
