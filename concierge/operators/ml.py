@@ -26,6 +26,7 @@ from concierge.operators.rows import where_computed
 from concierge.operators.sketches import seeded_uniform
 from concierge.schemas import TRAINING_FEATURES, TRAINING_LABEL
 from concierge.sources.files import exists
+from concierge.workspace import checkpointed
 
 # Fixed codes for the sex column: exact, case- and space-sensitive.
 SEX_CODES = {"male": 0, "female": 1}
@@ -233,7 +234,7 @@ def landmark_features(train: DataFrame, features: list[str], dims: int = 50, see
     root = vectors[:, kept] / np.sqrt(values[kept])
 
     def near(point: np.ndarray) -> str:
-        distance = " + ".join(f"POWER(CAST(`{c}` AS DOUBLE) - ({float(p)!r}D), 2)" for c, p in zip(features, point, strict=True))
+        distance = " + ".join(f"(`{c}` - ({float(p)!r}D)) * (`{c}` - ({float(p)!r}D))" for c, p in zip(features, point, strict=True))
         return f"EXP({-gamma!r}D * ({distance}))"
 
     kernels = ", ".join(f"{near(point)} AS _near_{i}" for i, point in enumerate(landmarks))
@@ -295,17 +296,20 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
 
 
 def fit_pipeline(spec: RunSpec, pipeline: Pipeline, train: DataFrame, label: str, n_train: int) -> PipelineModel:
-    """Fit on all training rows, laid out as the kind of model needs them."""
-    if spec.kind == "rf":
-        return pipeline.fit(train)
-    if spec.kind != "gbt":
-        return pipeline.fit(train.coalesce(math.ceil(max(n_train, 1) / LINEAR_ROWS_PER_TASK)))
-    counted = counted_rows(train, pipeline.getStages()[0], label).persist()
-    rows = counted.coalesce(math.ceil(max(counted.count(), 1) / ROWS_PER_TASK)).persist()
-    model = pipeline.fit(rows)
-    rows.unpersist()
-    counted.unpersist()
-    return model
+    """Fit on all training rows, laid out as the kind of model needs them. The
+    learner's features are stored first: it takes hundreds of steps over them, and
+    with each one its tasks would receive the whole plan that computes them."""
+    *steps, learner = pipeline.getStages()
+    columns = ["features", label]
+    if spec.kind == "gbt":
+        train = counted_rows(train, steps[0], label)
+        columns.append("weight")
+    ready = checkpointed(PipelineModel(steps).transform(train).select(*columns))
+    if spec.kind == "gbt":
+        ready = ready.coalesce(math.ceil(max(ready.count(), 1) / ROWS_PER_TASK))
+    elif spec.kind != "rf":
+        ready = ready.coalesce(math.ceil(max(n_train, 1) / LINEAR_ROWS_PER_TASK))
+    return PipelineModel([*steps, learner.fit(ready)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -398,6 +402,7 @@ def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experim
     recorded runs, in grid order; the promoted one has a ``promoted_at``."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {', '.join(METRICS)}")
+    split = checkpointed(split)
     train = split.where(~F.col("is_test")).persist()
     test = split.where(F.col("is_test")).persist()
     n_train = train.count()
