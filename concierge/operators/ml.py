@@ -204,6 +204,9 @@ ROWS_PER_TASK = 20_000
 LINEAR_ROWS_PER_TASK = 200_000
 #: Tree learners see a number only as one of at most this many bins.
 TREE_BINS = 32
+#: Equal rows reach a forest in up to this many shares, drawn apart for each tree.
+FOREST_SHARES = 16
+TREE_KINDS = ("rf", "gbt")
 METRICS = ("accuracy", "precision", "recall", "f1")
 
 
@@ -267,7 +270,7 @@ def tree_bins(train: DataFrame, features: list[str]) -> Bucketizer:
 
 def counted_rows(train: DataFrame, bins: Bucketizer, label: str) -> DataFrame:
     """One row for all training rows that agree in every bin and the label, with
-    their number as ``weight``. Boosted trees learn the same from these, and their
+    their number as ``weight``. Trees learn the same from these, and their
     number depends on the bins, not on the training rows."""
     same = bins.transform(train).groupBy(*bins.getOutputCols(), label)
     return same.agg(*(F.min(c).alias(c) for c in bins.getInputCols()), F.count(F.lit(1)).cast("double").alias("weight")).select(
@@ -275,17 +278,27 @@ def counted_rows(train: DataFrame, bins: Bucketizer, label: str) -> DataFrame:
     )
 
 
+def forest_shares(counted: DataFrame) -> DataFrame:
+    """Counted rows in up to ``FOREST_SHARES`` equal shares each, one for every
+    training row if there are no more. Each tree of a forest draws its own sample,
+    and a row drawn or left out with its whole weight would make the trees differ
+    too much."""
+    shares = F.least("weight", F.lit(FOREST_SHARES)).cast("int")
+    weight = (F.col("weight") / shares).alias("weight")
+    return counted.select(*(c for c in counted.columns if c != "weight"), weight, F.explode(F.sequence(F.lit(1), shares)).alias("share")).drop("share")
+
+
 def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label: str, n_train: int) -> Pipeline:
     """MLlib pipeline for one grid entry, to be fitted by ``fit_pipeline``."""
     o = spec.options
     if spec.kind == "rf":
         # Without cached node ids, every task of every level receives all trees.
         clf = RandomForestClassifier(numTrees=o["trees"], maxDepth=o["depth"], featureSubsetStrategy="sqrt",
-                                     seed=SEED, labelCol=label, cacheNodeIds=True)
-        return Pipeline(stages=[_assembler(features), clf])
+                                     seed=SEED, labelCol=label, weightCol="weight", cacheNodeIds=True)
     if spec.kind == "gbt":
         clf = GBTClassifier(maxIter=o["rounds"], stepSize=o["rate"], maxDepth=3, seed=SEED, labelCol=label,
                             weightCol="weight")
+    if spec.kind in TREE_KINDS:
         bins = tree_bins(train, features)
         return Pipeline(stages=[bins, _assembler(bins.getOutputCols()), clf])
     reg = 1.0 / (o["C"] * max(n_train, 1))
@@ -301,13 +314,13 @@ def fit_pipeline(spec: RunSpec, pipeline: Pipeline, train: DataFrame, label: str
     with each one its tasks would receive the whole plan that computes them."""
     *steps, learner = pipeline.getStages()
     columns = ["features", label]
-    if spec.kind == "gbt":
-        train = counted_rows(train, steps[0], label)
+    if spec.kind in TREE_KINDS:
         columns.append("weight")
+        train = checkpointed(counted_rows(train, steps[0], label))
+        train = forest_shares(train) if spec.kind == "rf" else train
+        train = train.repartition(math.ceil(max(train.count(), 1) / ROWS_PER_TASK))
     ready = checkpointed(PipelineModel(steps).transform(train).select(*columns))
-    if spec.kind == "gbt":
-        ready = ready.coalesce(math.ceil(max(ready.count(), 1) / ROWS_PER_TASK))
-    elif spec.kind != "rf":
+    if spec.kind not in TREE_KINDS:
         ready = ready.coalesce(math.ceil(max(n_train, 1) / LINEAR_ROWS_PER_TASK))
     return PipelineModel([*steps, learner.fit(ready)])
 

@@ -188,6 +188,21 @@ def test_boosted_trees_learn_the_same_from_counted_rows(spark):
     rows.unpersist()
 
 
+def test_forests_learn_from_a_bounded_number_of_rows(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("double(id % 10) AS Fare", "int(id % 2) AS Sex", "int(id % 10 > 4) AS Survived")
+    fit, seen = ml.RandomForestClassifier.fit, []
+    monkeypatch.setattr(ml.RandomForestClassifier, "fit", lambda self, data: seen.append(data.agg({"*": "count", "weight": "sum"}).first()) or fit(self, data))
+    spec = ml.RunSpec("randomforest", (), "rf", {"trees": 3, "depth": 3})
+    model = ml.fit_pipeline(spec, ml.build_pipeline(spec, rows, ["Fare", "Sex"], "Survived", 30_000), rows, "Survived", 30_000)
+    assert sorted(seen[0]) == [10 * ml.FOREST_SHARES, 30_000]
+    assert model.stages[-1].getNumTrees == 3
+
+
+def test_few_equal_rows_reach_a_forest_one_by_one(spark):
+    shares = ml.forest_shares(spark.createDataFrame([(1, 3.0), (2, 1.0)], "a int, weight double")).collect()
+    assert sorted(map(tuple, shares)) == [(1, 1.0), (1, 1.0), (1, 1.0), (2, 1.0)]
+
+
 def test_counted_rows_do_not_grow_with_the_training_rows(spark):
     """Every fare is different, yet only its bin counts."""
     rows = spark.range(20_000).selectExpr("double(id) as Fare", "int(id % 2) as Sex", "int(id % 4 = 0) as Survived")
