@@ -23,8 +23,8 @@ from concierge.llm.tables import bucket_count, utf8_bytes, written
 
 LONGEST = 3  # words in a phrase; the two lowest bits of a key hold the number
 #: Bytes of text whose counts one task adds up, and that are counted at a time.
-TEXT_PER_TASK = 12_000_000
-SLICE_BYTES = 5_000_000
+TEXT_PER_TASK = 6_000_000
+SLICE_BYTES = 4_000_000
 PARTS = 251
 COUNTS = "key long, count long, doc_id long"
 PACKED_COUNTS = "part int, keys binary, counts binary, doc_ids binary"
@@ -47,7 +47,7 @@ class Phrases:
         self.data = _LOWER[t.data]
         kinds = _KINDS[t.data]
         self.starts, self.ends = word_spans(t, kinds == 0)
-        self.text = np.searchsorted(t.offsets, self.starts, side="right") - 1
+        self.text = (np.searchsorted(t.offsets, self.starts, side="right") - 1).astype(np.int32)
         piece = np.cumsum(kinds == _BREAK, dtype=np.int32)[self.starts]
         joined = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
         hashes = word_hashes(self.data, self.starts, self.ends)
@@ -86,17 +86,20 @@ def _send_counts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 continue
             keys = np.concatenate([p.keys[n][: len(p.whole[n])][p.whole[n]] for n in p.keys])
             text = np.concatenate([p.text[: len(p.whole[n])][p.whole[n]] for n in p.keys])
+            languages, owner = np.unique(seeds, return_inverse=True)
+            words = np.bincount(owner, np.bincount(p.text, minlength=len(t)))
+            del p  # as large as the counts
             keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            languages, language = np.unique(seeds[p.text], return_inverse=True)
+            languages, words = languages[words > 0], words[words > 0]
             keys = np.append(keys, _sized(languages, 0))
-            counts = np.append(counts, np.bincount(language))
+            counts = np.append(counts.astype(np.uint32), words.astype(np.uint32))
             text = np.append(text[first], np.zeros(len(languages), text.dtype))
             part = (keys >> np.uint64(2)) % np.uint64(parts)
             # Counts of one document together compress better.
             order = np.argsort(part.astype(np.int64) * len(t) + text)
             held, starts = np.unique(part[order], return_index=True)
             spans = list(pairwise([*starts.tolist(), len(order)]))
-            packed = [keys[order].view(np.int64), counts[order].astype(np.uint32), ids[text[order]].astype(np.int64)]
+            packed = [keys[order].view(np.int64), counts[order], ids[text[order]].astype(np.int64)]
             columns = [pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in packed]
             table = pa.Table.from_arrays([pa.array(held.astype(np.int32)), *columns], ["part", "keys", "counts", "doc_ids"])
             yield from table.to_batches(max_chunksize=parts // 8 + 1)

@@ -1,7 +1,9 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from concierge.llm.phrases import PACKED_COUNTS, _send_counts, collocations, summarise
@@ -103,3 +105,16 @@ def test_summary_keeps_everything_frequent():
         kept = summarise(parts, capacity)
         assert len(kept) <= capacity
         assert {k for k, c in counts.items() if c >= 30} <= set(kept.tolist())
+
+
+def test_counting_needs_little_memory_besides_the_texts():
+    rng = np.random.default_rng(1)
+    texts = [b" ".join(b"w%d" % i for i in rng.zipf(1.3, 20_000) % 100_000) for _ in range(120)]
+    ids = pa.StructArray.from_arrays([pa.array(range(120), pa.int64()), pa.array([7] * 120, pa.int64())], ["doc_id", "seed"])
+    tracemalloc.start()
+    try:
+        sent = sum(len(b) for b in _send_counts(4)([pa.record_batch([ids, pa.array(texts, pa.binary())], ["id", "text"])]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent >= 4 and peak < 220_000_000
