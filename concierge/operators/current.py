@@ -43,12 +43,12 @@ def _choice_key() -> F.Column:
     )
 
 
-def latest_records(typed: DataFrame) -> DataFrame:
-    """One row per order_seq: its latest record, the file it came from and
-    the number of records seen. One shuffle on order_seq with map-side
+def _latest(records: DataFrame, seen: F.Column) -> DataFrame:
+    """One row per order_seq: its latest record and the file it came from, with
+    ``seen`` as record_count. One shuffle on order_seq with map-side
     partial aggregation, so repeats collapse before the exchange."""
     # The sort key holds every column but order_seq, so it is the record too.
-    agg = typed.groupBy("order_seq").agg(F.max(_choice_key()).alias("r"), F.count(F.lit(1)).alias("record_count"))
+    agg = records.groupBy("order_seq").agg(F.max(_choice_key()).alias("r"), seen.cast("bigint").alias("record_count"))
     return agg.select(
         *["order_seq" if c == "order_seq" else F.col("r")[c].alias(c) for c in ORDER_COLUMNS],
         F.col("r")["source_file"].alias("latest_file"),
@@ -56,6 +56,18 @@ def latest_records(typed: DataFrame) -> DataFrame:
     )
 
 
+def latest_records(typed: DataFrame) -> DataFrame:
+    """One row per order_seq: its latest record, the file it came from and
+    the number of records seen."""
+    return _latest(typed, F.count(F.lit(1)))
+
+
+def joined_orders(parts: DataFrame) -> DataFrame:
+    """``latest_records`` of all records together, from those of separate parts
+    of them."""
+    return _latest(parts.withColumnRenamed("latest_file", "source_file"), F.sum("record_count"))
+
+
 def order_latest_state(records: DataFrame) -> DataFrame:
     """Current-orders table from export records of '.csv' files."""
     return latest_records(typed_records(records.where(F.col("source_file").endswith(".csv"))))

@@ -72,22 +72,16 @@ def finish_order_item_features(staged: DataFrame) -> DataFrame:
 def maintain_current_orders(spark: SparkSession, export_root: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = None):
     """Keep the current-orders table up to date as export files arrive: each
-    micro-batch is merged by order_seq with the latest-record rule, and only
-    the orders it touches are rewritten."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = C.typed_records(batch).select("order_seq").distinct()
-        stored = read_batches(spark, table, before=batch_id)
-        if stored is None:
-            merged = C.latest_records(C.typed_records(batch))
-        else:
-            touched = latest_per_key(stored.join(incoming, "order_seq", "left_semi"), ["order_seq"])
-            merged = C.merge_current_orders(touched, batch)
-        write_batch(merged, table, batch_id)
+    micro-batch upserts the latest record of its orders, with the number of records
+    it saw. It reads nothing that is stored, so its cost does not grow with the
+    table; readers put the batches together by the latest-record rule."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(C.latest_records(C.typed_records(batch)), table, batch_id)
 
     q = (
         read_export_stream(spark, export_root, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -98,7 +92,7 @@ def maintain_current_orders(spark: SparkSession, export_root: str, table: str, c
 
 def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The current-orders table maintained by ``maintain_current_orders``."""
-    return latest_per_key(read_batches(spark, table), ["order_seq"]).select(*C.CURRENT_ORDER_COLUMNS)
+    return C.joined_orders(read_batches(spark, table)).select(*C.CURRENT_ORDER_COLUMNS)
 
 
 def compact_order_tables(spark: SparkSession, staging: str, current: str) -> DataFrame:
@@ -109,7 +103,7 @@ def compact_order_tables(spark: SparkSession, staging: str, current: str) -> Dat
     Returns what the tables hold: table_name, source_file (of current orders, the
     file of the latest record) and rows."""
     merge_batches(spark, staging)
-    merge_batches(spark, current, lambda rows: latest_per_key(rows, ["order_seq"], keep_batch=True))
+    merge_batches(spark, current, lambda rows: C.joined_orders(rows).withColumn("batch", F.lit(0)))  # of several batches
     held = {
         "staging": read_staging(spark, staging).select("source_file"),
         "current": read_current_orders(spark, current).select(F.col("latest_file").alias("source_file")),
