@@ -64,8 +64,10 @@ def latest_records(typed: DataFrame) -> DataFrame:
 
 def joined_orders(parts: DataFrame) -> DataFrame:
     """``latest_records`` of all records together, from those of separate parts
-    of them."""
-    return _latest(parts.withColumnRenamed("latest_file", "source_file"), F.sum("record_count"))
+    of them. Few orders are in several parts, so rows are brought together before
+    they are sorted: sorting them in large parts first would only fill the disk."""
+    together = parts.withColumnRenamed("latest_file", "source_file").repartition("order_seq")
+    return _latest(together, F.sum("record_count"))
 
 
 def order_latest_state(records: DataFrame) -> DataFrame:

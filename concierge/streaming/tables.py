@@ -18,9 +18,11 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from concierge.sources.files import exists, folder_names, publish, write_unfinished
+from concierge.sources.files import exists, folder_bytes, folder_names, publish, write_unfinished
 
 BATCH_COL = "batch"
+#: Merged rows are stored in files of about this size.
+FILE_BYTES = 64 * 2**20
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -74,7 +76,7 @@ def read_batches(spark: SparkSession, table: str, before: int | None = None) ->
 def merge_batches(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
     """Store all batches but the newest, which a stopped writer may still
     replace, as one piece. ``merge`` may reduce their rows (which carry their
-    batch) to those that count. Returns the last batch merged, None if there is
+    batch) to those that count; it groups them, so they are stored as grouped. Returns the last batch merged, None if there is
     none; with nothing new to merge, it changes nothing."""
     finished = _numbers(spark, table, BATCH_COL)[:-1]
     if not finished:
@@ -82,8 +84,12 @@ def merge_batches(spark: SparkSession, table: str, merge: Callable[[DataFrame],
     target = f"{_merges(table)}/upto={finished[-1]}"
     if not exists(spark, target):
         rows = read_batches(spark, table, before=finished[-1] + 1)
-        rows = merge(rows) if merge else rows
-        publish(spark, write_unfinished(rows.hint("rebalance"), _merges(table)), target)  # files of an even, good size
+        if merge:
+            rows = merge(rows)
+        else:  # files of a good size, without a shuffle
+            stored = sum(folder_bytes(spark, f"{table.rstrip('/')}/{BATCH_COL}={n}") for n in finished)
+            rows = rows.coalesce(1 + stored // FILE_BYTES)
+        publish(spark, write_unfinished(rows, _merges(table)), target)
     return finished[-1]
 
 

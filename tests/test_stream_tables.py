@@ -38,6 +38,16 @@ def test_merging_changes_no_row(spark, tmp_path):
     assert rows(T.read_batches(spark, table, before=12)) == sorted([r for r in before if r[2] < 11] + [(11, 0, 11)])
 
 
+def test_merging_stores_rows_without_a_further_shuffle(spark, tmp_path, monkeypatch):
+    table, write, plans = str(tmp_path / "t"), T.write_unfinished, []
+    monkeypatch.setattr(T, "write_unfinished", lambda df, root: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, root))
+    fill(spark, table, {i: [(i, i)] for i in range(3)})
+    T.merge_batches(spark, table)
+    fill(spark, table, {3: [(1, 5)]})
+    T.merge_batches(spark, table, lambda df: T.latest_per_key(df, ["k"], keep_batch=True))
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]
+
+
 def test_merging_to_the_latest_rows(spark, tmp_path):
     table = str(tmp_path / "t")
     fill(spark, table, {0: [(1, 1), (2, 2), (None, 0)], 1: [(1, 5)], 2: [(2, 6), (None, 7)], 3: [(3, 3)]})
