@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -15,6 +16,8 @@ from concierge.workspace import checkpointed
 GUEST = ["hotel_seq", "customer_seq"]
 #: Orders of a hotel whose menus one task lays out at a time.
 BLOCK = 1000
+#: Guests of a hotel whose menus one task scores at a time.
+GUESTS = 2000
 TRAINING_COLUMNS = {
     "order_seq": "int", "item_seq": "int", "hotel_seq": "int", "customer_seq": "int", "reg_date": "timestamp_ntz", "ordered": "boolean",
     "hotel_orders": "long", "item_orders": "long", "guest_item_orders": "long", "guest_orders": "long",
@@ -36,8 +39,8 @@ def _factors(lines: DataFrame, rank: int, reg: float, alpha: float, iterations:
     """Taste vectors of guests and items, learned from what each guest ordered."""
     strength = checkpointed(guest_item_strength(lines))
     if strength.isEmpty():  # nothing to learn from: no vectors
-        nothing = strength.sparkSession.createDataFrame([], "id int, features array<float>")
-        return nothing, nothing
+        guests, items = (strength.sparkSession.createDataFrame([], "id int, features array<float>") for _ in range(2))
+        return guests, items
     als = ALS(
         userCol="customer_seq", itemCol="item_seq", ratingCol="strength", implicitPrefs=True, rank=rank,
         regParam=reg, alpha=alpha, maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True,
@@ -55,21 +58,57 @@ def best_of_menus(lines: DataFrame, guests: DataFrame, k: int = 10, rank: int =
     smaller item_seq."""
     users, items = _factors(lines, rank, reg, alpha, iterations, seed)
     menu = lines.where("hotel_seq is not null and item_seq is not null").select("hotel_seq", "item_seq").distinct()
-    menu = menu.join(items.select(F.col("id").alias("item_seq"), F.col("features").alias("_item")), "item_seq", "left")
-    tastes = guests.join(users.select(F.col("id").alias("customer_seq"), F.col("features").alias("_guest")), "customer_seq", "left")
-    product = F.aggregate(F.zip_with("_guest", "_item", lambda g, i: g * i), F.lit(0.0), lambda total, x: total + x)
-    scored = tastes.join(menu, "hotel_seq").select(
-        "hotel_seq", "customer_seq", "item_seq", F.coalesce(product, F.lit(0.0)).alias("score")
-    )
-    best = Window.partitionBy("hotel_seq", "customer_seq").orderBy(F.desc("score"), "item_seq")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    menu = menu.join(items.select(F.col("id").alias("item_seq"), "features"), "item_seq", "left")
+    guests = guests.where("hotel_seq is not null").select(*GUEST)
+    # A busy hotel's guests are dealt over many blocks, each with the whole menu.
+    blocks = guests.groupBy("hotel_seq").agg(F.ceil(F.count("*") / GUESTS).cast("int").alias("blocks"))
+    tastes = guests.join(users.select(F.col("id").alias("customer_seq"), "features"), "customer_seq", "left").join(blocks, "hotel_seq")
+    tastes = tastes.select(*GUEST, "features", F.pmod(F.xxhash64("customer_seq"), "blocks").cast("int").alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part")
+    menus = menu.join(blocks, "hotel_seq").select(F.col("hotel_seq").alias("hotel"), "item_seq", "features", every)
+    schema = ", ".join(f"{c} {guests.schema[c].dataType.simpleString()}" for c in GUEST)
+    schema += f", item_seq {menu.schema['item_seq'].dataType.simpleString()}, score double, rank int"
+
+    def best(there: pa.Table, offered: pa.Table) -> pa.Table:
+        return _best_of_block(there, offered, k)
+
+    return tastes.groupBy("hotel_seq", "block").cogroup(menus.groupBy("hotel", "part")).applyInArrow(best, schema)
+
+
+def _vectors(rows: pa.Table, rank: int) -> np.ndarray:
+    """The taste vector of each row; one without any has zeros."""
+    vectors = np.zeros((len(rows), rank), np.float32)
+    lists = rows["features"].combine_chunks()
+    vectors[lists.is_valid().to_numpy(zero_copy_only=False)] = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+    return vectors
+
+
+def _best_of_block(guests: pa.Table, menu: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best items of the menu for each guest, best first."""
+    menu = menu.sort_by("item_seq")  # the first of equal scores is then the smaller item
+    rank = max((pc.max(pc.list_value_length(t["features"])).as_py() or 0 for t in (guests, menu)), default=0) or 1
+    tastes, items = _vectors(guests, rank), _vectors(menu, rank)
+    scores = np.zeros((len(guests), len(menu)))
+    for d in range(rank):
+        scores += tastes[:, d, None] * items[None, :, d]
+    every, best = np.arange(len(guests)), np.empty((len(guests), min(k, len(menu))), np.int64)
+    values = np.empty(best.shape)
+    for place in range(best.shape[1]):
+        best[:, place] = scores.argmax(axis=1)
+        values[:, place] = scores[every, best[:, place]]
+        scores[every, best[:, place]] = -np.inf
+    row = np.repeat(every, best.shape[1])
+    found = {"item_seq": menu["item_seq"].take(pa.array(best.ravel())), "score": pa.array(values.ravel()),
+             "rank": pa.array(np.tile(np.arange(1, best.shape[1] + 1, dtype=np.int32), len(guests)))}
+    return pa.table({c: guests[c].take(pa.array(row)) for c in GUEST} | found)
 
 
 def recommend_items(lines: DataFrame, k: int = 10, **model) -> DataFrame:
     """The ``k`` items each guest is most likely to want (a top-k report) from
     the menus of the hotels they ordered at, with the model score and whether the
     guest ordered the item before. ``model`` sets options of ``best_of_menus``."""
-    lines = lines.where("customer_seq is not null and item_seq is not null")
+    # Kept in the shared folder: the model, the menus and the guests' own items all need them.
+    lines = checkpointed(lines.where("customer_seq is not null and item_seq is not null").select(*GUEST, "item_seq", "item_count"))
     visited = lines.select("hotel_seq", "customer_seq").distinct()
     # An item that several hotels offer counts once.
     offers = best_of_menus(lines, visited, k, **model).groupBy("customer_seq", "item_seq").agg(F.max("score").alias("score"))

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,33 @@ def test_ranking_of_menus(spark, tmp_path):
     assert train_ranking(rows.where("false"), store).count() == 0
 
 
+def test_recommending_computes_the_lines_once(spark):
+    """Made-up lines; what is left to do for the result does not start from them."""
+    lines = spark.range(600).selectExpr("int(id % 3) hotel_seq", "int(id % 40) customer_seq", "int(id % 7) item_seq", "1 item_count")
+    result = recommend.recommend_items(lines, k=4, rank=4, iterations=2)
+    assert "Range (" not in result._jdf.queryExecution().executedPlan().toString()
+    ranks = {}
+    for r in result.collect():
+        ranks.setdefault(r["customer_seq"], []).append(r["rank"])
+    assert len(ranks) == 40 and all(sorted(found) == [1, 2, 3, 4] for found in ranks.values())
+
+
+def test_best_of_a_menu_equals_loops():
+    """Made-up tastes in small whole numbers, so that many scores are equal."""
+    draw = np.random.default_rng(5)
+    taste = lambda: None if draw.random() < 0.2 else draw.integers(0, 3, 4).astype(float).tolist()
+    kind = pa.list_(pa.float32())
+    guests = pa.table({"hotel_seq": [1] * 30, "customer_seq": range(30), "features": pa.array([taste() for _ in range(30)], kind)})
+    items = [int(i) for i in draw.permutation(12)]
+    menu = pa.table({"item_seq": items, "features": pa.array([taste() for _ in items], kind)})
+    wanted = []
+    for g in guests.to_pylist():
+        scores = [(sum(a * b for a, b in zip(g["features"] or [0] * 4, i["features"] or [0] * 4, strict=True)), i["item_seq"]) for i in menu.to_pylist()]
+        best = sorted(scores, key=lambda s: (-s[0], s[1]))[:5]
+        wanted += [(1, g["customer_seq"], item, score, n) for n, (score, item) in enumerate(best, 1)]
+    assert [tuple(r.values()) for r in recommend._best_of_block(guests, menu, 5).to_pylist()] == wanted
+
+
 def test_backtest_without_orders(spark):
     assert found(recommend.backtest(lines_of(spark, []))) == {}
     unpaid = lines_of(spark, [(1, 1, {1})]).withColumn("order_price", F.lit(0))
