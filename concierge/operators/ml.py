@@ -288,8 +288,10 @@ def forest_shares(counted: DataFrame) -> DataFrame:
     return counted.select(*(c for c in counted.columns if c != "weight"), weight, F.explode(F.sequence(F.lit(1), shares)).alias("share")).drop("share")
 
 
-def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label: str, n_train: int) -> Pipeline:
-    """MLlib pipeline for one grid entry, to be fitted by ``fit_pipeline``."""
+def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label: str, n_train: int,
+                   bins: Bucketizer | None = None) -> Pipeline:
+    """MLlib pipeline for one grid entry, to be fitted by ``fit_pipeline``. ``bins``
+    are the ``tree_bins`` of these rows, if they are known already."""
     o = spec.options
     if spec.kind == "rf":
         # Without cached node ids, every task of every level receives all trees.
@@ -299,7 +301,7 @@ def build_pipeline(spec: RunSpec, train: DataFrame, features: list[str], label:
         clf = GBTClassifier(maxIter=o["rounds"], stepSize=o["rate"], maxDepth=3, seed=SEED, labelCol=label,
                             weightCol="weight")
     if spec.kind in TREE_KINDS:
-        bins = tree_bins(train, features)
+        bins = bins or tree_bins(train, features)
         return Pipeline(stages=[bins, _assembler(bins.getOutputCols()), clf])
     reg = 1.0 / (o["C"] * max(n_train, 1))
     svm = LinearSVC(regParam=reg, standardization=False, maxIter=200, labelCol=label)
@@ -374,7 +376,7 @@ class ModelStore:
 
     def runs(self) -> DataFrame:
         if not exists(self.spark, self.runs_path):  # no run recorded yet
-            return self.spark.createDataFrame([], RUNS_SCHEMA)
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in RUNS_SCHEMA))
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
     def newest_versions(self) -> dict[str, int]:
@@ -433,10 +435,13 @@ def train_runs(spark: SparkSession, split: DataFrame, store: ModelStore, experim
         versions[model_name] = version
         planned.append((i, spec, model_name, version))
 
+    # All tree learners see the same bins.
+    bins = tree_bins(train, list(features)) if any(spec.kind in TREE_KINDS for spec in grid) else None
+
     def fit_one(item):
         i, spec, model_name, version = item
         path = store.model_path(model_name, version)
-        pipeline = build_pipeline(spec, train, list(features), label, n_train)
+        pipeline = build_pipeline(spec, train, list(features), label, n_train, bins)
         fit_pipeline(spec, pipeline, train, label, n_train).write().overwrite().save(path)
         # The saved model is scored: a freshly fitted one holds on to the session, and
         # a session that has observed a query cannot be sent to tasks.

@@ -198,6 +198,13 @@ def test_forests_learn_from_a_bounded_number_of_rows(spark, monkeypatch):
     assert model.stages[-1].getNumTrees == 3
 
 
+def test_tree_learners_share_their_bins(spark, tmp_path, monkeypatch):
+    find, calls = ml.tree_bins, []
+    monkeypatch.setattr(ml, "tree_bins", lambda *rows: calls.append(1) or find(*rows))
+    models.train_from_labelled_csv(spark, labelled_file(tmp_path), ml.ModelStore(spark, str(tmp_path / "store")), grid=SMALL_GRID)
+    assert calls == [1]
+
+
 def test_few_equal_rows_reach_a_forest_one_by_one(spark):
     shares = ml.forest_shares(spark.createDataFrame([(1, 3.0), (2, 1.0)], "a int, weight double")).collect()
     assert sorted(map(tuple, shares)) == [(1, 1.0), (1, 1.0), (1, 1.0), (2, 1.0)]
